@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import lake, zones
+from .operators import mirror
+from .plans import customers as customer_versions
+from .plans import lake, reports, zones
 from .session import new_work_dir
-from .sources.landing import read_landing
+from .sources.catalog import write_table
+from .sources.landing import read_landing, read_table
 
 DATABASE = "consentlake"
 
@@ -70,3 +73,125 @@ def build_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     customers, accel, steps = read_landing(spark, source_dir)
     root = new_work_dir(spark, "lake")
     return lake.build_lake(spark, customers, accel, steps, root, DATABASE)
+
+
+def machine_learning_curated_deidentified(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The training table without personal columns, written to its own folder."""
+    customers, accel, steps = read_landing(spark, source_dir)
+    root = _fresh_lake(spark, "machine-learning-deidentified")
+    ml = zones.all_zones(customers, accel, steps)["machine_learning_curated"]
+    written = write_table(
+        spark,
+        reports.deidentify(ml),
+        DATABASE,
+        "machine_learning_deidentified",
+        f"{root}/machine_learning/deidentified",
+    )
+    return written.frame
+
+
+def machine_learning_curated_latest_consent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zones rebuilt from each customer's latest record, so withdrawals drop out."""
+    customers, accel, steps = read_landing(spark, source_dir)
+    root = new_work_dir(spark, "lake-latest-consent")
+    lake.build_lake(spark, customers, accel, steps, root, DATABASE, latest_consent=True)
+    return spark.table(f"{DATABASE}.machine_learning_curated")
+
+
+def consent_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.consent_status_counts(read_table(spark, source_dir, "customer_landing"))
+
+
+def trusted_drop_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.trusted_drop_audit(*read_landing(spark, source_dir))
+
+
+def orphan_accelerometer_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    customers, accel, _ = read_landing(spark, source_dir)
+    return reports.orphan_accelerometer_users(accel, customers)
+
+
+def orphan_step_trainer_serials(spark: SparkSession, source_dir: str) -> DataFrame:
+    customers, _, steps = read_landing(spark, source_dir)
+    return reports.orphan_step_trainer_serials(steps, customers)
+
+
+def unpaired_step_trainer_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.unpaired_step_trainer_readings(*read_landing(spark, source_dir))
+
+
+def shared_device_owners(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.shared_device_owners(read_table(spark, source_dir, "customer_landing"))
+
+
+def duplicate_customer_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.duplicate_customer_emails(read_table(spark, source_dir, "customer_landing"))
+
+
+def readings_before_consent(spark: SparkSession, source_dir: str) -> DataFrame:
+    customers, accel, _ = read_landing(spark, source_dir)
+    return reports.readings_before_consent(customers, accel)
+
+
+def reading_skew_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.reading_skew_report(read_table(spark, source_dir, "accelerometer_landing"))
+
+
+def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.stage_row_counts(*read_landing(spark, source_dir))
+
+
+def preview_machine_learning_curated(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.preview_machine_learning_curated(*read_landing(spark, source_dir))
+
+
+def distinct_accelerometer_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.distinct_accelerometer_readings(
+        read_table(spark, source_dir, "accelerometer_landing")
+    )
+
+
+def distinct_step_trainer_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.distinct_step_trainer_readings(
+        read_table(spark, source_dir, "step_trainer_landing")
+    )
+
+
+def customer_latest_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_versions.customer_latest_record(read_table(spark, source_dir, "customer_landing"))
+
+
+def customer_trusted_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_versions.customer_trusted_latest(
+        read_table(spark, source_dir, "customer_landing")
+    )
+
+
+def mirror_landing_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mirror the lake listing to the source: store the log, replace the listing, verify.
+
+    Raises if the replaced listing still differs from the source.
+    """
+    source = read_table(spark, source_dir, "source_objects")
+    target = read_table(spark, source_dir, "lake_objects")
+    root = new_work_dir(spark, "mirror")
+    mirror.mirror_snapshot(source, target).write.mode("overwrite").parquet(f"{root}/change_log")
+    log = spark.read.parquet(f"{root}/change_log")
+    mirror.apply_change_log(target, log).write.mode("overwrite").parquet(f"{root}/lake_listing")
+    mirrored = spark.read.parquet(f"{root}/lake_listing")
+    differences = mirror.verify_copy(source, mirrored).limit(1).count()
+    if differences:
+        raise RuntimeError("mirror verification failed: the lake listing differs from the source")
+    return log
+
+
+def verify_landing_copy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mirror.verify_copy(
+        read_table(spark, source_dir, "source_objects"), read_table(spark, source_dir, "lake_objects")
+    )
+
+
+def mirror_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mirror.mirror_summary(
+        read_table(spark, source_dir, "source_objects"), read_table(spark, source_dir, "lake_objects")
+    )

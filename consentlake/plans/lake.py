@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..sources.catalog import Written, ensure_database, write_table
+from . import customers as customer_versions
 from . import zones
 
 # zone table -> folder under the lake root
@@ -48,17 +49,23 @@ def build_lake(
     root: str,
     database: str = "consentlake",
     fmt: str = "json",
+    latest_consent: bool = False,
 ) -> DataFrame:
     """Write the five zone tables and return (table_name, rows) for each.
 
     A rerun over the same inputs overwrites each folder, so one run and
-    several runs leave the same tables.
+    several runs leave the same tables.  With ``latest_consent`` the trusted
+    customers are those whose latest record consents, so withdrawn
+    customers and their readings drop out of every zone.
     """
     prepare(spark, root, database)
-    written: dict[str, Written] = {}
-    written["customer_trusted"] = publish(
-        spark, zones.customer_trusted(customers), root, database, "customer_trusted", fmt
+    trusted = (
+        customer_versions.customer_trusted_latest(customers)
+        if latest_consent
+        else zones.customer_trusted(customers)
     )
+    written: dict[str, Written] = {}
+    written["customer_trusted"] = publish(spark, trusted, root, database, "customer_trusted", fmt)
     ct = written["customer_trusted"].frame
     written["accelerometer_trusted"] = publish(
         spark, zones.accelerometer_trusted(accel, ct), root, database, "accelerometer_trusted", fmt
