@@ -210,3 +210,65 @@ def discover_schema(lines: DataFrame, prefix: str = "raw_", suffix: str = "_land
         "column_name",
         "data_type",
     )
+
+
+def land_raw_lines(lines: DataFrame, root: str) -> dict[str, str]:
+    """Copy delivered lines into per-entity landing folders as JSON text files.
+
+    ``<root>/<entity>/landing/`` receives every line of that entity exactly
+    as sent (blank and malformed lines included), which is what the landing
+    zone holds after a transfer.  One write, partitioned by entity.
+    """
+    staged = lines.select(first_path_segment(F.col("object_key")).alias("entity"), "value")
+    path = f"{root.rstrip('/')}/_delivered"
+    staged.write.mode("overwrite").partitionBy("entity").text(path)
+    entities = [r.entity for r in staged.select("entity").distinct().collect()]
+    return {e: f"{path}/entity={e}" for e in entities}
+
+
+def approx_distinct_values(lines: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Estimated distinct non-null values per entity and declared column (HyperLogLog++).
+
+    Floats compare by value (adding 0.0 folds -0.0 into 0.0).  One
+    aggregation per entity; sketches merge map-side, so no value list is
+    ever shuffled.
+    """
+    from pyspark.sql.types import FloatType
+
+    out = None
+    for entity, schema in LANDING_SCHEMAS.items():
+        rows = read_lines(lines, entity, "normalized")
+        aggs = []
+        for f in schema.fields:
+            c = F.col(f.name)
+            if isinstance(f.dataType, FloatType):
+                c = c.cast("double") + F.lit(0.0)
+            aggs.append(F.approx_count_distinct(c, relative_error).alias(f.name))
+        wide = rows.agg(*aggs)
+        long = wide.select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("n"))
+                        for f in schema.fields
+                    ]
+                )
+            ).alias("c")
+        ).select(
+            F.lit(entity).alias("entity"),
+            "c.column_name",
+            F.col("c.n").cast("double").alias("distinct_values"),
+        )
+        out = long if out is None else out.unionByName(long)
+    return out
+
+
+def line_report(lines: DataFrame) -> DataFrame:
+    """Per delivered file: entity and counts of all, good, malformed and blank lines."""
+    classes = classify_lines(lines)
+    return classes.groupBy("object_key", "entity").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("class") == "good").alias("good"),
+        F.count_if(F.col("class") == "malformed").alias("malformed"),
+        F.count_if(F.col("class") == "blank").alias("blank"),
+    )
