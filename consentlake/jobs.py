@@ -11,79 +11,94 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import uuid
+
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
 from .operators import mirror
 from .plans import customers as customer_versions
-from .plans import lake, reports, zones
+from .plans import incremental_lake, ingest, lake, model, reports, zones
+from .schemas import (
+    ACCELEROMETER_LANDING,
+    CUSTOMER_CURATED_COLUMNS,
+    CUSTOMER_LANDING,
+    LANDING_TABLES,
+    MACHINE_LEARNING_CURATED_COLUMNS,
+    STEP_TRAINER_LANDING,
+)
 from .session import new_work_dir
-from .sources.catalog import write_table
-from .sources.landing import read_landing, read_table
-
-DATABASE = "consentlake"
-
-
-def _fresh_lake(spark: SparkSession, purpose: str) -> str:
+from .sources import lines as raw_lines
+from .sources import registry
+from .sources.catalog import declare_table, ensure_database, export_csv, read_exported_csv, write_table
+from .sources.landing import read_landing, read_table, table_path
+from .streaming import incremental as streams
+
+def _fresh_lake(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    """A new lake root under the shared folder and a catalog database of its own."""
     root = new_work_dir(spark, purpose)
-    lake.prepare(spark, root, DATABASE)
-    return root
+    database = "lake_" + root.rsplit("-", 1)[-1]
+    lake.prepare(spark, root, database)
+    return root, database
 
 
 def customer_trusted(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing -> trusted customers: write customer/trusted and register it."""
     customers, _, _ = read_landing(spark, source_dir)
-    root = _fresh_lake(spark, "customer-trusted")
+    root, database = _fresh_lake(spark, "customer-trusted")
     return lake.publish(
-        spark, zones.customer_trusted(customers), root, DATABASE, "customer_trusted"
+        spark, zones.customer_trusted(customers), root, database, "customer_trusted"
     ).frame
 
 
 def accelerometer_trusted(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing -> trusted accelerometer readings of consenting customers."""
     customers, accel, _ = read_landing(spark, source_dir)
-    root = _fresh_lake(spark, "accelerometer-trusted")
+    root, database = _fresh_lake(spark, "accelerometer-trusted")
     result = zones.accelerometer_trusted(accel, zones.customer_trusted(customers))
-    return lake.publish(spark, result, root, DATABASE, "accelerometer_trusted").frame
+    return lake.publish(spark, result, root, database, "accelerometer_trusted").frame
 
 
 def step_trainer_trusted(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing -> trusted step-trainer readings from devices of consenting customers."""
     customers, _, steps = read_landing(spark, source_dir)
-    root = _fresh_lake(spark, "step-trainer-trusted")
+    root, database = _fresh_lake(spark, "step-trainer-trusted")
     result = zones.step_trainer_trusted(steps, zones.customer_trusted(customers))
-    return lake.publish(spark, result, root, DATABASE, "step_trainer_trusted").frame
+    return lake.publish(spark, result, root, database, "step_trainer_trusted").frame
 
 
 def customer_curated(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trusted -> curated customers: those with at least one trusted reading."""
     customers, accel, _ = read_landing(spark, source_dir)
-    root = _fresh_lake(spark, "customer-curated")
+    root, database = _fresh_lake(spark, "customer-curated")
     result = zones.customer_curated(zones.customer_trusted(customers), accel)
-    return lake.publish(spark, result, root, DATABASE, "customer_curated").frame
+    return lake.publish(spark, result, root, database, "customer_curated").frame
 
 
 def machine_learning_curated(spark: SparkSession, source_dir: str) -> DataFrame:
     """The training table, built zone by zone from written trusted/curated tables."""
     customers, accel, steps = read_landing(spark, source_dir)
-    root = new_work_dir(spark, "machine-learning-curated")
-    lake.build_lake(spark, customers, accel, steps, root, DATABASE)
-    return spark.table(f"{DATABASE}.machine_learning_curated")
+    root, database = _fresh_lake(spark, "machine-learning-curated")
+    lake.build_lake(spark, customers, accel, steps, root, database)
+    return spark.table(f"{database}.machine_learning_curated")
 
 
 def build_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     """All five zone tables written and registered; rows per table."""
     customers, accel, steps = read_landing(spark, source_dir)
-    root = new_work_dir(spark, "lake")
-    return lake.build_lake(spark, customers, accel, steps, root, DATABASE)
+    root, database = _fresh_lake(spark, "lake")
+    return lake.build_lake(spark, customers, accel, steps, root, database)
 
 
 def machine_learning_curated_deidentified(spark: SparkSession, source_dir: str) -> DataFrame:
     """The training table without personal columns, written to its own folder."""
     customers, accel, steps = read_landing(spark, source_dir)
-    root = _fresh_lake(spark, "machine-learning-deidentified")
+    root, database = _fresh_lake(spark, "machine-learning-deidentified")
     ml = zones.all_zones(customers, accel, steps)["machine_learning_curated"]
     written = write_table(
         spark,
         reports.deidentify(ml),
-        DATABASE,
+        database,
         "machine_learning_deidentified",
         f"{root}/machine_learning/deidentified",
     )
@@ -93,9 +108,9 @@ def machine_learning_curated_deidentified(spark: SparkSession, source_dir: str)
 def machine_learning_curated_latest_consent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Zones rebuilt from each customer's latest record, so withdrawals drop out."""
     customers, accel, steps = read_landing(spark, source_dir)
-    root = new_work_dir(spark, "lake-latest-consent")
-    lake.build_lake(spark, customers, accel, steps, root, DATABASE, latest_consent=True)
-    return spark.table(f"{DATABASE}.machine_learning_curated")
+    root, database = _fresh_lake(spark, "lake-latest-consent")
+    lake.build_lake(spark, customers, accel, steps, root, database, latest_consent=True)
+    return spark.table(f"{database}.machine_learning_curated")
 
 
 def consent_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,3 +210,229 @@ def mirror_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return mirror.mirror_summary(
         read_table(spark, source_dir, "source_objects"), read_table(spark, source_dir, "lake_objects")
     )
+
+
+# --- raw delivered lines -------------------------------------------------
+
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "landing_lines")
+
+
+def landing_lines_strict(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every malformed delivered line under the declared schemas."""
+    return raw_lines.malformed_lines(_lines(spark, source_dir))
+
+
+def accelerometer_lines_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw_lines.read_lines(_lines(spark, source_dir), "accelerometer", "lenient")
+
+
+def step_trainer_lines_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw_lines.read_lines(_lines(spark, source_dir), "step_trainer", "lenient")
+
+
+def accelerometer_lines_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw_lines.read_lines(_lines(spark, source_dir), "accelerometer", "normalized")
+
+
+def step_trainer_lines_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw_lines.read_lines(_lines(spark, source_dir), "step_trainer", "normalized")
+
+
+def customer_lines_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw_lines.read_lines(_lines(spark, source_dir), "customer", "normalized")
+
+
+def profile_landing_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw_lines.profile_fields(_lines(spark, source_dir))
+
+
+def landing_field_cardinality_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw_lines.approx_distinct_values(_lines(spark, source_dir))
+
+
+def crawl_landing_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the delivered lines per folder, discover each folder's schema and register it."""
+    lines = _lines(spark, source_dir)
+    root, database = _fresh_lake(spark, "crawl")
+    folders = raw_lines.land_raw_lines(lines, root)
+    discovered = raw_lines.discover_schema(lines)
+    discovered.write.mode("overwrite").parquet(f"{root}/_discovered")
+    discovered = spark.read.parquet(f"{root}/_discovered")
+    registry.register_discovered(spark, discovered, database, folders)
+    return discovered
+
+
+def landing_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return registry.schema_drift(
+        read_table(spark, source_dir, "registered_columns"),
+        raw_lines.discover_schema(_lines(spark, source_dir)),
+    )
+
+
+def evolve_landing_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    return registry.evolve_schema(
+        read_table(spark, source_dir, "registered_columns"),
+        raw_lines.discover_schema(_lines(spark, source_dir)),
+    )
+
+
+def ingest_landing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land delivered files into typed tables and quarantine; per-file report."""
+    return ingest.ingest_lines(spark, _lines(spark, source_dir), new_work_dir(spark, "ingest"))
+
+
+def accelerometer_trusted_from_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw accelerometer lines to the trusted zone; malformed lines quarantined."""
+    lines = _lines(spark, source_dir).where(F.col("object_key").startswith("accelerometer/"))
+    customers = read_table(spark, source_dir, "customer_landing")
+    root, database = _fresh_lake(spark, "accelerometer-from-lines")
+    (
+        raw_lines.malformed_lines(lines)
+        .select("object_key", "line_no", F.col("value").alias("text"))
+        .write.mode("append")
+        .parquet(f"{root}/quarantine/accelerometer")
+    )
+    readings = raw_lines.read_lines(lines, "accelerometer", "normalized").drop("object_key", "line_no")
+    result = zones.accelerometer_trusted(readings, zones.customer_trusted(customers))
+    return write_table(
+        spark, result, database, "accelerometer_trusted", f"{root}/accelerometer/trusted", mode="append"
+    ).frame
+
+
+# --- catalog, export, model ---------------------------------------------------
+
+_NUMERIC_CUSTOMER_COLUMNS = {
+    f.name for f in CUSTOMER_LANDING.fields if not isinstance(f.dataType, StringType)
+}
+
+def declare_landing_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declare the three typed landing tables over their files; columns and rows of each."""
+    database = f"landing_{uuid.uuid4().hex[:10]}"
+    ensure_database(spark, database, f"{new_work_dir(spark, 'declared')}/{database}.db")
+    out = None
+    for name, schema in LANDING_TABLES.items():
+        declare_table(spark, database, name, schema, table_path(source_dir, name), fmt="parquet")
+        counted = spark.table(f"{database}.{name}").select(
+            F.lit(name).alias("table_name"),
+            F.lit(len(schema.fields)).cast("int").alias("columns"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+        out = counted if out is None else out.unionByName(counted)
+    return out
+
+
+DECLARE_LANDING_TABLES_SQL = """
+SELECT 'customer_landing' AS table_name, 10 AS columns, count(*) AS rows FROM customer_landing
+UNION ALL SELECT 'accelerometer_landing', 5, count(*) FROM accelerometer_landing
+UNION ALL SELECT 'step_trainer_landing', 3, count(*) FROM step_trainer_landing
+"""
+
+
+def export_customer_curated_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the curated customers as CSV for analysts and return the files read back as text."""
+    customers, accel, _ = read_landing(spark, source_dir)
+    path = f"{new_work_dir(spark, 'export')}/customer_curated_csv"
+    export_csv(zones.customer_curated(zones.customer_trusted(customers), accel), path)
+    return read_exported_csv(spark, path, CUSTOMER_CURATED_COLUMNS)
+
+
+EXPORT_CUSTOMER_CURATED_CSV_SQL = (
+    "SELECT "
+    + ", ".join(
+        f"CAST(c.{col} AS VARCHAR) AS {col}" if col in _NUMERIC_CUSTOMER_COLUMNS else f"c.{col}"
+        for col in CUSTOMER_CURATED_COLUMNS[:-1]
+    )
+    + ', c.email AS "user" FROM customer_landing c WHERE c.shareWithResearchAsOfDate > 0 '
+    + "AND c.email IN (SELECT a.user FROM accelerometer_landing a)"
+)
+
+
+def distance_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit distance ~ x + y + z on the training table; coefficients and held-out error."""
+    ml = zones.all_zones(*read_landing(spark, source_dir))["machine_learning_curated"]
+    _, summary = model.train_distance_model(ml)
+    return summary
+
+
+# --- incremental loads ----------------------------------------------------------
+
+
+def _stream_source(source_dir: str, name: str) -> str:
+    return streams.exact_file_glob(table_path(source_dir, name))
+
+
+def customer_trusted_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer files processed incrementally into the trusted folder and its table."""
+    root, database = _fresh_lake(spark, "customer-trusted-stream")
+    target = f"{root}/customer/trusted"
+    streams.customer_trusted_stream(
+        spark, _stream_source(source_dir, "customer_landing"), target, f"{root}/_checkpoints/customer"
+    )
+    streams.register_folder(spark, database, "customer_trusted_stream", target, CUSTOMER_LANDING)
+    return streams.read_folder(spark, target, CUSTOMER_LANDING)
+
+
+def accelerometer_trusted_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    root, database = _fresh_lake(spark, "accelerometer-trusted-stream")
+    target = f"{root}/accelerometer/trusted"
+    streams.accelerometer_trusted_stream(
+        spark,
+        _stream_source(source_dir, "accelerometer_landing"),
+        read_table(spark, source_dir, "customer_landing"),
+        target,
+        f"{root}/_checkpoints/accelerometer",
+    )
+    streams.register_folder(spark, database, "accelerometer_trusted_stream", target, ACCELEROMETER_LANDING)
+    return streams.read_folder(spark, target, ACCELEROMETER_LANDING)
+
+
+def step_trainer_trusted_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    root, database = _fresh_lake(spark, "step-trainer-trusted-stream")
+    target = f"{root}/step_trainer/trusted"
+    streams.step_trainer_trusted_stream(
+        spark,
+        _stream_source(source_dir, "step_trainer_landing"),
+        read_table(spark, source_dir, "customer_landing"),
+        target,
+        f"{root}/_checkpoints/step_trainer",
+    )
+    streams.register_folder(spark, database, "step_trainer_trusted_stream", target, STEP_TRAINER_LANDING)
+    return streams.read_folder(spark, target, STEP_TRAINER_LANDING)
+
+
+def customer_curated_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "customer-curated-incremental")
+    target = f"{root}/customer/curated"
+    streams.customer_curated_incremental(
+        spark,
+        _stream_source(source_dir, "accelerometer_landing"),
+        read_table(spark, source_dir, "customer_landing"),
+        target,
+        f"{root}/_checkpoints/accelerometer",
+    )
+    return streams.read_curated_batches(spark, target)
+
+
+def machine_learning_curated_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "machine-learning-incremental")
+    target = f"{root}/machine_learning/curated"
+    customers = read_table(spark, source_dir, "customer_landing")
+    streams.machine_learning_curated_incremental(
+        spark,
+        _stream_source(source_dir, "accelerometer_landing"),
+        _stream_source(source_dir, "step_trainer_landing"),
+        customers,
+        target,
+        f"{root}/_checkpoints/pairs",
+    )
+    schema = zones.all_zones(*read_landing(spark, source_dir))["machine_learning_curated"].schema
+    return streams.read_folder(spark, target, schema).select(*MACHINE_LEARNING_CURATED_COLUMNS)
+
+
+def build_lake_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scheduled run: land new files of the three feeds, bring the five zones up to date."""
+    sources = {name: _stream_source(source_dir, name) for name in incremental_lake.FEEDS}
+    root, database = _fresh_lake(spark, "lake-incremental")
+    return incremental_lake.build_lake_incremental(spark, sources, root, database)

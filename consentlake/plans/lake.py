@@ -90,3 +90,23 @@ def build_lake(
     return spark.createDataFrame(
         [(name, w.rows) for name, w in written.items()], ROW_COUNT_SCHEMA
     )
+
+
+# Reference SQL: rows per zone table after a build, over the landing views.
+BUILD_LAKE_SQL = (
+    "WITH "
+    + ", ".join(
+        f"{name} AS ({sql})"
+        for name, sql in [
+            ("customer_trusted", zones.CUSTOMER_TRUSTED_SQL),
+            ("accelerometer_trusted", zones.ACCELEROMETER_TRUSTED_SQL),
+            ("step_trainer_trusted", zones.STEP_TRAINER_TRUSTED_SQL),
+            ("customer_curated", zones.CUSTOMER_CURATED_SQL),
+            ("machine_learning_curated", zones.MACHINE_LEARNING_CURATED_SQL),
+        ]
+    )
+    + " "
+    + " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in ZONE_FOLDERS
+    )
+)

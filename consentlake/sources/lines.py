@@ -122,6 +122,33 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return out.unionByName(unknown)
 
 
+def classify_typed(lines: DataFrame) -> DataFrame:
+    """Every line with entity, class and the typed values of all three schemas.
+
+    Each line is parsed once; columns of the other entities are null.  Used
+    to stage a delivery before writing it to several tables.
+    """
+    parsed = parsed_lines(lines)
+    out = None
+    for entity in LANDING_SCHEMAS:
+        typed = _typed(parsed, entity, normalized=True, lenient=False)
+        typed = typed.select(
+            F.lit(entity).alias("entity"),
+            F.when(F.col("blank"), "blank").when(F.col("good"), "good").otherwise("malformed").alias(
+                "class"
+            ),
+            *[c for c in typed.columns if c not in ("blank", "good")],
+        )
+        out = typed if out is None else out.unionByName(typed, allowMissingColumns=True)
+    unknown = parsed.where(~parsed["entity"].isin(*LANDING_SCHEMAS)).select(
+        "entity",
+        F.when(F.col("blank"), "blank").otherwise("malformed").alias("class"),
+        *LINE_KEY,
+        "value",
+    )
+    return out.unionByName(unknown, allowMissingColumns=True)
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank line that does not fit its entity's declared schema."""
     return classify_lines(lines).where(F.col("class") == "malformed").select(
@@ -272,3 +299,34 @@ def line_report(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("class") == "malformed").alias("malformed"),
         F.count_if(F.col("class") == "blank").alias("blank"),
     )
+
+
+# Reference SQL (DuckDB JSON functions) for the field profile and the schema
+# found in the files, over a view named landing_lines.
+_KEY_TYPES_SQL = """
+SELECT split_part(object_key, '/', 1) AS entity, field,
+       CASE json_type(value -> ('$."' || field || '"'))
+         WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'UBIGINT' THEN 'bigint'
+         WHEN 'HUGEINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean'
+         WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' END AS json_type
+FROM (SELECT object_key, value, unnest(json_keys(value)) AS field
+      FROM landing_lines WHERE json_valid(value) AND json_type(value) = 'OBJECT')
+"""
+
+PROFILE_LANDING_FIELDS_SQL = (
+    "SELECT entity, field, json_type, count(*) AS lines FROM ("
+    + _KEY_TYPES_SQL
+    + ") k GROUP BY ALL"
+)
+
+DISCOVER_SCHEMA_SQL = (
+    "SELECT 'raw_' || entity || '_landing' AS table_name, column_name, "
+    "CASE WHEN count(*) FILTER (WHERE json_type <> 'null') = 0 THEN 'string' "
+    "WHEN bool_and(json_type IN ('bigint', 'null')) THEN 'bigint' "
+    "WHEN bool_and(json_type IN ('bigint', 'double', 'null')) THEN 'double' "
+    "WHEN bool_and(json_type IN ('boolean', 'null')) THEN 'boolean' "
+    "ELSE 'string' END AS data_type "
+    "FROM (SELECT entity, lower(replace(field, '.', '_')) AS column_name, json_type FROM ("
+    + _KEY_TYPES_SQL
+    + ") k) n GROUP BY entity, column_name"
+)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .catalog import ensure_database, quote
+from .lines import DISCOVER_SCHEMA_SQL
 
 
 def crawled(registered: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def register_discovered(
         if not cols:
             continue
         fq = f"{quote(database)}.{quote(table)}"
-        if spark.catalog.tableExists(table, database):
+        if spark.catalog.tableExists(f"{database}.{table}"):
             known = {f.name.lower() for f in spark.table(fq).schema.fields}
             new = [(c, t) for c, t in cols if c.lower() not in known]
             if new:
@@ -111,3 +112,36 @@ def register_discovered(
                 f"CREATE TABLE {fq} ({spec}) USING json "
                 f"OPTIONS ('recursiveFileLookup' 'true') LOCATION '{folder}'"
             )
+
+
+# Reference SQL over views registered_columns and landing_lines; ``found`` is
+# the schema discovered from the lines.
+SCHEMA_DRIFT_SQL = "WITH found AS (" + DISCOVER_SCHEMA_SQL + "), " + """
+r AS (SELECT table_name, column_name, data_type AS old_type
+           FROM registered_columns WHERE origin = 'crawled'),
+f AS (SELECT table_name, column_name, data_type AS new_type FROM found)
+SELECT coalesce(r.table_name, f.table_name) AS table_name,
+       coalesce(r.column_name, f.column_name) AS column_name,
+       CASE WHEN r.old_type IS NULL THEN 'added' WHEN f.new_type IS NULL THEN 'missing'
+            ELSE 'retyped' END AS change,
+       r.old_type, f.new_type
+FROM r FULL OUTER JOIN f ON r.table_name = f.table_name AND r.column_name = f.column_name
+WHERE r.old_type IS NULL OR f.new_type IS NULL OR r.old_type <> f.new_type
+"""
+
+EVOLVE_SCHEMA_SQL = "WITH found AS (" + DISCOVER_SCHEMA_SQL + "), " + """
+r AS (SELECT table_name, column_name, data_type, ordinal
+           FROM registered_columns WHERE origin = 'crawled'),
+last AS (SELECT table_name, max(ordinal) AS last_ordinal FROM r GROUP BY table_name)
+SELECT r.table_name, r.column_name, r.data_type, CAST(r.ordinal AS INTEGER) AS ordinal,
+       CASE WHEN f.data_type IS NULL OR f.data_type = r.data_type THEN 'kept' ELSE 'refused' END
+         AS status
+FROM r LEFT JOIN found f ON r.table_name = f.table_name AND r.column_name = f.column_name
+UNION ALL
+SELECT f.table_name, f.column_name, f.data_type,
+       CAST(last.last_ordinal + row_number() OVER (PARTITION BY f.table_name ORDER BY f.column_name)
+            AS INTEGER) AS ordinal,
+       'added' AS status
+FROM found f JOIN last ON f.table_name = last.table_name
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.table_name = f.table_name AND r.column_name = f.column_name)
+"""
