@@ -152,7 +152,8 @@ def export_csv(df: DataFrame, path: str) -> None:
     """Write a query result as UTF-8 CSV with a header; null is written as ``\\N``.
 
     Fields holding a comma, quote or line break are quoted with inner quotes
-    doubled, and an empty string stays distinct from null.
+    doubled, white space around values is kept, and an empty string stays
+    distinct from null.
     """
     (
         df.write.mode("overwrite")
@@ -162,6 +163,8 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -179,6 +182,8 @@ def read_exported_csv(spark: SparkSession, path: str, columns: list[str]) -> Dat
         .option("escape", '"')
         .option("multiLine", "true")
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .schema(schema)
         .csv(path)
     )
