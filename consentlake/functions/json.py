@@ -20,18 +20,36 @@ def is_blank(value: Column) -> Column:
     return value.rlike(r"^\s*$")
 
 
+def wrapped_parse(value: Column) -> Column:
+    """The line parsed inside ``[ ]``: a one-element array when it holds one JSON value.
+
+    Wrapping makes text after the value (``{...} xyz``) a parse error
+    instead of being ignored; blank, truncated, non-JSON text and repeated
+    keys give null.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+
+
+def object_of(value: Column, wrapped: Column) -> Column:
+    """``map<string, variant>`` of a line holding exactly one JSON object, else null."""
+    single = F.rtrim(value).endswith(F.lit("}")) & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(single, F.try_variant_get(wrapped, "$[0]", "map<string,variant>"))
+
+
 def parse_object(value: Column) -> Column:
-    """``map<string, variant>`` of a line holding exactly one JSON object, else null.
+    """``map<string, variant>`` of a line holding exactly one JSON object, else null."""
+    return object_of(value, wrapped_parse(value))
+
 
-    Lines that are not JSON, are truncated, repeat a key, hold something
-    other than an object, or carry text after the object give null.
+def once(*columns: Column) -> Column:
+    """Evaluate expressions once per row behind a generator.
+
+    ``inline(array(struct(...)))`` yields the same row with the new columns;
+    the optimizer does not rewrite later filters and projections into
+    copies of these expressions (as it does through plain projections), so
+    an expensive parse is never repeated per reference.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    single = F.rtrim(value).endswith(F.lit("}")) & (F.size(items) == 1)
-    return F.when(
-        single, F.try_variant_get(F.try_element_at(items, F.lit(1)), "$", "map<string,variant>")
-    )
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def normalize_key(key: Column) -> Column:

@@ -28,9 +28,11 @@ from ..functions.json import (
     json_type,
     normalize_key,
     normalize_object,
-    parse_object,
+    object_of,
+    once,
     read_value,
     variant_parts,
+    wrapped_parse,
 )
 from ..schemas import LANDING_SCHEMAS
 
@@ -42,14 +44,22 @@ class MalformedLines(ValueError):
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Lines with ``entity``, ``blank`` and the parsed object map ``obj``."""
-    return lines.select(
+    """Lines with ``entity``, ``blank`` and the parsed object map ``obj`` (parsed once)."""
+    staged = lines.select(
         "object_key",
         "line_no",
         "value",
         first_path_segment(F.col("object_key")).alias("entity"),
         F.coalesce(is_blank(F.col("value")), F.lit(True)).alias("blank"),
-        parse_object(F.col("value")).alias("obj"),
+        once(wrapped_parse(F.col("value")).alias("_wrapped")),
+    )
+    return staged.select(
+        "object_key",
+        "line_no",
+        "value",
+        "entity",
+        "blank",
+        object_of(F.col("value"), F.col("_wrapped")).alias("obj"),
     )
 
 
@@ -63,7 +73,7 @@ def _typed(parsed: DataFrame, entity: str, normalized: bool, lenient: bool) -> D
     schema = LANDING_SCHEMAS[entity]
     rows = parsed.where(parsed["entity"] == entity)
     obj = normalize_object(F.col("obj")) if normalized else F.col("obj")
-    staged = rows.select(*LINE_KEY, "value", "blank", obj.alias("_obj"))
+    staged = rows.select(*LINE_KEY, "value", "blank", once(obj.alias("_obj")))
     staged = staged.select(
         *LINE_KEY,
         "value",
@@ -79,11 +89,13 @@ def _typed(parsed: DataFrame, entity: str, normalized: bool, lenient: bool) -> D
         "value",
         "blank",
         "_object_ok",
-        *[
-            part
-            for i, f in enumerate(schema.fields)
-            for part in variant_parts(F.col(f"_v{i}"), f.dataType, f"_p{i}")
-        ],
+        once(
+            *[
+                part
+                for i, f in enumerate(schema.fields)
+                for part in variant_parts(F.col(f"_v{i}"), f.dataType, f"_p{i}")
+            ]
+        ),
     )
     values, good = [], F.col("_object_ok")
     for i, f in enumerate(schema.fields):
@@ -95,58 +107,76 @@ def _typed(parsed: DataFrame, entity: str, normalized: bool, lenient: bool) -> D
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its entity and class: ``blank``, ``malformed`` or ``good``.
+def classify_typed(lines: DataFrame) -> DataFrame:
+    """Every line with entity, class and typed values under its entity's declared schema.
 
-    Classes follow the declared (strict) rules of each entity's schema;
-    lines of an entity with no declared schema are malformed.
+    One pass over the lines: each line is parsed once and only its own
+    entity's columns are filled (the others stay null).  ``class`` is
+    ``blank``, ``good`` or ``malformed``; lines of an entity with no
+    declared schema are malformed.  Used to classify and to stage a
+    delivery before writing it to several tables.
     """
     parsed = parsed_lines(lines)
-    out = None
-    for entity in LANDING_SCHEMAS:
-        typed = _typed(parsed, entity, normalized=True, lenient=False).select(
-            *LINE_KEY,
-            "value",
-            F.lit(entity).alias("entity"),
-            F.when(F.col("blank"), "blank").when(F.col("good"), "good").otherwise("malformed").alias(
-                "class"
-            ),
-        )
-        out = typed if out is None else out.unionByName(typed)
-    unknown = parsed.where(~parsed["entity"].isin(*LANDING_SCHEMAS)).select(
+    fields = [
+        (entity, i, f) for entity, schema in LANDING_SCHEMAS.items() for i, f in enumerate(schema.fields)
+    ]
+    staged = parsed.select(
+        *LINE_KEY, "value", "entity", "blank", once(normalize_object(F.col("obj")).alias("_obj"))
+    )
+    staged = staged.select(
         *LINE_KEY,
         "value",
         "entity",
-        F.when(F.col("blank"), "blank").otherwise("malformed").alias("class"),
+        "blank",
+        F.col("_obj").isNotNull().alias("_object_ok"),
+        *[
+            F.when(F.col("entity") == entity, F.col("_obj")[f.name.lower()]).alias(f"_v_{entity}_{i}")
+            for entity, i, f in fields
+        ],
     )
-    return out.unionByName(unknown)
-
-
-def classify_typed(lines: DataFrame) -> DataFrame:
-    """Every line with entity, class and the typed values of all three schemas.
-
-    Each line is parsed once; columns of the other entities are null.  Used
-    to stage a delivery before writing it to several tables.
-    """
-    parsed = parsed_lines(lines)
-    out = None
-    for entity in LANDING_SCHEMAS:
-        typed = _typed(parsed, entity, normalized=True, lenient=False)
-        typed = typed.select(
-            F.lit(entity).alias("entity"),
-            F.when(F.col("blank"), "blank").when(F.col("good"), "good").otherwise("malformed").alias(
-                "class"
-            ),
-            *[c for c in typed.columns if c not in ("blank", "good")],
-        )
-        out = typed if out is None else out.unionByName(typed, allowMissingColumns=True)
-    unknown = parsed.where(~parsed["entity"].isin(*LANDING_SCHEMAS)).select(
+    staged = staged.select(
+        *LINE_KEY,
+        "value",
         "entity",
-        F.when(F.col("blank"), "blank").otherwise("malformed").alias("class"),
+        "blank",
+        "_object_ok",
+        once(
+            *[
+                part
+                for entity, i, f in fields
+                for part in variant_parts(F.col(f"_v_{entity}_{i}"), f.dataType, f"_p_{entity}_{i}")
+            ]
+        ),
+    )
+    good = None
+    values: dict[str, list] = {}
+    types = {}
+    for entity, schema in LANDING_SCHEMAS.items():
+        fits = F.col("_object_ok")
+        for i, f in enumerate(schema.fields):
+            value, fit = read_value(f"_p_{entity}_{i}", f.dataType, lenient=False)
+            values.setdefault(f.name, []).append(value)
+            types[f.name] = f.dataType
+            fits = fits & fit
+        branch = F.col("entity") == entity
+        good = F.when(branch, fits) if good is None else good.when(branch, fits)
+    good = F.coalesce(good.otherwise(F.lit(False)), F.lit(False))
+    cls = F.when(F.col("blank"), "blank").when(good, "good").otherwise("malformed")
+    return staged.select(
+        "entity",
+        cls.alias("class"),
         *LINE_KEY,
         "value",
+        *[
+            (F.coalesce(*vs) if len(vs) > 1 else vs[0]).cast(types[name]).alias(name)
+            for name, vs in values.items()
+        ],
     )
-    return out.unionByName(unknown, allowMissingColumns=True)
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its entity and class: ``blank``, ``malformed`` or ``good``."""
+    return classify_typed(lines).select(*LINE_KEY, "value", "entity", "class")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -253,41 +283,37 @@ def land_raw_lines(lines: DataFrame, root: str) -> dict[str, str]:
     return {e: f"{path}/entity={e}" for e in entities}
 
 
-def approx_distinct_values(lines: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values per entity and declared column (HyperLogLog++).
+def approx_distinct_values(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null values per entity and declared column.
 
-    Floats compare by value (adding 0.0 folds -0.0 into 0.0).  One
-    aggregation per entity; sketches merge map-side, so no value list is
-    ever shuffled.
+    One pass over the lines: good lines of every entity are typed once and
+    each column feeds a HyperLogLog sketch (Apache DataSketches, 2^14
+    buckets: about 0.8% relative standard error).  Sketches are small
+    binary buffers merged map-side, so no value list is ever shuffled.
+    Floats compare by value (-0.0 counts as 0.0).
     """
     from pyspark.sql.types import FloatType
 
-    out = None
+    typed = classify_typed(lines).where(F.col("class") == "good")
+    sketches = []
     for entity, schema in LANDING_SCHEMAS.items():
-        rows = read_lines(lines, entity, "normalized")
-        aggs = []
         for f in schema.fields:
             c = F.col(f.name)
             if isinstance(f.dataType, FloatType):
-                c = c.cast("double") + F.lit(0.0)
-            aggs.append(F.approx_count_distinct(c, relative_error).alias(f.name))
-        wide = rows.agg(*aggs)
-        long = wide.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("n"))
-                        for f in schema.fields
-                    ]
-                )
-            ).alias("c")
-        ).select(
+                c = (c.cast("double") + F.lit(0.0)).cast("string")
+            own = F.when(F.col("entity") == entity, c)
+            sketches.append(F.hll_sketch_agg(own, lg_config_k).alias(f"{entity}.{f.name}"))
+    wide = typed.agg(*sketches)
+    pairs = [
+        F.struct(
             F.lit(entity).alias("entity"),
-            "c.column_name",
-            F.col("c.n").cast("double").alias("distinct_values"),
+            F.lit(f.name).alias("column_name"),
+            F.hll_sketch_estimate(F.col(f"`{entity}.{f.name}`")).cast("double").alias("distinct_values"),
         )
-        out = long if out is None else out.unionByName(long)
-    return out
+        for entity, schema in LANDING_SCHEMAS.items()
+        for f in schema.fields
+    ]
+    return wide.select(F.inline(F.array(*pairs)))
 
 
 def line_report(lines: DataFrame) -> DataFrame:
