@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from .operators import mirror
+from .operators.skew import find_hot_keys
 from .plans import customers as customer_versions
 from .plans import incremental_lake, ingest, lake, model, reports, zones
 from .schemas import (
@@ -55,7 +56,8 @@ def accelerometer_trusted(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing -> trusted accelerometer readings of consenting customers."""
     customers, accel, _ = read_landing(spark, source_dir)
     root, database = _fresh_lake(spark, "accelerometer-trusted")
-    result = zones.accelerometer_trusted(accel, zones.customer_trusted(customers))
+    hot_users = find_hot_keys(accel, "user")
+    result = zones.accelerometer_trusted(accel, zones.customer_trusted(customers), hot_users)
     return lake.publish(spark, result, root, database, "accelerometer_trusted").frame
 
 
@@ -63,7 +65,8 @@ def step_trainer_trusted(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing -> trusted step-trainer readings from devices of consenting customers."""
     customers, _, steps = read_landing(spark, source_dir)
     root, database = _fresh_lake(spark, "step-trainer-trusted")
-    result = zones.step_trainer_trusted(steps, zones.customer_trusted(customers))
+    hot_serials = find_hot_keys(steps, "serialNumber")
+    result = zones.step_trainer_trusted(steps, zones.customer_trusted(customers), hot_serials)
     return lake.publish(spark, result, root, database, "step_trainer_trusted").frame
 
 
@@ -94,7 +97,8 @@ def machine_learning_curated_deidentified(spark: SparkSession, source_dir: str)
     """The training table without personal columns, written to its own folder."""
     customers, accel, steps = read_landing(spark, source_dir)
     root, database = _fresh_lake(spark, "machine-learning-deidentified")
-    ml = zones.all_zones(customers, accel, steps)["machine_learning_curated"]
+    hot = zones.landing_hot_keys(accel, steps)
+    ml = zones.all_zones(customers, accel, steps, *hot)["machine_learning_curated"]
     written = write_table(
         spark,
         reports.deidentify(ml),
@@ -132,7 +136,9 @@ def orphan_step_trainer_serials(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def unpaired_step_trainer_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.unpaired_step_trainer_readings(*read_landing(spark, source_dir))
+    customers, accel, steps = read_landing(spark, source_dir)
+    hot = zones.landing_hot_keys(accel, steps)
+    return reports.unpaired_step_trainer_readings(customers, accel, steps, *hot)
 
 
 def shared_device_owners(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,7 +151,7 @@ def duplicate_customer_emails(spark: SparkSession, source_dir: str) -> DataFrame
 
 def readings_before_consent(spark: SparkSession, source_dir: str) -> DataFrame:
     customers, accel, _ = read_landing(spark, source_dir)
-    return reports.readings_before_consent(customers, accel)
+    return reports.readings_before_consent(customers, accel, find_hot_keys(accel, "user"))
 
 
 def reading_skew_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -153,11 +159,16 @@ def reading_skew_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.stage_row_counts(*read_landing(spark, source_dir))
+    customers, accel, steps = read_landing(spark, source_dir)
+    return reports.stage_row_counts(customers, accel, steps, *zones.landing_hot_keys(accel, steps))
 
 
 def preview_machine_learning_curated(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.preview_machine_learning_curated(*read_landing(spark, source_dir))
+    customers, accel, steps = read_landing(spark, source_dir)
+    hot_users, hot_serials = zones.landing_hot_keys(accel, steps)
+    return reports.preview_machine_learning_curated(
+        customers, accel, steps, hot_users=hot_users, hot_serials=hot_serials
+    )
 
 
 def distinct_accelerometer_readings(spark: SparkSession, source_dir: str) -> DataFrame:

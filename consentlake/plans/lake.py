@@ -50,6 +50,7 @@ def build_lake(
     database: str = "consentlake",
     fmt: str = "json",
     latest_consent: bool = False,
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Write the five zone tables and return (table_name, rows) for each.
 
@@ -59,6 +60,9 @@ def build_lake(
     customers and their readings drop out of every zone.
     """
     prepare(spark, root, database)
+    hot_users, hot_serials = (
+        zones.landing_hot_keys(accel, steps) if hot_keys else (zones.NO_HOT_KEYS, zones.NO_HOT_KEYS)
+    )
     trusted = (
         customer_versions.customer_trusted_latest(customers)
         if latest_consent
@@ -68,10 +72,10 @@ def build_lake(
     written["customer_trusted"] = publish(spark, trusted, root, database, "customer_trusted", fmt)
     ct = written["customer_trusted"].frame
     written["accelerometer_trusted"] = publish(
-        spark, zones.accelerometer_trusted(accel, ct), root, database, "accelerometer_trusted", fmt
+        spark, zones.accelerometer_trusted(accel, ct, hot_users), root, database, "accelerometer_trusted", fmt
     )
     written["step_trainer_trusted"] = publish(
-        spark, zones.step_trainer_trusted(steps, ct), root, database, "step_trainer_trusted", fmt
+        spark, zones.step_trainer_trusted(steps, ct, hot_serials), root, database, "step_trainer_trusted", fmt
     )
     at = written["accelerometer_trusted"].frame
     written["customer_curated"] = publish(
@@ -80,7 +84,7 @@ def build_lake(
     written["machine_learning_curated"] = publish(
         spark,
         zones.machine_learning_curated(
-            written["step_trainer_trusted"].frame, at, written["customer_curated"].frame
+            written["step_trainer_trusted"].frame, at, written["customer_curated"].frame, hot_users
         ),
         root,
         database,

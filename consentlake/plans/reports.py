@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.columns import consent_status, trim_lower
 from ..operators.relational import anti_join
+from ..operators.skew import NO_HOT_KEYS, HotKeys, salted_join
 from ..schemas import (
     ACCELEROMETER_COLUMNS,
     CONSENT_COLUMNS,
@@ -221,7 +222,11 @@ GROUP BY s.serialNumber
 
 
 def unpaired_step_trainer_readings(
-    customers: DataFrame, accel: DataFrame, steps: DataFrame
+    customers: DataFrame,
+    accel: DataFrame,
+    steps: DataFrame,
+    hot_users: HotKeys = NO_HOT_KEYS,
+    hot_serials: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
     """Trusted device readings with no accelerometer partner at the same instant.
 
@@ -230,12 +235,12 @@ def unpaired_step_trainer_readings(
     them, so no training rows are materialised.
     """
     trusted = zones.customer_trusted(customers)
-    step_t = zones.step_trainer_trusted(steps, trusted)
+    step_t = zones.step_trainer_trusted(steps, trusted, hot_serials)
     owners = zones.customer_curated(trusted, accel).select(
         F.col("email").alias("_email"), F.col("serialNumber").alias("_serial")
     )
-    partner = accel.select("user", "timestamp").join(
-        owners.distinct(), F.col("user") == F.col("_email"), "inner"
+    partner = salted_join(
+        accel.select("user", "timestamp"), owners.distinct(), "user", "_email", "inner", hot_users
     ).select("_serial", F.col("timestamp").alias("_time"))
     return anti_join(step_t, partner, ["serialNumber", "sensorReadingTime"], ["_serial", "_time"])
 
@@ -310,7 +315,9 @@ FROM r GROUP BY email HAVING sum(n) >= 2
 """
 
 
-def readings_before_consent(customers: DataFrame, accel: DataFrame) -> DataFrame:
+def readings_before_consent(
+    customers: DataFrame, accel: DataFrame, hot_users: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
     """Per email: trusted (reading, customer row) pairs and those read before the consent date.
 
     Trusted rows are first reduced to (email, consent date, copies); each
@@ -318,9 +325,7 @@ def readings_before_consent(customers: DataFrame, accel: DataFrame) -> DataFrame
     """
     trusted = zones.customer_trusted(customers)
     dates = trusted.groupBy("email", RESEARCH_CONSENT).agg(F.count(F.lit(1)).alias("copies"))
-    pairs = accel.select("user", "timestamp").join(
-        dates, F.col("user") == F.col("email"), "inner"
-    )
+    pairs = salted_join(accel.select("user", "timestamp"), dates, "user", "email", "inner", hot_users)
     before = F.coalesce(F.col("timestamp") < F.col(RESEARCH_CONSENT), F.lit(False))
     return pairs.groupBy("email").agg(
         F.sum("copies").cast("bigint").alias("pairs"),
@@ -382,13 +387,19 @@ STAGES = [
 ]
 
 
-def stage_row_counts(customers: DataFrame, accel: DataFrame, steps: DataFrame) -> DataFrame:
+def stage_row_counts(
+    customers: DataFrame,
+    accel: DataFrame,
+    steps: DataFrame,
+    hot_users: HotKeys = NO_HOT_KEYS,
+    hot_serials: HotKeys = NO_HOT_KEYS,
+) -> DataFrame:
     """Row counts at all eight stages, landing through curated, in one job."""
     frames = {
         "customer_landing": customers,
         "accelerometer_landing": accel,
         "step_trainer_landing": steps,
-        **zones.all_zones(customers, accel, steps),
+        **zones.all_zones(customers, accel, steps, hot_users, hot_serials),
     }
     out = None
     for stage in STAGES:
@@ -427,10 +438,15 @@ def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> Da
 
 
 def preview_machine_learning_curated(
-    customers: DataFrame, accel: DataFrame, steps: DataFrame, n: int = 20
+    customers: DataFrame,
+    accel: DataFrame,
+    steps: DataFrame,
+    n: int = 20,
+    hot_users: HotKeys = NO_HOT_KEYS,
+    hot_serials: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
     """A repeatable first page of the training table."""
-    ml = zones.all_zones(customers, accel, steps)["machine_learning_curated"]
+    ml = zones.all_zones(customers, accel, steps, hot_users, hot_serials)["machine_learning_curated"]
     return preview(ml, n, MACHINE_LEARNING_CURATED_COLUMNS)
 
 

@@ -18,6 +18,7 @@ from ..operators.relational import (
     rename_field,
     semi_join,
 )
+from ..operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
 from ..schemas import (
     ACCELEROMETER_COLUMNS,
     CUSTOMER_COLUMNS,
@@ -37,20 +38,27 @@ def customer_trusted(customers: DataFrame) -> DataFrame:
     return filter_consent(customers, RESEARCH_CONSENT).select(*CUSTOMER_COLUMNS)
 
 
-def accelerometer_trusted(readings: DataFrame, trusted_customers: DataFrame) -> DataFrame:
+def accelerometer_trusted(
+    readings: DataFrame, trusted_customers: DataFrame, hot_users: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
     """Readings whose user equals the email of a trusted customer row.
 
     One output row per (reading, trusted row) pair: a user with two trusted
     rows has each reading twice.  Readings taken before the consent date
     are kept, since only the email is compared.  The customer columns are
-    dropped; only the reading's five columns remain.
+    dropped; only the reading's five columns remain.  Users in ``hot_users``
+    are spread over several tasks (see :mod:`consentlake.operators.skew`).
     """
     emails = trusted_customers.select(trusted_customers["email"].alias("_trusted_email"))
-    joined = equi_join(readings.select(*ACCELEROMETER_COLUMNS), emails, "user", "_trusted_email")
+    joined = salted_join(
+        readings.select(*ACCELEROMETER_COLUMNS), emails, "user", "_trusted_email", "inner", hot_users
+    )
     return drop_fields(joined, ["_trusted_email"]).select(*ACCELEROMETER_COLUMNS)
 
 
-def step_trainer_trusted(readings: DataFrame, trusted_customers: DataFrame) -> DataFrame:
+def step_trainer_trusted(
+    readings: DataFrame, trusted_customers: DataFrame, hot_serials: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
     """Device readings whose serial is registered to at least one trusted row.
 
     A semi join: a reading appears as often as in the input, however many
@@ -58,6 +66,15 @@ def step_trainer_trusted(readings: DataFrame, trusted_customers: DataFrame) -> D
     its owners consents.
     """
     serials = trusted_customers.select(trusted_customers["serialNumber"].alias("_trusted_serial"))
+    if hot_serials:
+        return salted_join(
+            readings.select(*STEP_TRAINER_COLUMNS),
+            serials.distinct(),
+            "serialNumber",
+            "_trusted_serial",
+            "left_semi",
+            hot_serials,
+        )
     return semi_join(
         readings.select(*STEP_TRAINER_COLUMNS), serials, "serialNumber", "_trusted_serial"
     )
@@ -78,7 +95,10 @@ def customer_curated(trusted_customers: DataFrame, readings: DataFrame) -> DataF
 
 
 def machine_learning_curated(
-    step_trusted: DataFrame, accel_trusted: DataFrame, curated_customers: DataFrame
+    step_trusted: DataFrame,
+    accel_trusted: DataFrame,
+    curated_customers: DataFrame,
+    hot_users: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
     """Each trusted device reading paired with its owner's reading at the same instant.
 
@@ -91,7 +111,41 @@ def machine_learning_curated(
     customers = rename_field(
         drop_fields(curated_customers, ["user"]), "serialNumber", "customer_serialNumber"
     )
-    with_owner = equi_join(accel_trusted.select(*ACCELEROMETER_COLUMNS), customers, "user", "email")
+    with_owner = salted_join(
+        accel_trusted.select(*ACCELEROMETER_COLUMNS), customers, "user", "email", "inner", hot_users
+    )
+    paired = composite_join(
+        step_trusted.select(*STEP_TRAINER_COLUMNS),
+        with_owner,
+        ["serialNumber", "sensorReadingTime"],
+        ["customer_serialNumber", "timestamp"],
+    )
+    return paired.select(*MACHINE_LEARNING_CURATED_COLUMNS)
+
+
+def machine_learning_curated_from_landing(
+    readings: DataFrame,
+    step_trusted: DataFrame,
+    trusted: DataFrame,
+    curated: DataFrame,
+    hot_users: HotKeys = NO_HOT_KEYS,
+) -> DataFrame:
+    """The training table straight from landing readings, with one join on the hot key.
+
+    Equal to :func:`machine_learning_curated` over the trusted readings:
+    each reading meets its user's trusted rows (the trusted join's copies)
+    times the curated rows.  Both customer sides are paired first, among
+    customer rows only, so the readings take part in a single join on
+    ``user``.  That join reads both inputs straight from a shuffle, which
+    lets adaptive execution split a hot user's partition into several
+    tasks; a chain of two joins on the same key would not allow it.
+    """
+    copies = trusted.select(trusted["email"].alias("_trusted_email"))
+    owners = rename_field(drop_fields(curated, ["user"]), "serialNumber", "customer_serialNumber")
+    owner_rows = equi_join(copies, owners, "_trusted_email", "email").drop("_trusted_email")
+    with_owner = salted_join(
+        readings.select(*ACCELEROMETER_COLUMNS), owner_rows, "user", "email", "inner", hot_users
+    )
     paired = composite_join(
         step_trusted.select(*STEP_TRAINER_COLUMNS),
         with_owner,
@@ -101,13 +155,25 @@ def machine_learning_curated(
     return paired.select(*MACHINE_LEARNING_CURATED_COLUMNS)
 
 
-def all_zones(customers: DataFrame, accel: DataFrame, steps: DataFrame) -> dict[str, DataFrame]:
+def landing_hot_keys(accel: DataFrame, steps: DataFrame, min_rows: int | None = None):
+    """Hot users of the accelerometer feed and hot serials of the device feed (runs two jobs)."""
+    kwargs = {} if min_rows is None else {"min_rows": min_rows}
+    return find_hot_keys(accel, "user", **kwargs), find_hot_keys(steps, "serialNumber", **kwargs)
+
+
+def all_zones(
+    customers: DataFrame,
+    accel: DataFrame,
+    steps: DataFrame,
+    hot_users: HotKeys = NO_HOT_KEYS,
+    hot_serials: HotKeys = NO_HOT_KEYS,
+) -> dict[str, DataFrame]:
     """The five zone tables from the three landing tables, lazily."""
     ct = customer_trusted(customers)
-    at = accelerometer_trusted(accel, ct)
-    st = step_trainer_trusted(steps, ct)
+    at = accelerometer_trusted(accel, ct, hot_users)
+    st = step_trainer_trusted(steps, ct, hot_serials)
     cc = customer_curated(ct, accel)
-    ml = machine_learning_curated(st, at, cc)
+    ml = machine_learning_curated_from_landing(accel, st, ct, cc, hot_users)
     return {
         "customer_trusted": ct,
         "accelerometer_trusted": at,
