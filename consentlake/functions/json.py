@@ -57,15 +57,33 @@ def normalize_key(key: Column) -> Column:
     return F.lower(F.replace(key, F.lit("."), F.lit("_")))
 
 
+_KEY_SEPARATOR = "\u0001"
+
+
+def _normalized_key_list(m: Column) -> Column:
+    """Normalised keys of a map, in map order, without a per-key lambda.
+
+    The keys are joined with a control character, normalised as one string
+    and split again, which keeps the expression inside generated code.
+    """
+    joined = F.array_join(F.map_keys(m), _KEY_SEPARATOR)
+    return F.split(normalize_key(joined), _KEY_SEPARATOR)
+
+
 def normalized_keys_unique(m: Column) -> Column:
     """True when no two keys of the object collide after normalising."""
-    keys = F.map_keys(m)
-    return F.size(F.array_distinct(F.transform(keys, normalize_key))) == F.size(keys)
+    n = F.size(F.map_keys(m))
+    return (n == 0) | (F.size(F.array_distinct(_normalized_key_list(m))) == n)
 
 
 def normalize_object(m: Column) -> Column:
     """The object with normalised keys, or null when normalising would merge two keys."""
-    return F.when(normalized_keys_unique(m), F.transform_keys(m, lambda k, _v: normalize_key(k)))
+    keys = _normalized_key_list(m)
+    n = F.size(F.map_keys(m))
+    return (
+        F.when(n == 0, m)
+        .when(F.size(F.array_distinct(keys)) == n, F.map_from_arrays(keys, F.map_values(m)))
+    )
 
 
 def json_type_of(variant_type: Column) -> Column:

@@ -295,17 +295,26 @@ def ingest_landing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def accelerometer_trusted_from_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw accelerometer lines to the trusted zone; malformed lines quarantined."""
+    """Raw accelerometer lines to the trusted zone; malformed lines quarantined.
+
+    The lines are parsed and classified once into a staging table in the
+    run's folder; the quarantine and the trusted join both read from it.
+    """
     lines = _lines(spark, source_dir).where(F.col("object_key").startswith("accelerometer/"))
     customers = read_table(spark, source_dir, "customer_landing")
     root, database = _fresh_lake(spark, "accelerometer-from-lines")
+    staging = f"{root}/_staging/accelerometer_lines"
+    raw_lines.classify_typed(lines).where(F.col("entity") == "accelerometer").select(
+        "object_key", "line_no", "value", "class", *ACCELEROMETER_LANDING.fieldNames()
+    ).write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
     (
-        raw_lines.malformed_lines(lines)
+        staged.where(F.col("class") == "malformed")
         .select("object_key", "line_no", F.col("value").alias("text"))
         .write.mode("append")
         .parquet(f"{root}/quarantine/accelerometer")
     )
-    readings = raw_lines.read_lines(lines, "accelerometer", "normalized").drop("object_key", "line_no")
+    readings = staged.where(F.col("class") == "good").select(*ACCELEROMETER_LANDING.fieldNames())
     result = zones.accelerometer_trusted(readings, zones.customer_trusted(customers))
     return write_table(
         spark, result, database, "accelerometer_trusted", f"{root}/accelerometer/trusted", mode="append"
@@ -361,9 +370,17 @@ EXPORT_CUSTOMER_CURATED_CSV_SQL = (
 
 
 def distance_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit distance ~ x + y + z on the training table; coefficients and held-out error."""
-    ml = zones.all_zones(*read_landing(spark, source_dir))["machine_learning_curated"]
-    _, summary = model.train_distance_model(ml)
+    """Fit distance ~ x + y + z on the training table; coefficients and held-out error.
+
+    The training table is written once to the run's folder, so the passes
+    of fitting and evaluation read it instead of recomputing the joins.
+    """
+    customers, accel, steps = read_landing(spark, source_dir)
+    hot = zones.landing_hot_keys(accel, steps)
+    ml = zones.all_zones(customers, accel, steps, *hot)["machine_learning_curated"]
+    path = f"{new_work_dir(spark, 'distance-model')}/training_table"
+    ml.select(*model.FEATURES, model.LABEL).write.mode("overwrite").parquet(path)
+    _, summary = model.train_distance_model(spark.read.parquet(path))
     return summary
 
 
