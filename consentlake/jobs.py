@@ -444,7 +444,7 @@ def customer_curated_incremental(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def machine_learning_curated_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "machine-learning-incremental")
+    root, database = _fresh_lake(spark, "machine-learning-incremental")
     target = f"{root}/machine_learning/curated"
     customers = read_table(spark, source_dir, "customer_landing")
     streams.machine_learning_curated_incremental(
@@ -456,6 +456,7 @@ def machine_learning_curated_incremental(spark: SparkSession, source_dir: str) -
         f"{root}/_checkpoints/pairs",
     )
     schema = zones.all_zones(*read_landing(spark, source_dir))["machine_learning_curated"].schema
+    streams.register_folder(spark, database, "machine_learning_curated", target, schema)
     return streams.read_folder(spark, target, schema).select(*MACHINE_LEARNING_CURATED_COLUMNS)
 
 

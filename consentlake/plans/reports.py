@@ -375,6 +375,15 @@ FROM r WHERE rank <= 20
 """
 
 
+def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
+    """(stage, rows) for each named frame, computed in one job."""
+    out = None
+    for stage, df in frames.items():
+        counted = df.select(F.lit(stage).alias("stage"), F.count(F.lit(1)).cast("bigint").alias("rows"))
+        out = counted if out is None else out.unionByName(counted)
+    return out
+
+
 STAGES = [
     "customer_landing",
     "accelerometer_landing",
@@ -401,13 +410,7 @@ def stage_row_counts(
         "step_trainer_landing": steps,
         **zones.all_zones(customers, accel, steps, hot_users, hot_serials),
     }
-    out = None
-    for stage in STAGES:
-        counted = frames[stage].select(
-            F.lit(stage).alias("stage"), F.count(F.lit(1)).cast("bigint").alias("rows")
-        )
-        out = counted if out is None else out.unionByName(counted)
-    return out
+    return row_counts({stage: frames[stage] for stage in STAGES})
 
 
 STAGE_ROW_COUNTS_SQL = (

@@ -187,3 +187,8 @@ def read_exported_csv(spark: SparkSession, path: str, columns: list[str]) -> Dat
         .schema(schema)
         .csv(path)
     )
+
+
+def export_query(spark: SparkSession, sql: str, path: str) -> None:
+    """Run SQL over the lake's registered tables and save the result as CSV."""
+    export_csv(spark.sql(sql), path)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.columns import first_path_segment
 from ..functions.json import (
@@ -63,17 +64,15 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _typed(parsed: DataFrame, entity: str, normalized: bool, lenient: bool) -> DataFrame:
-    """Lines of one entity with typed columns and a ``good`` flag.
+def typed_rows(parsed: DataFrame, schema: StructType, normalized: bool, lenient: bool) -> DataFrame:
+    """Parsed lines with typed columns of ``schema`` and a ``good`` flag.
 
     Built in stages (object with normalised keys, value per column, then
     its type and text, then the typed value) so each variant is inspected
     once per line and the generated code stays small.
     """
-    schema = LANDING_SCHEMAS[entity]
-    rows = parsed.where(parsed["entity"] == entity)
     obj = normalize_object(F.col("obj")) if normalized else F.col("obj")
-    staged = rows.select(*LINE_KEY, "value", "blank", once(obj.alias("_obj")))
+    staged = parsed.select(*LINE_KEY, "value", "blank", once(obj.alias("_obj")))
     staged = staged.select(
         *LINE_KEY,
         "value",
@@ -107,6 +106,12 @@ def _typed(parsed: DataFrame, entity: str, normalized: bool, lenient: bool) -> D
     )
 
 
+def _typed(parsed: DataFrame, entity: str, normalized: bool, lenient: bool) -> DataFrame:
+    """Lines of one entity with typed columns of its declared schema and a ``good`` flag."""
+    rows = parsed.where(parsed["entity"] == entity)
+    return typed_rows(rows, LANDING_SCHEMAS[entity], normalized, lenient)
+
+
 def classify_typed(lines: DataFrame) -> DataFrame:
     """Every line with entity, class and typed values under its entity's declared schema.
 

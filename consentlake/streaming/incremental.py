@@ -101,6 +101,21 @@ def read_folder(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     return spark.read.schema(schema).format(fmt).load(path)
 
 
+def incremental_load(
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    transform: Callable[[DataFrame], DataFrame],
+    target: str,
+    checkpoint: str,
+    source_format: str = "parquet",
+    target_format: str = "json",
+) -> None:
+    """Apply ``transform`` to the files that arrived since the last run and append the result."""
+    stream = file_stream(spark, source, schema, source_format)
+    run_to_folder(transform(stream), target, checkpoint, target_format)
+
+
 def customer_trusted_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str, fmt: str = "parquet"
 ) -> None:
