@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from consentlake.plans import zones
@@ -103,9 +106,26 @@ def test_edge_fixture(spark):
     assert keys == [("S1", 500), ("S1", 2000), ("S1", 2000), ("S6", 3000), ("S6", 3000)]
 
 
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
 def test_plans_have_no_python_or_cartesian(spark):
-    built = zones.all_zones(*read_landing(spark, data_dir("sf0.001")))
-    for df in built.values():
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    landing = read_landing(spark, data_dir("sf0.001"))
+    hot = zones.landing_hot_keys(landing[1], landing[2], min_rows=50)
+    for built in (zones.all_zones(*landing), zones.all_zones(*landing, *hot)):
+        for df in built.values():
+            plan = _plan(df)
+            assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+            assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_scans_prune_columns_and_push_filters(spark):
+    landing = read_landing(spark, data_dir("sf0.001"))
+    plan = _plan(zones.all_zones(*landing)["customer_trusted"])
+    assert "GreaterThan(shareWithResearchAsOfDate,0)" in plan
+    plan = _plan(zones.all_zones(*landing)["step_trainer_trusted"])
+    assert "ReadSchema: struct<serialNumber:string,shareWithResearchAsOfDate:bigint>" in plan
