@@ -118,52 +118,63 @@ def machine_learning_curated_latest_consent(spark: SparkSession, source_dir: str
 
 
 def consent_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records and distinct emails per consent (research, public, friends) and status."""
     return reports.consent_status_counts(read_table(spark, source_dir, "customer_landing"))
 
 
 def trusted_drop_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many landing rows each trusted job keeps, and why it drops the others."""
     return reports.trusted_drop_audit(*read_landing(spark, source_dir))
 
 
 def orphan_accelerometer_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reading users with no customer record, flagged when a trimmed, lower-cased email matches."""
     customers, accel, _ = read_landing(spark, source_dir)
     return reports.orphan_accelerometer_users(accel, customers)
 
 
 def orphan_step_trainer_serials(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Device serials registered to no customer, with their reading counts."""
     customers, _, steps = read_landing(spark, source_dir)
     return reports.orphan_step_trainer_serials(steps, customers)
 
 
 def unpaired_step_trainer_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trusted device readings that found no phone reading at the same instant."""
     customers, accel, steps = read_landing(spark, source_dir)
     hot = zones.landing_hot_keys(accel, steps)
     return reports.unpaired_step_trainer_readings(customers, accel, steps, *hot)
 
 
 def shared_device_owners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Devices registered under several emails, and how many of those owners consent."""
     return reports.shared_device_owners(read_table(spark, source_dir, "customer_landing"))
 
 
 def duplicate_customer_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Emails with several trusted rows, whose readings the trusted joins multiply."""
     return reports.duplicate_customer_emails(read_table(spark, source_dir, "customer_landing"))
 
 
 def readings_before_consent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per email, trusted reading pairs and those taken before the consent date."""
     customers, accel, _ = read_landing(spark, source_dir)
     return reports.readings_before_consent(customers, accel, find_hot_keys(accel, "user"))
 
 
 def reading_skew_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top 20 users by reading count and their share of all readings (hot keys)."""
     return reports.reading_skew_report(read_table(spark, source_dir, "accelerometer_landing"))
 
 
 def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts at all eight stages, landing through curated, for the run log."""
     customers, accel, steps = read_landing(spark, source_dir)
     return reports.stage_row_counts(customers, accel, steps, *zones.landing_hot_keys(accel, steps))
 
 
 def preview_machine_learning_curated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A repeatable first page (20 rows, all columns ascending) of the training table."""
     customers, accel, steps = read_landing(spark, source_dir)
     hot_users, hot_serials = zones.landing_hot_keys(accel, steps)
     return reports.preview_machine_learning_curated(
@@ -172,22 +183,26 @@ def preview_machine_learning_curated(spark: SparkSession, source_dir: str) -> Da
 
 
 def distinct_accelerometer_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accelerometer landing rows with whole-row repeats removed."""
     return reports.distinct_accelerometer_readings(
         read_table(spark, source_dir, "accelerometer_landing")
     )
 
 
 def distinct_step_trainer_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Step-trainer landing rows with whole-row repeats removed."""
     return reports.distinct_step_trainer_readings(
         read_table(spark, source_dir, "step_trainer_landing")
     )
 
 
 def customer_latest_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's latest record by email (ties kept, exact repeats collapsed)."""
     return customer_versions.customer_latest_record(read_table(spark, source_dir, "customer_landing"))
 
 
 def customer_trusted_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest customer records with research consent; later withdrawals win."""
     return customer_versions.customer_trusted_latest(
         read_table(spark, source_dir, "customer_landing")
     )
@@ -212,12 +227,14 @@ def mirror_landing_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def verify_landing_copy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Differences between the source listing and the lake's copy, tagged by side."""
     return mirror.verify_copy(
         read_table(spark, source_dir, "source_objects"), read_table(spark, source_dir, "lake_objects")
     )
 
 
 def mirror_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Objects and bytes to copy or delete per landing folder and action."""
     return mirror.mirror_summary(
         read_table(spark, source_dir, "source_objects"), read_table(spark, source_dir, "lake_objects")
     )
@@ -236,30 +253,37 @@ def landing_lines_strict(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def accelerometer_lines_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accelerometer lines read with exact keys and JSON types; misfits skipped."""
     return raw_lines.read_lines(_lines(spark, source_dir), "accelerometer", "lenient")
 
 
 def step_trainer_lines_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Step-trainer lines read with exact keys and JSON types; misfits skipped."""
     return raw_lines.read_lines(_lines(spark, source_dir), "step_trainer", "lenient")
 
 
 def accelerometer_lines_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accelerometer lines read as the declared table does (any key case, dotted keys, numeric text)."""
     return raw_lines.read_lines(_lines(spark, source_dir), "accelerometer", "normalized")
 
 
 def step_trainer_lines_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Step-trainer lines read as the declared table does (distances sent as text accepted)."""
     return raw_lines.read_lines(_lines(spark, source_dir), "step_trainer", "normalized")
 
 
 def customer_lines_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer lines read as the declared table does; Unicode kept as sent."""
     return raw_lines.read_lines(_lines(spark, source_dir), "customer", "normalized")
 
 
 def profile_landing_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Occurrences of each key (as spelled) and JSON value type per landing folder."""
     return raw_lines.profile_fields(_lines(spark, source_dir))
 
 
 def landing_field_cardinality_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct values of each declared column in the delivered lines."""
     return raw_lines.approx_distinct_values(_lines(spark, source_dir))
 
 
@@ -276,6 +300,7 @@ def crawl_landing_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def landing_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Added, missing and retyped columns between crawled schemas and the files."""
     return registry.schema_drift(
         read_table(spark, source_dir, "registered_columns"),
         raw_lines.discover_schema(_lines(spark, source_dir)),
@@ -283,6 +308,7 @@ def landing_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def evolve_landing_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each crawled table's columns after evolving to accept the current files."""
     return registry.evolve_schema(
         read_table(spark, source_dir, "registered_columns"),
         raw_lines.discover_schema(_lines(spark, source_dir)),
@@ -403,6 +429,7 @@ def customer_trusted_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def accelerometer_trusted_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accelerometer files processed incrementally against the whole trusted customer table."""
     root, database = _fresh_lake(spark, "accelerometer-trusted-stream")
     target = f"{root}/accelerometer/trusted"
     streams.accelerometer_trusted_stream(
@@ -417,6 +444,7 @@ def accelerometer_trusted_stream(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def step_trainer_trusted_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Step-trainer files processed incrementally; readings of consenting customers' devices kept."""
     root, database = _fresh_lake(spark, "step-trainer-trusted-stream")
     target = f"{root}/step_trainer/trusted"
     streams.step_trainer_trusted_stream(
@@ -431,6 +459,7 @@ def step_trainer_trusted_stream(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def customer_curated_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Curated customers added as new readings qualify them, each customer once."""
     root = new_work_dir(spark, "customer-curated-incremental")
     target = f"{root}/customer/curated"
     streams.customer_curated_incremental(
@@ -444,6 +473,7 @@ def customer_curated_incremental(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def machine_learning_curated_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training-table pairs kept current as both feeds arrive, whichever side comes first."""
     root, database = _fresh_lake(spark, "machine-learning-incremental")
     target = f"{root}/machine_learning/curated"
     customers = read_table(spark, source_dir, "customer_landing")

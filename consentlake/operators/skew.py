@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_MIN_ROWS = 2_000_000
 DEFAULT_MAX_KEYS = 1_000
-MAX_SALTS = 1_024
+MAX_SALTS = 4_096
 
 
 @dataclass(frozen=True)
