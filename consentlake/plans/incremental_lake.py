@@ -1,47 +1,231 @@
-"""Scheduled lake runs: land new files incrementally, then bring the zones up to date.
-
-Each landing feed is copied into the lake with a file stream (read progress
-per feed in its checkpoint), so every delivered file is taken exactly once
-even across stops and restarts.  When any feed received rows since the
-last successful build, the five zone tables are rebuilt from the landing
-copies.  Rebuilding (rather than joining only new rows) keeps every zone
-exact when customers arrive after their readings or change consent; a run
-with nothing new changes no table.
+"""Scheduled lake runs: land new files, then bring the five zone tables up to date.
+
+Landing: each feed is read as a file stream (progress per feed in its
+checkpoint) and every micro-batch is written to ``landing/<feed>/batch=<id>``
+with overwrite, so a replayed batch rewrites the same files.
+
+Zones: a run covers the landing batches up to the newest one of each feed.
+Its id is derived from those batch numbers, so a run that stops and is
+started again over the same landing state rewrites the same folders.
+
+* When customer records arrived (or on the first run), the zones are
+  rebuilt in full into a new generation: consent can change or be
+  withdrawn, so every zone may lose rows.
+* When only readings arrived, only the new readings are processed:
+  new trusted readings, customers that the new readings newly qualify, and
+  the training pairs that involve at least one new reading.  Old rows are
+  never re-joined.
+
+Each zone is stored as ``zones/<zone>/gen=<g>/run=<run>/``.  A run becomes
+visible by appending one row to the run log; readers take only the runs
+of the log's latest generation, so files of a stopped run are ignored.
+The catalog gets one view per zone over the committed runs.
 """
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
-from ..schemas import LANDING_TABLES
-from ..streaming.incremental import file_stream, run_to_folder
-from . import lake
+from ..operators.skew import find_hot_keys
+from ..schemas import LANDING_TABLES, ZONE_SCHEMAS
+from ..sources.catalog import ensure_database, quote
+from ..streaming.incremental import file_stream, run_batches
+from . import zones
 
 FEEDS = ["customer_landing", "accelerometer_landing", "step_trainer_landing"]
+ZONES = list(ZONE_SCHEMAS)
 
 _LOG_SCHEMA = StructType(
-    [StructField("run_id", StringType()), StructField("built_at", TimestampType())]
-    + [StructField(f"{feed}_rows", LongType()) for feed in FEEDS]
+    [
+        StructField("run", StringType()),
+        StructField("generation", IntegerType()),
+        StructField("kind", StringType()),
+        StructField("built_at", TimestampType()),
+    ]
+    + [StructField(f"{feed}_upto", LongType()) for feed in FEEDS]
+    + [StructField(f"{zone}_rows", LongType()) for zone in ZONES]
 )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _missing(exc: AnalysisException) -> bool:
+    return exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def land_new_files(
+    spark: SparkSession, sources: dict[str, str], root: str, source_format: str = "parquet"
+) -> None:
+    """Copy every newly delivered file of each feed into ``landing/<feed>/batch=<id>``."""
+    for feed in FEEDS:
+        target = f"{root}/landing/{feed}"
+
+        def handle(batch: DataFrame, batch_id: int, target: str = target) -> None:
+            batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+        stream = file_stream(spark, sources[feed], LANDING_TABLES[feed], source_format)
+        run_batches(stream, f"{root}/_checkpoints/{feed}", handle)
+
+
+def _landed_with_batch(spark: SparkSession, root: str, feed: str) -> DataFrame | None:
+    schema = StructType(LANDING_TABLES[feed].fields + [StructField("batch", LongType())])
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.schema(schema).parquet(f"{root}/landing/{feed}")
         df.limit(0).collect()
         return df
     except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
+        if _missing(exc):
             return None
         raise
 
 
+def landed(spark: SparkSession, root: str, feed: str, after: int = -1, upto: int | None = None) -> DataFrame:
+    """Landed rows of a feed from batches ``after < batch <= upto``."""
+    df = _landed_with_batch(spark, root, feed)
+    if df is None:
+        return spark.createDataFrame([], LANDING_TABLES[feed])
+    keep = F.col("batch") > after
+    if upto is not None:
+        keep = keep & (F.col("batch") <= upto)
+    return df.where(keep).select(*LANDING_TABLES[feed].fieldNames())
+
+
+def _newest_batch(spark: SparkSession, root: str, feed: str) -> int:
+    df = _landed_with_batch(spark, root, feed)
+    if df is None:
+        return -1
+    newest = df.select(F.max("batch")).first()[0]
+    return -1 if newest is None else int(newest)
+
+
+def run_log(spark: SparkSession, root: str) -> list:
+    """Committed runs, oldest first."""
+    try:
+        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/_runs")
+        return sorted(log.collect(), key=lambda r: (r["generation"], r["built_at"]))
+    except AnalysisException as exc:
+        if _missing(exc):
+            return []
+        raise
+
+
+def zone_table(spark: SparkSession, root: str, zone: str, generation: int, runs: list[str]) -> DataFrame:
+    """A zone's rows from the given committed runs of one generation."""
+    schema = ZONE_SCHEMAS[zone]
+    if not runs:
+        return spark.createDataFrame([], schema)
+    with_run = StructType(schema.fields + [StructField("run", StringType())])
+    rows = spark.read.schema(with_run).json(f"{root}/zones/{zone}/gen={generation}")
+    return rows.where(F.col("run").isin(runs)).select(*schema.fieldNames())
+
+
+def _write_zone(df: DataFrame, root: str, zone: str, generation: int, run: str) -> int:
+    obs = Observation(f"{zone}_{run}")
+    (
+        df.select(*ZONE_SCHEMAS[zone].fieldNames())
+        .observe(obs, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite")
+        .option("ignoreNullFields", "false")
+        .json(f"{root}/zones/{zone}/gen={generation}/run={run}")
+    )
+    return int(obs.get["rows"])
+
+
+def _full_build(spark: SparkSession, root: str, generation: int, run: str, upto: dict) -> dict:
+    customers, accel, steps = (landed(spark, root, feed, upto=upto[feed]) for feed in FEEDS)
+    hot_users, hot_serials = zones.landing_hot_keys(accel, steps)
+
+    def read(zone: str) -> DataFrame:
+        return zone_table(spark, root, zone, generation, [run])
+
+    rows = {"customer_trusted": _write_zone(zones.customer_trusted(customers), root, "customer_trusted", generation, run)}
+    ct = read("customer_trusted")
+    rows["accelerometer_trusted"] = _write_zone(
+        zones.accelerometer_trusted(accel, ct, hot_users), root, "accelerometer_trusted", generation, run
+    )
+    rows["step_trainer_trusted"] = _write_zone(
+        zones.step_trainer_trusted(steps, ct, hot_serials), root, "step_trainer_trusted", generation, run
+    )
+    at = read("accelerometer_trusted")
+    rows["customer_curated"] = _write_zone(
+        zones.customer_curated(ct, at), root, "customer_curated", generation, run
+    )
+    ml = zones.machine_learning_curated(read("step_trainer_trusted"), at, read("customer_curated"), hot_users)
+    rows["machine_learning_curated"] = _write_zone(ml, root, "machine_learning_curated", generation, run)
+    return rows
+
+
+def _delta_build(spark: SparkSession, root: str, last, run: str, upto: dict) -> dict:
+    generation = last["generation"]
+    runs = [r["run"] for r in run_log(spark, root) if r["generation"] == generation]
+
+    def old(zone: str) -> DataFrame:
+        return zone_table(spark, root, zone, generation, runs)
+
+    def new_part(zone: str) -> DataFrame:
+        return zone_table(spark, root, zone, generation, [run])
+
+    accel = landed(spark, root, "accelerometer_landing", last["accelerometer_landing_upto"], upto["accelerometer_landing"])
+    steps = landed(spark, root, "step_trainer_landing", last["step_trainer_landing_upto"], upto["step_trainer_landing"])
+    hot_users = find_hot_keys(accel, "user")
+    hot_serials = find_hot_keys(steps, "serialNumber")
+    ct = old("customer_trusted")
+    added = {"customer_trusted": _write_zone(ct.limit(0), root, "customer_trusted", generation, run)}
+    added["accelerometer_trusted"] = _write_zone(
+        zones.accelerometer_trusted(accel, ct, hot_users), root, "accelerometer_trusted", generation, run
+    )
+    added["step_trainer_trusted"] = _write_zone(
+        zones.step_trainer_trusted(steps, ct, hot_serials), root, "step_trainer_trusted", generation, run
+    )
+    curated_before = old("customer_curated").select(F.col("email").alias("_curated"))
+    newly = zones.customer_curated(ct, accel)
+    newly = newly.join(curated_before, newly["email"] == F.col("_curated"), "left_anti")
+    added["customer_curated"] = _write_zone(newly, root, "customer_curated", generation, run)
+
+    new_at, new_st = new_part("accelerometer_trusted"), new_part("step_trainer_trusted")
+    curated = old("customer_curated").unionByName(new_part("customer_curated"))
+    all_at = old("accelerometer_trusted").unionByName(new_at)
+    pairs = zones.machine_learning_curated(new_st, all_at, curated, hot_users).unionByName(
+        zones.machine_learning_curated(old("step_trainer_trusted"), new_at, curated, hot_users)
+    )
+    added["machine_learning_curated"] = _write_zone(pairs, root, "machine_learning_curated", generation, run)
+    return {zone: last[f"{zone}_rows"] + added[zone] for zone in ZONES}
+
+
+def _register_views(spark: SparkSession, root: str, database: str, generation: int, runs: list[str]) -> None:
+    ensure_database(spark, database)
+    run_list = ", ".join(f"'{r}'" for r in runs)
+    for zone, schema in ZONE_SCHEMAS.items():
+        files = f"{zone}_files"
+        cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"DROP TABLE IF EXISTS {quote(database)}.{quote(files)}")
+        spark.sql(
+            f"CREATE TABLE {quote(database)}.{quote(files)} ({cols}, `run` string) USING json "
+            f"PARTITIONED BY (`run`) LOCATION '{root}/zones/{zone}/gen={generation}'"
+        )
+        spark.sql(f"ALTER TABLE {quote(database)}.{quote(files)} RECOVER PARTITIONS")
+        select = ", ".join(quote(n) for n in schema.fieldNames())
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {quote(database)}.{quote(zone)} AS SELECT {select} "
+            f"FROM {quote(database)}.{quote(files)} WHERE `run` IN ({run_list})"
+        )
+
+
+def _counts(spark: SparkSession, row) -> DataFrame:
+    schema = StructType([StructField("table_name", StringType(), False), StructField("rows", LongType(), False)])
+    return spark.createDataFrame([(zone, int(row[f"{zone}_rows"])) for zone in ZONES], schema)
+
+
 def build_lake_incremental(
     spark: SparkSession,
     sources: dict[str, str],
@@ -51,35 +235,40 @@ def build_lake_incremental(
 ) -> DataFrame:
     """Bring the five zone tables up to date; return (table_name, rows) after the run."""
     root = root.rstrip("/")
-    for feed in FEEDS:
-        stream = file_stream(spark, sources[feed], LANDING_TABLES[feed], source_format)
-        run_to_folder(stream, f"{root}/landing/{feed}", f"{root}/_checkpoints/{feed}", fmt="parquet")
-    landed = {
-        feed: spark.read.schema(LANDING_TABLES[feed]).parquet(f"{root}/landing/{feed}")
-        for feed in FEEDS
-    }
-    sizes = {feed: landed[feed].count() for feed in FEEDS}
-    runs = _read_or_none(spark, f"{root}/_runs/log")
-    if runs is not None:
-        last = runs.orderBy(F.col("built_at").desc()).limit(1).collect()
-        if last and all(last[0][f"{feed}_rows"] == sizes[feed] for feed in FEEDS):
-            return _counts_of(spark, root, last[0]["run_id"])
-    counts = lake.build_lake(
-        spark,
-        landed["customer_landing"],
-        landed["accelerometer_landing"],
-        landed["step_trainer_landing"],
-        root,
-        database,
+    land_new_files(spark, sources, root, source_format)
+    upto = {feed: _newest_batch(spark, root, feed) for feed in FEEDS}
+    log = run_log(spark, root)
+    last = log[-1] if log else None
+    if last is not None and all(last[f"{feed}_upto"] == upto[feed] for feed in FEEDS):
+        return _counts(spark, last)
+    run = "r" + "-".join(str(upto[feed]) for feed in FEEDS)
+    if last is None or last["customer_landing_upto"] != upto["customer_landing"]:
+        generation = 1 if last is None else last["generation"] + 1
+        rows = _full_build(spark, root, generation, run, upto)
+        kind = "full"
+    else:
+        generation = last["generation"]
+        rows = _delta_build(spark, root, last, run, upto)
+        kind = "delta"
+    entry = (
+        run,
+        generation,
+        kind,
+        datetime.now(timezone.utc),
+        *[upto[feed] for feed in FEEDS],
+        *[rows[zone] for zone in ZONES],
     )
-    run_id = uuid.uuid4().hex
-    counts.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{root}/_runs/counts")
-    # the log row is written last: it marks the build as complete
-    log_row = [(run_id, datetime.now(timezone.utc), *[sizes[feed] for feed in FEEDS])]
-    spark.createDataFrame(log_row, _LOG_SCHEMA).write.mode("append").parquet(f"{root}/_runs/log")
-    return _counts_of(spark, root, run_id)
+    # committing: the run becomes visible with this one row
+    spark.createDataFrame([entry], _LOG_SCHEMA).write.mode("append").parquet(f"{root}/_runs")
+    runs = [r["run"] for r in run_log(spark, root) if r["generation"] == generation]
+    _register_views(spark, root, database, generation, runs)
+    return _counts(spark, dict(zip(_LOG_SCHEMA.fieldNames(), entry)))
 
 
-def _counts_of(spark: SparkSession, root: str, run_id: str) -> DataFrame:
-    counts = spark.read.parquet(f"{root}/_runs/counts")
-    return counts.where(F.col("run_id") == run_id).select("table_name", "rows")
+def read_zone(spark: SparkSession, root: str, zone: str) -> DataFrame:
+    """A zone table as of the last committed run."""
+    log = run_log(spark, root)
+    if not log:
+        return spark.createDataFrame([], ZONE_SCHEMAS[zone])
+    generation = log[-1]["generation"]
+    return zone_table(spark, root, zone, generation, [r["run"] for r in log if r["generation"] == generation])

@@ -93,3 +93,24 @@ MACHINE_LEARNING_CURATED_COLUMNS = (
 def spark_type_name(data_type) -> str:
     """Catalog spelling of a simple Spark type (bigint, int, float, ...)."""
     return data_type.simpleString()
+
+
+CUSTOMER_CURATED = StructType(CUSTOMER_LANDING.fields + [StructField("user", StringType())])
+
+MACHINE_LEARNING_CURATED = StructType(
+    STEP_TRAINER_LANDING.fields
+    + ACCELEROMETER_LANDING.fields
+    + [
+        StructField("customer_serialNumber" if f.name == "serialNumber" else f.name, f.dataType)
+        for f in CUSTOMER_LANDING.fields
+    ]
+)
+
+# zone table -> schema as written
+ZONE_SCHEMAS: dict[str, StructType] = {
+    "customer_trusted": CUSTOMER_LANDING,
+    "accelerometer_trusted": ACCELEROMETER_LANDING,
+    "step_trainer_trusted": STEP_TRAINER_LANDING,
+    "customer_curated": CUSTOMER_CURATED,
+    "machine_learning_curated": MACHINE_LEARNING_CURATED,
+}

@@ -126,3 +126,50 @@ def test_machine_learning_incremental_finds_late_partners(spark, workdir):
     schema = expected.schema
     got = inc.read_folder(spark, out, schema).select(*MACHINE_LEARNING_CURATED_COLUMNS)
     assert_same_multiset(rows_of(got), rows_of(expected))
+
+
+def test_scheduled_lake_runs_track_batch_builds(spark, workdir):
+    from consentlake.plans import incremental_lake as lake_runs
+
+    customers, accel, steps = _landing(spark)
+    srcs = {name: os.path.join(workdir, name) for name in lake_runs.FEEDS}
+    globs = {name: f"{path}/*/*.parquet" for name, path in srcs.items()}
+    root = os.path.join(workdir, "lake")
+    frames = {"customer_landing": customers, "accelerometer_landing": accel, "step_trainer_landing": steps}
+
+    def run_and_check(delivered: dict[str, list[int]], parts: int) -> dict:
+        counts = {r.table_name: r.rows for r in lake_runs.build_lake_incremental(spark, globs, root, "runs_test").collect()}
+        shares = {
+            name: frames[name].where(F.pmod(F.xxhash64(*frames[name].columns), F.lit(parts)).isin(ps))
+            for name, ps in delivered.items()
+        }
+        expected = zones.all_zones(shares["customer_landing"], shares["accelerometer_landing"], shares["step_trainer_landing"])
+        for zone, df in expected.items():
+            got = lake_runs.read_zone(spark, root, zone)
+            assert_same_multiset(rows_of(got), rows_of(df))
+            assert counts[zone] == df.count()
+            assert spark.table(f"runs_test.{zone}").count() == counts[zone]
+        return counts
+
+    # first run: most customers and a part of each feed (full build)
+    _deliver(customers, srcs["customer_landing"], "d", 0, 3)
+    _deliver(customers, srcs["customer_landing"], "d", 1, 3)
+    _deliver(accel, srcs["accelerometer_landing"], "d", 0, 3)
+    _deliver(steps, srcs["step_trainer_landing"], "d", 1, 3)
+    run_and_check({"customer_landing": [0, 1], "accelerometer_landing": [0], "step_trainer_landing": [1]}, 3)
+    # readings only: an incremental run, partners found whichever side came first
+    _deliver(accel, srcs["accelerometer_landing"], "d", 1, 3)
+    _deliver(steps, srcs["step_trainer_landing"], "d", 0, 3)
+    first = run_and_check(
+        {"customer_landing": [0, 1], "accelerometer_landing": [0, 1], "step_trainer_landing": [0, 1]}, 3
+    )
+    # nothing new changes nothing
+    again = run_and_check(
+        {"customer_landing": [0, 1], "accelerometer_landing": [0, 1], "step_trainer_landing": [0, 1]}, 3
+    )
+    assert again == first
+    # late customers: a full rebuild
+    _deliver(customers, srcs["customer_landing"], "d", 2, 3)
+    _deliver(accel, srcs["accelerometer_landing"], "d", 2, 3)
+    _deliver(steps, srcs["step_trainer_landing"], "d", 2, 3)
+    run_and_check({name: [0, 1, 2] for name in frames}, 3)
