@@ -96,7 +96,7 @@ def build_lake(
     )
 
 
-# Reference SQL: rows per zone table after a build, over the landing views.
+# SQL statement of the result: rows per zone table after a build, over the landing views.
 BUILD_LAKE_SQL = (
     "WITH "
     + ", ".join(

@@ -183,7 +183,7 @@ def all_zones(
     }
 
 
-# Reference SQL for the zone tables over views named after the landing
+# SQL statements of the zone tables over views named after the landing
 # tables; used by the tests to check the DataFrame plans on DuckDB.
 CUSTOMER_TRUSTED_SQL = """
 SELECT * FROM customer_landing WHERE shareWithResearchAsOfDate > 0

@@ -332,7 +332,7 @@ def line_report(lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB JSON functions) for the field profile and the schema
+# SQL statements (DuckDB JSON functions) of the field profile and the schema
 # found in the files, over a view named landing_lines.
 _KEY_TYPES_SQL = """
 SELECT split_part(object_key, '/', 1) AS entity, field,

@@ -114,7 +114,7 @@ def register_discovered(
             )
 
 
-# Reference SQL over views registered_columns and landing_lines; ``found`` is
+# SQL statements over views registered_columns and landing_lines; ``found`` is
 # the schema discovered from the lines.
 SCHEMA_DRIFT_SQL = "WITH found AS (" + DISCOVER_SCHEMA_SQL + "), " + """
 r AS (SELECT table_name, column_name, data_type AS old_type
