@@ -438,6 +438,7 @@ def accelerometer_trusted_stream(spark: SparkSession, source_dir: str) -> DataFr
         read_table(spark, source_dir, "customer_landing"),
         target,
         f"{root}/_checkpoints/accelerometer",
+        hot_users=find_hot_keys(read_table(spark, source_dir, "accelerometer_landing"), "user"),
     )
     streams.register_folder(spark, database, "accelerometer_trusted_stream", target, ACCELEROMETER_LANDING)
     return streams.read_folder(spark, target, ACCELEROMETER_LANDING)
@@ -453,6 +454,7 @@ def step_trainer_trusted_stream(spark: SparkSession, source_dir: str) -> DataFra
         read_table(spark, source_dir, "customer_landing"),
         target,
         f"{root}/_checkpoints/step_trainer",
+        hot_serials=find_hot_keys(read_table(spark, source_dir, "step_trainer_landing"), "serialNumber"),
     )
     streams.register_folder(spark, database, "step_trainer_trusted_stream", target, STEP_TRAINER_LANDING)
     return streams.read_folder(spark, target, STEP_TRAINER_LANDING)
@@ -476,7 +478,8 @@ def machine_learning_curated_incremental(spark: SparkSession, source_dir: str) -
     """Training-table pairs kept current as both feeds arrive, whichever side comes first."""
     root, database = _fresh_lake(spark, "machine-learning-incremental")
     target = f"{root}/machine_learning/curated"
-    customers = read_table(spark, source_dir, "customer_landing")
+    customers, accel, steps = read_landing(spark, source_dir)
+    hot_users, hot_serials = zones.landing_hot_keys(accel, steps)
     streams.machine_learning_curated_incremental(
         spark,
         _stream_source(source_dir, "accelerometer_landing"),
@@ -484,6 +487,8 @@ def machine_learning_curated_incremental(spark: SparkSession, source_dir: str) -
         customers,
         target,
         f"{root}/_checkpoints/pairs",
+        hot_users=hot_users,
+        hot_serials=hot_serials,
     )
     schema = zones.all_zones(*read_landing(spark, source_dir))["machine_learning_curated"].schema
     streams.register_folder(spark, database, "machine_learning_curated", target, schema)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ..operators.skew import NO_HOT_KEYS, HotKeys
 from ..plans import zones
 from ..schemas import (
     ACCELEROMETER_LANDING,
@@ -131,11 +132,17 @@ def accelerometer_trusted_stream(
     target: str,
     checkpoint: str,
     fmt: str = "parquet",
+    hot_users: HotKeys = NO_HOT_KEYS,
 ) -> None:
-    """Append newly arrived readings joined to the whole trusted customer table."""
+    """Append newly arrived readings joined to the whole trusted customer table.
+
+    Adaptive execution does not run inside streaming micro-batches, so hot
+    users known beforehand (for example from the landed history, see
+    :func:`consentlake.operators.skew.find_hot_keys`) are salted explicitly.
+    """
     readings = file_stream(spark, source, ACCELEROMETER_LANDING, fmt)
     trusted = zones.customer_trusted(customers)
-    run_to_folder(zones.accelerometer_trusted(readings, trusted), target, checkpoint)
+    run_to_folder(zones.accelerometer_trusted(readings, trusted, hot_users), target, checkpoint)
 
 
 def step_trainer_trusted_stream(
@@ -145,10 +152,11 @@ def step_trainer_trusted_stream(
     target: str,
     checkpoint: str,
     fmt: str = "parquet",
+    hot_serials: HotKeys = NO_HOT_KEYS,
 ) -> None:
     """Append newly arrived device readings from devices of consenting customers."""
     readings = file_stream(spark, source, STEP_TRAINER_LANDING, fmt)
-    kept = zones.step_trainer_trusted(readings, zones.customer_trusted(customers))
+    kept = zones.step_trainer_trusted(readings, zones.customer_trusted(customers), hot_serials)
     run_to_folder(kept, target, checkpoint)
 
 
@@ -213,6 +221,8 @@ def machine_learning_curated_incremental(
     target: str,
     checkpoint: str,
     fmt: str = "parquet",
+    hot_users: HotKeys = NO_HOT_KEYS,
+    hot_serials: HotKeys = NO_HOT_KEYS,
 ) -> None:
     """Keep the training table current while both feeds keep arriving.
 
@@ -226,8 +236,8 @@ def machine_learning_curated_incremental(
     trusted = zones.customer_trusted(customers)
     readings = file_stream(spark, accel_source, ACCELEROMETER_LANDING, fmt)
     steps = file_stream(spark, step_source, STEP_TRAINER_LANDING, fmt)
-    accel_t = zones.accelerometer_trusted(readings, trusted)
+    accel_t = zones.accelerometer_trusted(readings, trusted, hot_users)
     owners = zones.customer_curated(trusted, trusted.select(F.col("email").alias("user")))
-    step_t = zones.step_trainer_trusted(steps, trusted)
-    paired = zones.machine_learning_curated(step_t, accel_t, owners)
+    step_t = zones.step_trainer_trusted(steps, trusted, hot_serials)
+    paired = zones.machine_learning_curated(step_t, accel_t, owners, hot_users)
     run_to_folder(paired.select(*MACHINE_LEARNING_CURATED_COLUMNS), target, checkpoint)

@@ -173,3 +173,36 @@ def test_scheduled_lake_runs_track_batch_builds(spark, workdir):
     _deliver(accel, srcs["accelerometer_landing"], "d", 2, 3)
     _deliver(steps, srcs["step_trainer_landing"], "d", 2, 3)
     run_and_check({name: [0, 1, 2] for name in frames}, 3)
+
+
+def test_salted_streams_equal_batch(spark, workdir):
+    from consentlake.operators.skew import find_hot_keys
+
+    customers, accel, steps = _landing(spark)
+    hot_users = find_hot_keys(accel, "user", min_rows=200)
+    hot_serials = find_hot_keys(steps, "serialNumber", min_rows=100)
+    assert hot_users and hot_serials
+    a_src, s_src = os.path.join(workdir, "a"), os.path.join(workdir, "s")
+    for part in range(2):
+        _deliver(accel, a_src, "d", part, 2)
+        _deliver(steps, s_src, "d", part, 2)
+        inc.accelerometer_trusted_stream(
+            spark, f"{a_src}/*/*.parquet", customers, f"{workdir}/at", f"{workdir}/ck-at", hot_users=hot_users
+        )
+        inc.machine_learning_curated_incremental(
+            spark,
+            f"{a_src}/*/*.parquet",
+            f"{s_src}/*/*.parquet",
+            customers,
+            f"{workdir}/ml",
+            f"{workdir}/ck-ml",
+            hot_users=hot_users,
+            hot_serials=hot_serials,
+        )
+    built = zones.all_zones(customers, accel, steps)
+    assert_same_multiset(
+        rows_of(inc.read_folder(spark, f"{workdir}/at", ACCELEROMETER_LANDING)),
+        rows_of(built["accelerometer_trusted"]),
+    )
+    ml = built["machine_learning_curated"]
+    assert_same_multiset(rows_of(inc.read_folder(spark, f"{workdir}/ml", ml.schema)), rows_of(ml))
