@@ -18,6 +18,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..schemas import LANDING_SCHEMAS
 from ..sources.lines import classify_typed
@@ -53,13 +54,12 @@ def read_landed(spark: SparkSession, root: str, entity: str) -> DataFrame:
     if runs is None:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(_with_run(schema)).json(f"{root.rstrip('/')}/landing/{entity}")
+    # one row per ingest run: a small, bounded side
     return rows.join(F.broadcast(runs), "run", "left_semi").select(*schema.fieldNames())
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined lines (object_key, line_no, text) of committed runs."""
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-
     schema = StructType(
         [
             StructField("object_key", StringType()),
@@ -75,9 +75,7 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return q.join(F.broadcast(runs), "run", "left_semi").drop("run")
 
 
-def _with_run(schema):
-    from pyspark.sql.types import StringType, StructField, StructType
-
+def _with_run(schema: StructType) -> StructType:
     return StructType(schema.fields + [StructField("run", StringType())])
 
 
@@ -89,7 +87,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     A run with nothing new lands nothing and reports no rows.
     """
     root = root.rstrip("/")
-    run = uuid.uuid4().hex
+    run = "r" + uuid.uuid4().hex
     log = ingest_log(spark, root)
     new = lines.select("object_key", "line_no", "value")
     if log is not None:
