@@ -146,6 +146,15 @@ def unpaired_step_trainer_readings(spark: SparkSession, source_dir: str) -> Data
     return reports.unpaired_step_trainer_readings(customers, accel, steps, *hot)
 
 
+def paired_time_offsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trusted device readings that would pair at each offset from -2 to +2 ms."""
+    customers, accel, steps = read_landing(spark, source_dir)
+    hot_users, hot_serials = zones.landing_hot_keys(accel, steps)
+    return reports.paired_time_offsets(
+        customers, accel, steps, hot_users=hot_users, hot_serials=hot_serials
+    )
+
+
 def shared_device_owners(spark: SparkSession, source_dir: str) -> DataFrame:
     """Devices registered under several emails, and how many of those owners consent."""
     return reports.shared_device_owners(read_table(spark, source_dir, "customer_landing"))

@@ -255,6 +255,72 @@ WHERE s.serialNumber IN (SELECT serialNumber FROM ct)
 """
 
 
+def paired_time_offsets(
+    customers: DataFrame,
+    accel: DataFrame,
+    steps: DataFrame,
+    max_offset_ms: int = 2,
+    hot_users: HotKeys = NO_HOT_KEYS,
+    hot_serials: HotKeys = NO_HOT_KEYS,
+) -> DataFrame:
+    """How many trusted device readings would pair at each small time offset.
+
+    For every offset d from -max_offset_ms to +max_offset_ms, ``paired``
+    counts the trusted device readings (repeats included) whose owner has a
+    trusted phone reading at exactly ``sensorReadingTime + d``; ``share`` is
+    that count over all trusted device readings.  Offset 0 is the exact
+    pairing the training table uses; the others size a tolerance before
+    anyone changes it.  Each device reading is expanded to the few offsets
+    and semi-joined to the distinct (owner serial, reading time) keys, so
+    this stays a set of equi-joins.
+    """
+    spark = customers.sparkSession
+    trusted = zones.customer_trusted(customers)
+    step_t = zones.step_trainer_trusted(steps, trusted, hot_serials)
+    owners = trusted.select(F.col("email").alias("_email"), F.col("serialNumber").alias("_serial"))
+    partner = salted_join(
+        accel.select("user", "timestamp"), owners.distinct(), "user", "_email", "inner", hot_users
+    ).select("_serial", F.col("timestamp").alias("_time")).distinct()
+    offsets = list(range(-max_offset_ms, max_offset_ms + 1))
+    shifted = step_t.select(
+        "serialNumber",
+        "sensorReadingTime",
+        F.explode(F.array(*[F.lit(d) for d in offsets])).alias("offset_ms"),
+    )
+    paired = shifted.join(
+        partner,
+        (shifted["serialNumber"] == partner["_serial"])
+        & ((shifted["sensorReadingTime"] + shifted["offset_ms"]) == partner["_time"]),
+        "left_semi",
+    )
+    counts = paired.groupBy("offset_ms").agg(F.count(F.lit(1)).alias("paired"))
+    total = step_t.select(F.count(F.lit(1))).scalar()
+    grid = spark.createDataFrame([(d,) for d in offsets], "offset_ms int")
+    joined = grid.join(F.broadcast(counts), "offset_ms", "left")
+    paired_rows = F.coalesce(F.col("paired"), F.lit(0)).cast("bigint")
+    return joined.select(
+        F.col("offset_ms").cast("int"),
+        paired_rows.alias("paired"),
+        F.when(total > 0, paired_rows / total).cast("double").alias("share"),
+    )
+
+
+PAIRED_TIME_OFFSETS_SQL = """
+WITH ct AS (SELECT * FROM customer_landing WHERE shareWithResearchAsOfDate > 0),
+st AS (SELECT s.* FROM step_trainer_landing s WHERE s.serialNumber IN (SELECT serialNumber FROM ct)),
+k AS (SELECT DISTINCT c.serialNumber AS serial, a.timestamp AS ts
+      FROM accelerometer_landing a JOIN ct c ON a.user = c.email),
+o(offset_ms) AS (VALUES (-2), (-1), (0), (1), (2)),
+p AS (SELECT o.offset_ms,
+             count(*) FILTER (WHERE EXISTS (SELECT 1 FROM k WHERE k.serial = st.serialNumber
+                                            AND k.ts = st.sensorReadingTime + o.offset_ms)) AS paired
+      FROM o CROSS JOIN st GROUP BY o.offset_ms)
+SELECT o.offset_ms, coalesce(p.paired, 0) AS paired,
+       coalesce(p.paired, 0) / nullif((SELECT count(*) FROM st), 0) AS share
+FROM o LEFT JOIN p ON o.offset_ms = p.offset_ms
+"""
+
+
 def shared_device_owners(customers: DataFrame) -> DataFrame:
     """Serials registered under two or more distinct emails, and how many of those consent."""
     pairs = (
