@@ -225,9 +225,9 @@ def mirror_landing_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     source = read_table(spark, source_dir, "source_objects")
     target = read_table(spark, source_dir, "lake_objects")
     root = new_work_dir(spark, "mirror")
-    mirror.mirror_snapshot(source, target).write.mode("overwrite").parquet(f"{root}/change_log")
+    mirror.mirror_snapshot(source, target).write.parquet(f"{root}/change_log")
     log = spark.read.parquet(f"{root}/change_log")
-    mirror.apply_change_log(target, log).write.mode("overwrite").parquet(f"{root}/lake_listing")
+    mirror.apply_change_log(target, log).write.parquet(f"{root}/lake_listing")
     mirrored = spark.read.parquet(f"{root}/lake_listing")
     differences = mirror.verify_copy(source, mirrored).limit(1).count()
     if differences:
@@ -302,7 +302,7 @@ def crawl_landing_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     root, database = _fresh_lake(spark, "crawl")
     folders = raw_lines.land_raw_lines(lines, root)
     discovered = raw_lines.discover_schema(lines)
-    discovered.write.mode("overwrite").parquet(f"{root}/_discovered")
+    discovered.write.parquet(f"{root}/_discovered")
     discovered = spark.read.parquet(f"{root}/_discovered")
     registry.register_discovered(spark, discovered, database, folders)
     return discovered
@@ -341,7 +341,7 @@ def accelerometer_trusted_from_lines(spark: SparkSession, source_dir: str) -> Da
     staging = f"{root}/_staging/accelerometer_lines"
     raw_lines.classify_typed(lines).where(F.col("entity") == "accelerometer").select(
         "object_key", "line_no", "value", "class", *ACCELEROMETER_LANDING.fieldNames()
-    ).write.mode("overwrite").parquet(staging)
+    ).write.parquet(staging)
     staged = spark.read.parquet(staging)
     (
         staged.where(F.col("class") == "malformed")
@@ -414,7 +414,7 @@ def distance_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
     hot = zones.landing_hot_keys(accel, steps)
     ml = zones.all_zones(customers, accel, steps, *hot)["machine_learning_curated"]
     path = f"{new_work_dir(spark, 'distance-model')}/training_table"
-    ml.select(*model.FEATURES, model.LABEL).write.mode("overwrite").parquet(path)
+    ml.select(*model.FEATURES, model.LABEL).write.parquet(path)
     _, summary = model.train_distance_model(spark.read.parquet(path))
     return summary
 

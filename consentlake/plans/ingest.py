@@ -94,7 +94,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
         new = new.join(log.select("object_key").distinct(), "object_key", "left_anti")
 
     staging = f"{root}/_staging/run={run}"
-    classify_typed(new).write.mode("overwrite").parquet(staging)
+    classify_typed(new).write.parquet(staging)
     staged = spark.read.parquet(staging)
 
     for entity, schema in LANDING_SCHEMAS.items():
@@ -117,7 +117,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
         F.count_if(F.col("class") == "malformed").alias("malformed"),
         F.count_if(F.col("class") == "blank").alias("blank"),
     )
-    report.write.mode("overwrite").parquet(f"{root}/_reports/run={run}")
+    report.write.parquet(f"{root}/_reports/run={run}")
     # commit: the run's files enter the log last
     (
         spark.read.parquet(f"{root}/_reports/run={run}")

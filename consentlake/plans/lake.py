@@ -7,6 +7,8 @@ jobs do.  Row counts come from metrics observed during the writes.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -33,12 +35,23 @@ def prepare(spark: SparkSession, root: str, database: str) -> None:
 
 
 def publish(
-    spark: SparkSession, df: DataFrame, root: str, database: str, table: str, fmt: str = "json"
+    spark: SparkSession,
+    df: DataFrame,
+    root: str,
+    database: str,
+    table: str,
+    fmt: str = "json",
+    version: str | None = None,
 ) -> Written:
-    """Overwrite one zone table's folder and registration."""
-    return write_table(
-        spark, df, database, table, f"{root.rstrip('/')}/{ZONE_FOLDERS[table]}", fmt, "overwrite"
-    )
+    """Write one zone table into a new version folder and point its registration there.
+
+    The table's contents are replaced without deleting anything: earlier
+    versions stay on disk under ``<zone folder>/v=<version>`` and the catalog
+    table follows the newest one.
+    """
+    version = version or uuid.uuid4().hex
+    path = f"{root.rstrip('/')}/{ZONE_FOLDERS[table]}/v={version}"
+    return write_table(spark, df, database, table, path, fmt, "overwrite")
 
 
 def build_lake(
@@ -54,12 +67,14 @@ def build_lake(
 ) -> DataFrame:
     """Write the five zone tables and return (table_name, rows) for each.
 
-    A rerun over the same inputs overwrites each folder, so one run and
-    several runs leave the same tables.  With ``latest_consent`` the trusted
+    Each run writes a new version folder per zone and re-points the zone's
+    catalog table to it, so a rerun over the same inputs replaces each
+    table's contents and one run and several runs leave the same tables.  With ``latest_consent`` the trusted
     customers are those whose latest record consents, so withdrawn
     customers and their readings drop out of every zone.
     """
     prepare(spark, root, database)
+    version = uuid.uuid4().hex
     hot_users, hot_serials = (
         zones.landing_hot_keys(accel, steps) if hot_keys else (zones.NO_HOT_KEYS, zones.NO_HOT_KEYS)
     )
@@ -69,17 +84,17 @@ def build_lake(
         else zones.customer_trusted(customers)
     )
     written: dict[str, Written] = {}
-    written["customer_trusted"] = publish(spark, trusted, root, database, "customer_trusted", fmt)
+    written["customer_trusted"] = publish(spark, trusted, root, database, "customer_trusted", fmt, version)
     ct = written["customer_trusted"].frame
     written["accelerometer_trusted"] = publish(
-        spark, zones.accelerometer_trusted(accel, ct, hot_users), root, database, "accelerometer_trusted", fmt
+        spark, zones.accelerometer_trusted(accel, ct, hot_users), root, database, "accelerometer_trusted", fmt, version
     )
     written["step_trainer_trusted"] = publish(
-        spark, zones.step_trainer_trusted(steps, ct, hot_serials), root, database, "step_trainer_trusted", fmt
+        spark, zones.step_trainer_trusted(steps, ct, hot_serials), root, database, "step_trainer_trusted", fmt, version
     )
     at = written["accelerometer_trusted"].frame
     written["customer_curated"] = publish(
-        spark, zones.customer_curated(ct, at), root, database, "customer_curated", fmt
+        spark, zones.customer_curated(ct, at), root, database, "customer_curated", fmt, version
     )
     written["machine_learning_curated"] = publish(
         spark,
@@ -90,6 +105,7 @@ def build_lake(
         database,
         "machine_learning_curated",
         fmt,
+        version,
     )
     return spark.createDataFrame(
         [(name, w.rows) for name, w in written.items()], ROW_COUNT_SCHEMA

@@ -149,14 +149,14 @@ def write_evolving(spark: SparkSession, df: DataFrame, database: str, name: str)
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write a query result as UTF-8 CSV with a header; null is written as ``\\N``.
+    """Write a query result as UTF-8 CSV with a header into a new folder; null is written as ``\\N``.
 
     Fields holding a comma, quote or line break are quoted with inner quotes
     doubled, white space around values is kept, and an empty string stays
     distinct from null.
     """
     (
-        df.write.mode("overwrite")
+        df.write
         .option("header", "true")
         .option("nullValue", "\\N")
         .option("emptyValue", '""')

@@ -283,7 +283,7 @@ def land_raw_lines(lines: DataFrame, root: str) -> dict[str, str]:
     """
     staged = lines.select(first_path_segment(F.col("object_key")).alias("entity"), "value")
     path = f"{root.rstrip('/')}/_delivered"
-    staged.write.mode("overwrite").partitionBy("entity").text(path)
+    staged.write.partitionBy("entity").text(path)
     entities = [r.entity for r in staged.select("entity").distinct().collect()]
     return {e: f"{path}/entity={e}" for e in entities}
 
