@@ -155,6 +155,11 @@ def paired_time_offsets(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def reading_session_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user and day: readings, sessions (gaps over 1 s) and reading spacing."""
+    return reports.reading_session_gaps(read_table(spark, source_dir, "accelerometer_landing"))
+
+
 def shared_device_owners(spark: SparkSession, source_dir: str) -> DataFrame:
     """Devices registered under several emails, and how many of those owners consent."""
     return reports.shared_device_owners(read_table(spark, source_dir, "customer_landing"))

@@ -321,6 +321,54 @@ FROM o LEFT JOIN p ON o.offset_ms = p.offset_ms
 """
 
 
+DAY_MS = 86_400_000
+
+
+def reading_session_gaps(accel: DataFrame, session_gap_ms: int = 1_000) -> DataFrame:
+    """Per user and UTC day: readings, sessions and the spacing of readings.
+
+    Readings are the distinct (user, timestamp) pairs with both present.
+    Within a user's day, readings more than ``session_gap_ms`` apart start a
+    new session.  ``min_period_ms`` is the smallest positive spacing (the
+    sampling period) and ``max_gap_ms`` the largest, null for a single
+    reading.  The window is partitioned by user *and* day, so even the
+    busiest account's work is split into one task per day.
+    """
+    readings = (
+        accel.where(accel["user"].isNotNull() & accel["timestamp"].isNotNull())
+        .select("user", "timestamp")
+        .distinct()
+        .withColumn("_day", F.floor(F.col("timestamp") / F.lit(DAY_MS)).cast("bigint"))
+    )
+    by_day = Window.partitionBy("user", "_day").orderBy("timestamp")
+    gaps = readings.withColumn("_gap", F.col("timestamp") - F.lag("timestamp").over(by_day))
+    return gaps.groupBy("user", "_day").agg(
+        F.count(F.lit(1)).alias("readings"),
+        (F.lit(1) + F.count_if(F.col("_gap") > session_gap_ms)).cast("bigint").alias("sessions"),
+        F.min("_gap").alias("min_period_ms"),
+        F.max("_gap").alias("max_gap_ms"),
+    ).select(
+        "user",
+        F.date_from_unix_date(F.col("_day").cast("int")).alias("day"),
+        "readings",
+        "sessions",
+        "min_period_ms",
+        "max_gap_ms",
+    )
+
+
+READING_SESSION_GAPS_SQL = """
+WITH r AS (SELECT DISTINCT a.user AS u, a.timestamp AS ts FROM accelerometer_landing a
+           WHERE a.user IS NOT NULL AND a.timestamp IS NOT NULL),
+d AS (SELECT u, ts, CAST(floor(ts / 86400000) AS BIGINT) AS day_no FROM r),
+g AS (SELECT u, day_no, ts - lag(ts) OVER (PARTITION BY u, day_no ORDER BY ts) AS gap FROM d)
+SELECT u AS "user", DATE '1970-01-01' + CAST(day_no AS INTEGER) AS day, count(*) AS readings,
+       1 + count(*) FILTER (WHERE gap > 1000) AS sessions,
+       min(gap) AS min_period_ms, max(gap) AS max_gap_ms
+FROM g GROUP BY u, day_no
+"""
+
+
 def shared_device_owners(customers: DataFrame) -> DataFrame:
     """Serials registered under two or more distinct emails, and how many of those consent."""
     pairs = (

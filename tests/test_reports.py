@@ -20,6 +20,7 @@ CASES = {
     "unpaired_step_trainer_readings": reports.UNPAIRED_STEP_TRAINER_READINGS_SQL,
     "shared_device_owners": reports.SHARED_DEVICE_OWNERS_SQL,
     "paired_time_offsets": reports.PAIRED_TIME_OFFSETS_SQL,
+    "reading_session_gaps": reports.READING_SESSION_GAPS_SQL,
     "duplicate_customer_emails": reports.DUPLICATE_CUSTOMER_EMAILS_SQL,
     "readings_before_consent": reports.READINGS_BEFORE_CONSENT_SQL,
     "reading_skew_report": reports.READING_SKEW_REPORT_SQL,
