@@ -331,7 +331,10 @@ def evolve_landing_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_landing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land delivered files into typed tables and quarantine; per-file report."""
-    return ingest.ingest_lines(spark, _lines(spark, source_dir), new_work_dir(spark, "ingest"))
+    root, database = _fresh_lake(spark, "ingest")
+    report = ingest.ingest_lines(spark, _lines(spark, source_dir), root)
+    ingest.register_ingested(spark, root, database)
+    return report
 
 
 def accelerometer_trusted_from_lines(spark: SparkSession, source_dir: str) -> DataFrame:

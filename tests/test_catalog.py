@@ -85,6 +85,10 @@ def test_ingest_lands_each_file_once(spark, workdir):
     landed = sum(ingest.read_landed(spark, workdir, e).count() for e in ("customer", "accelerometer", "step_trainer"))
     assert landed == sum(r.good for r in reports)
     assert ingest.read_quarantine(spark, workdir).count() == sum(r.malformed for r in reports)
+    ingest.register_ingested(spark, workdir, "ingest_test")
+    registered = sum(spark.table(f"ingest_test.{e}_landing").count() for e in ("customer", "accelerometer", "step_trainer"))
+    assert registered == landed
+    assert spark.table("ingest_test.quarantine").count() == sum(r.malformed for r in reports)
 
 
 def test_csv_export_round_trip(spark, workdir):
