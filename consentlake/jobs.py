@@ -31,7 +31,14 @@ from .schemas import (
 from .session import new_work_dir
 from .sources import lines as raw_lines
 from .sources import registry
-from .sources.catalog import declare_table, ensure_database, export_csv, read_exported_csv, write_table
+from .sources.catalog import (
+    declare_table,
+    ensure_database,
+    export_csv,
+    read_exported_csv,
+    register_partitioned_view,
+    write_table,
+)
 from .sources.landing import read_landing, read_table, table_path
 from .streaming import incremental as streams
 
@@ -479,7 +486,7 @@ def step_trainer_trusted_stream(spark: SparkSession, source_dir: str) -> DataFra
 
 def customer_curated_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Curated customers added as new readings qualify them, each customer once."""
-    root = new_work_dir(spark, "customer-curated-incremental")
+    root, database = _fresh_lake(spark, "customer-curated-incremental")
     target = f"{root}/customer/curated"
     streams.customer_curated_incremental(
         spark,
@@ -488,6 +495,9 @@ def customer_curated_incremental(spark: SparkSession, source_dir: str) -> DataFr
         target,
         f"{root}/_checkpoints/accelerometer",
     )
+    register_partitioned_view(
+        spark, database, "customer_curated", streams.CUSTOMER_CURATED_SCHEMA, "json", target, "batch"
+    )
     return streams.read_curated_batches(spark, target)
 
 

@@ -40,7 +40,7 @@ from pyspark.sql.types import (
 
 from ..operators.skew import find_hot_keys
 from ..schemas import LANDING_TABLES, ZONE_SCHEMAS
-from ..sources.catalog import ensure_database, quote
+from ..sources.catalog import register_partitioned_view
 from ..streaming.incremental import file_stream, run_batches
 from . import zones
 
@@ -203,21 +203,9 @@ def _delta_build(spark: SparkSession, root: str, last, run: str, upto: dict) ->
 
 
 def _register_views(spark: SparkSession, root: str, database: str, generation: int, runs: list[str]) -> None:
-    ensure_database(spark, database)
-    run_list = ", ".join(f"'{r}'" for r in runs)
     for zone, schema in ZONE_SCHEMAS.items():
-        files = f"{zone}_files"
-        cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"DROP TABLE IF EXISTS {quote(database)}.{quote(files)}")
-        spark.sql(
-            f"CREATE TABLE {quote(database)}.{quote(files)} ({cols}, `run` string) USING json "
-            f"PARTITIONED BY (`run`) LOCATION '{root}/zones/{zone}/gen={generation}'"
-        )
-        spark.sql(f"ALTER TABLE {quote(database)}.{quote(files)} RECOVER PARTITIONS")
-        select = ", ".join(quote(n) for n in schema.fieldNames())
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {quote(database)}.{quote(zone)} AS SELECT {select} "
-            f"FROM {quote(database)}.{quote(files)} WHERE `run` IN ({run_list})"
+        register_partitioned_view(
+            spark, database, zone, schema, "json", f"{root}/zones/{zone}/gen={generation}", "run", runs
         )
 
 

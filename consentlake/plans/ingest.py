@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..schemas import LANDING_SCHEMAS
-from ..sources.catalog import ensure_database, quote
+from ..sources.catalog import register_partitioned_view
 from ..sources.lines import classify_typed
 
 REPORT_COLUMNS = ["object_key", "entity", "lines", "good", "malformed", "blank"]
@@ -147,21 +147,10 @@ def register_ingested(spark: SparkSession, root: str, database: str) -> None:
     root = root.rstrip("/")
     log = ingest_log(spark, root)
     runs = [] if log is None else [r["run"] for r in log.select("run").distinct().collect()]
-    run_list = ", ".join(f"'{r}'" for r in runs) or "NULL"
-    ensure_database(spark, database)
-    folders = {f"{entity}_landing": (schema, "json", f"{root}/landing/{entity}") for entity, schema in LANDING_SCHEMAS.items()}
-    folders["quarantine"] = (QUARANTINE_SCHEMA, "parquet", f"{root}/quarantine")
-    for name, (schema, fmt, path) in folders.items():
-        files = f"{name}_files"
-        cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"DROP TABLE IF EXISTS {quote(database)}.{quote(files)}")
-        spark.sql(
-            f"CREATE TABLE {quote(database)}.{quote(files)} ({cols}, `run` string) USING {fmt} "
-            f"PARTITIONED BY (`run`) LOCATION '{path}'"
-        )
-        spark.sql(f"ALTER TABLE {quote(database)}.{quote(files)} RECOVER PARTITIONS")
-        select = ", ".join(quote(n) for n in schema.fieldNames())
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {quote(database)}.{quote(name)} AS SELECT {select} "
-            f"FROM {quote(database)}.{quote(files)} WHERE `run` IN ({run_list})"
+    for entity, schema in LANDING_SCHEMAS.items():
+        register_partitioned_view(
+            spark, database, f"{entity}_landing", schema, "json", f"{root}/landing/{entity}", "run", runs
         )
+    register_partitioned_view(
+        spark, database, "quarantine", QUARANTINE_SCHEMA, "parquet", f"{root}/quarantine", "run", runs
+    )

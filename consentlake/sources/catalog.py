@@ -192,3 +192,40 @@ def read_exported_csv(spark: SparkSession, path: str, columns: list[str]) -> Dat
 def export_query(spark: SparkSession, sql: str, path: str) -> None:
     """Run SQL over the lake's registered tables and save the result as CSV."""
     export_csv(spark.sql(sql), path)
+
+
+def register_partitioned_view(
+    spark: SparkSession,
+    database: str,
+    name: str,
+    schema: StructType,
+    fmt: str,
+    path: str,
+    partition: str,
+    keep: list[str] | None = None,
+) -> None:
+    """Register ``name`` as a view over a folder written in ``<partition>=<value>`` sub-folders.
+
+    A table ``<name>_files`` is put over the folder with its partitions
+    recovered from the layout.  The view shows the schema's columns; with
+    ``keep`` it shows only those partition values (for example committed
+    runs), so files of an unfinished run stay invisible.
+    """
+    ensure_database(spark, database)
+    files = f"{name}_files"
+    cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"DROP TABLE IF EXISTS {quote(database)}.{quote(files)}")
+    spark.sql(
+        f"CREATE TABLE {quote(database)}.{quote(files)} ({cols}, {quote(partition)} string) "
+        f"USING {fmt} PARTITIONED BY ({quote(partition)}) LOCATION '{path}'"
+    )
+    spark.sql(f"ALTER TABLE {quote(database)}.{quote(files)} RECOVER PARTITIONS")
+    select = ", ".join(quote(n) for n in schema.fieldNames())
+    where = ""
+    if keep is not None:
+        values = ", ".join("'" + v.replace("'", "''") + "'" for v in keep) or "NULL"
+        where = f" WHERE {quote(partition)} IN ({values})"
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {quote(database)}.{quote(name)} AS SELECT {select} "
+        f"FROM {quote(database)}.{quote(files)}{where}"
+    )
