@@ -17,7 +17,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(folder, name))
     schema = LANDING_TABLES.get(name)
     if schema is not None:
-        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        # Crawled copies store widened types (bigint for int, double for
+        # float); values outside the declared type become null, not errors.
+        types = dict(df.dtypes)
+        df = df.select(
+            *[
+                (df[f.name] if types[f.name] == f.dataType.simpleString() else df[f.name].try_cast(f.dataType)).alias(
+                    f.name
+                )
+                for f in schema.fields
+            ]
+        )
     return df
 
 
