@@ -135,10 +135,9 @@ def machine_learning_curated_from_landing(
     Equal to :func:`machine_learning_curated` over the trusted readings:
     each reading meets its user's trusted rows (the trusted join's copies)
     times the curated rows.  Both customer sides are paired first, among
-    customer rows only, so the readings take part in a single join on
-    ``user``.  That join reads both inputs straight from a shuffle, which
-    lets adaptive execution split a hot user's partition into several
-    tasks; a chain of two joins on the same key would not allow it.
+    customer rows only, so the readings are shuffled once by user and once
+    by (serial, instant) instead of passing through two joins on ``user``.
+    Users in ``hot_users`` are spread over salted tasks.
     """
     copies = trusted.select(trusted["email"].alias("_trusted_email"))
     owners = rename_field(drop_fields(curated, ["user"]), "serialNumber", "customer_serialNumber")
