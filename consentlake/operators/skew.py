@@ -52,8 +52,12 @@ def find_hot_keys(
     """The (at most ``max_keys``) keys with more than ``min_rows`` rows.
 
     Reads only the key column; the per-key counts are combined map-side, so
-    the hot key itself costs one row per task before the shuffle.
+    the hot key itself costs one row per task before the shuffle.  A table
+    with no more than ``min_rows`` rows in all cannot have a hot key; its row
+    count comes from file metadata, so the grouping job is skipped.
     """
+    if df.count() <= min_rows:
+        return NO_HOT_KEYS
     counts = (
         df.where(df[key].isNotNull())
         .groupBy(df[key].alias("k"))
