@@ -120,3 +120,15 @@ def test_mirror_applies_cleanly(spark):
 
 def test_landing_tables_listed():
     assert sorted(LANDING_TABLES) == ["accelerometer_landing", "customer_landing", "step_trainer_landing"]
+
+
+def test_views_hide_runs_that_never_committed(spark, workdir):
+    lines = read_table(spark, data_dir("odd"), "landing_lines")
+    ingest.ingest_lines(spark, lines, workdir).collect()
+    before = ingest.read_landed(spark, workdir, "accelerometer").count()
+    # files of a run that stopped before its commit
+    stray = spark.createDataFrame([("stray@x", 1, 0.0, 0.0, 0.0)], "user string, timestamp bigint, x float, y float, z float")
+    stray.write.json(os.path.join(workdir, "landing", "accelerometer", "run=runaway"))
+    ingest.register_ingested(spark, workdir, "stray_test")
+    assert spark.table("stray_test.accelerometer_landing").count() == before
+    assert ingest.read_landed(spark, workdir, "accelerometer").count() == before
