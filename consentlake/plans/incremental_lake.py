@@ -148,7 +148,11 @@ def _full_build(spark: SparkSession, root: str, generation: int, run: str, upto:
     def read(zone: str) -> DataFrame:
         return zone_table(spark, root, zone, generation, [run])
 
-    rows = {"customer_trusted": _write_zone(zones.customer_trusted(customers), root, "customer_trusted", generation, run)}
+    rows = {
+        "customer_trusted": _write_zone(
+            zones.customer_trusted(customers), root, "customer_trusted", generation, run
+        )
+    }
     ct = read("customer_trusted")
     rows["accelerometer_trusted"] = _write_zone(
         zones.accelerometer_trusted(accel, ct, hot_users), root, "accelerometer_trusted", generation, run
@@ -175,8 +179,11 @@ def _delta_build(spark: SparkSession, root: str, last, run: str, upto: dict) ->
     def new_part(zone: str) -> DataFrame:
         return zone_table(spark, root, zone, generation, [run])
 
-    accel = landed(spark, root, "accelerometer_landing", last["accelerometer_landing_upto"], upto["accelerometer_landing"])
-    steps = landed(spark, root, "step_trainer_landing", last["step_trainer_landing_upto"], upto["step_trainer_landing"])
+    def new_rows(feed: str) -> DataFrame:
+        return landed(spark, root, feed, last[f"{feed}_upto"], upto[feed])
+
+    accel = new_rows("accelerometer_landing")
+    steps = new_rows("step_trainer_landing")
     hot_users = find_hot_keys(accel, "user")
     hot_serials = find_hot_keys(steps, "serialNumber")
     ct = old("customer_trusted")
@@ -210,7 +217,9 @@ def _register_views(spark: SparkSession, root: str, database: str, generation: i
 
 
 def _counts(spark: SparkSession, row) -> DataFrame:
-    schema = StructType([StructField("table_name", StringType(), False), StructField("rows", LongType(), False)])
+    schema = StructType(
+        [StructField("table_name", StringType(), False), StructField("rows", LongType(), False)]
+    )
     return spark.createDataFrame([(zone, int(row[f"{zone}_rows"])) for zone in ZONES], schema)
 
 

@@ -87,10 +87,22 @@ def build_lake(
     written["customer_trusted"] = publish(spark, trusted, root, database, "customer_trusted", fmt, version)
     ct = written["customer_trusted"].frame
     written["accelerometer_trusted"] = publish(
-        spark, zones.accelerometer_trusted(accel, ct, hot_users), root, database, "accelerometer_trusted", fmt, version
+        spark,
+        zones.accelerometer_trusted(accel, ct, hot_users),
+        root,
+        database,
+        "accelerometer_trusted",
+        fmt,
+        version,
     )
     written["step_trainer_trusted"] = publish(
-        spark, zones.step_trainer_trusted(steps, ct, hot_serials), root, database, "step_trainer_trusted", fmt, version
+        spark,
+        zones.step_trainer_trusted(steps, ct, hot_serials),
+        root,
+        database,
+        "step_trainer_trusted",
+        fmt,
+        version,
     )
     at = written["accelerometer_trusted"].frame
     written["customer_curated"] = publish(

@@ -33,7 +33,9 @@ def text_lines(spark: SparkSession, path: str, folder_name: str | None = None) -
     folders whose own path does not start with the entity name.
     """
     text = spark.read.option("recursiveFileLookup", "true").text(path)
-    key = F.input_file_name() if folder_name is None else F.concat(F.lit(f"{folder_name}/"), F.input_file_name())
+    key = F.input_file_name()
+    if folder_name is not None:
+        key = F.concat(F.lit(f"{folder_name}/"), key)
     return text.select(key.alias("object_key"), F.lit(None).cast("bigint").alias("line_no"), "value")
 
 

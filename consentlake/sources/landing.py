@@ -22,9 +22,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         types = dict(df.dtypes)
         df = df.select(
             *[
-                (df[f.name] if types[f.name] == f.dataType.simpleString() else df[f.name].try_cast(f.dataType)).alias(
-                    f.name
-                )
+                (
+                    df[f.name]
+                    if types[f.name] == f.dataType.simpleString()
+                    else df[f.name].try_cast(f.dataType)
+                ).alias(f.name)
                 for f in schema.fields
             ]
         )
