@@ -208,6 +208,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     return found.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
+def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group, the one with the smallest id; the columns stay as they are.
+
+    Of rows that share an id, one stays.  Rows without an id all stay.
+    """
+    found = near_duplicates(docs, words, percent)
+    kept = found.filter("kept and doc_id is not null").select("doc_id").distinct()
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.union(docs.filter("doc_id is null").select(*named.columns)).select(*docs.columns)
+
+
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents, by shingles of two words."""
     return near_duplicates(read_table(spark, folder, "documents"), words=2)

@@ -153,7 +153,11 @@ def digest(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", size.cast("bigint").alias("length"), checksum.alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def public_tokenizer() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in windows of 1024 tokens."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return digest(pack(read_table(spark, folder, "documents"), tokenizer))
+    return digest(pack(read_table(spark, folder, "documents"), public_tokenizer()))
