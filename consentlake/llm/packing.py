@@ -8,9 +8,9 @@ longest first, by fewer and fewer tasks.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
-from itertools import chain
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -22,44 +22,19 @@ from consentlake.llm.common import read_table, stage, text_slices
 
 END_ID = 0
 _SCHEMA = "doc_id bigint, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, open boolean"
-# Tokens never reach across a space before a non-space character, so the text
-# between two such places can be encoded, and remembered, on its own.
-_PART = re.compile(r"(?: (?=\S))?[^ ]*(?: (?!\S)[^ ]*)*")
-_REMEMBERED = 400_000
+# How the vocabulary's tokenizer splits a text before it joins bytes.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _MERGED_ROWS = 20_000
 
 
-class Encoder:
-    """Token ids of texts by a tokenizer file; each distinct part of the texts is encoded once."""
+def encoder(ranks: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids, from a file of byte-pair ranks; names of special tokens are ordinary text."""
+    import tiktoken
 
-    def __init__(self, path: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.forget()
-
-    def forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.ids, self.begin = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the n + 1 offsets of the texts."""
-        if len(self.place) > _REMEMBERED:
-            self.forget()
-        parts = [_PART.findall(text or "") for text in texts]
-        flat = list(chain.from_iterable(parts))
-        if new := list(set(flat).difference(self.place)):
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new)), strict=True))
-            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32)))
-            self.begin = np.concatenate((self.begin, self.begin[-1] + np.cumsum([len(x) for x in found])))
-        at = np.fromiter(map(self.place.__getitem__, flat), np.int64, len(flat))
-        size = self.begin[at + 1] - self.begin[at]
-        ends = np.concatenate(([0], np.cumsum(size)))
-        ids = self.ids[np.repeat(self.begin[at] - ends[:-1], size) + np.arange(ends[-1])]
-        return ids, ends[np.concatenate(([0], np.cumsum([len(x) for x in parts], dtype=np.int64)))]
+    with open(ranks, "rb") as lines:
+        pairs = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    tokens = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=pairs, special_tokens={})
+    return tokens.encode_to_numpy
 
 
 class _Windows:
@@ -106,7 +81,8 @@ class _Windows:
 def pack(docs: DataFrame, tokenizer: str, length: int = 1024, open_windows: int = 64) -> DataFrame:
     """Pack the texts of all rows into windows of at most `length` tokens.
 
-    Takes doc_id and text; other columns are ignored.  A document is its text's
+    Takes doc_id and text; other columns are ignored.  `tokenizer` is a file of
+    byte-pair ranks, at the same path on every machine.  A document is its text's
     ids and END_ID, so a null or empty text is one token.  Documents longer than
     a window fill windows of their own; the rest of each is one piece.  Returns a
     row for each piece: doc_id, start (its first token in the document), ids
@@ -115,12 +91,11 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, open_windows: int
     """
 
     def first(batches):
-        encoder, windows = Encoder(tokenizer), _Windows(length, open_windows, 0)
+        encode, windows = encoder(tokenizer), _Windows(length, open_windows, 0)
         for batch in batches:
             for part in text_slices(batch, "text", 1 << 22):
-                ids, ends = encoder.encode(part.column("text").to_pylist())
-                for doc_id, a, b in zip(part.column("doc_id").to_pylist(), ends[:-1], ends[1:], strict=True):
-                    own = np.append(ids[a:b], np.uint32(END_ID)).astype("<u4")
+                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
+                    own = np.append(encode(text or ""), np.uint32(END_ID)).astype("<u4")
                     for start in range(0, len(own), length):
                         piece = own[start : start + length]
                         windows.place((doc_id, start, piece.tobytes(), len(own)), len(piece))
@@ -154,8 +129,8 @@ def digest(pieces: DataFrame) -> DataFrame:
 
 
 def public_tokenizer() -> str:
-    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The ranks of the byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from consentlake.llm import packing
 
+# The same vocabulary as packing's rank file, for another library.
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = [None, "", "  ", "one", "It's  a\n\n test \t of   spaces ", "word " * 3000, "é日本語 " * 50, "a" * 5000, "x <|endoftext|> y"]
 
@@ -24,22 +25,20 @@ def tokenizer():
 
 
 @pytest.fixture(scope="module")
-def encoder():
-    return packing.Encoder(TOKENIZER)
+def encode():
+    return packing.encoder(packing.public_tokenizer())
 
 
-@settings(max_examples=300, deadline=None)
-@given(texts=st.lists(st.text(st.sampled_from(" \t\n\r\x0b\x1c\x85\xa0\u2028ab1'.é日s"), max_size=30), max_size=4))
-def test_parts_encode_as_whole_texts(tokenizer, encoder, texts):
-    ids, ends = encoder.encode(texts)
-    found = [list(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-    assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+@settings(max_examples=400, deadline=None)
+@given(text=st.one_of(st.text(max_size=40), st.text(st.sampled_from(" \t\n\r\x0b\x1c\x85\xa0\u2028ab1'.é日s"), max_size=40)))
+def test_ids_equal_those_of_the_tokenizers_library(tokenizer, encode, text):
+    assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_round_trip(spark, tokenizer):
     texts = [*TEXTS, *(f"word{i} " * (i % 90) for i in range(600))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
-    rows = packing.pack(docs, TOKENIZER, length=128, open_windows=8).collect()
+    rows = packing.pack(docs, packing.public_tokenizer(), length=128, open_windows=8).collect()
     documents, windows = {}, {}
     for row in rows:
         ids = np.frombuffer(row.ids, "<u4")
@@ -63,4 +62,4 @@ def test_round_trip(spark, tokenizer):
 
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, ids string, open int")
-    assert packing.digest(packing.pack(docs, TOKENIZER)).count() == 0
+    assert packing.digest(packing.pack(docs, packing.public_tokenizer())).count() == 0
