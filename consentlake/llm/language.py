@@ -75,7 +75,8 @@ class Words:
                     found = np.minimum(np.searchsorted(pieces, wanted), len(pieces) - 1)
                     hit = pieces[found] == wanted
                     rows = np.arange(long) if size == 1 else np.flatnonzero(hit)
-                    edges.append((end, size, rows, np.where(hit, found, len(pieces)) if size == 1 else found[rows]))
+                    piece = np.where(hit, found, len(pieces)) if size == 1 else found[rows]
+                    edges.append((end, size, rows.astype(np.int32), piece.astype(np.int32)))
             yield words, edges
 
 
@@ -124,25 +125,26 @@ def read_pieces(vocabulary: str) -> np.ndarray:
 def train(docs: DataFrame, vocabulary: str, per_language: int = 1000, rounds: int = 4) -> LanguageModel:
     """Learn piece probabilities from text and lang.
 
-    The model is fitted on the driver, on a sample of about `per_language` texts
-    of each language, chosen by a hash of the text.  Rows without text or lang
+    The model is fitted on the driver, on the word counts of about `per_language`
+    texts of each language, chosen by a hash of the text.  Rows without text or lang
     are left out.  A frame without any gives a model that answers `und`.
     """
     usable = docs.filter("text is not null and lang is not null").select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     rate = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)]) if sizes else F.create_map()
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = usable.filter(draw < rate[F.col("lang")]).collect() if sizes else []
-    languages, pieces = sorted({r["lang"] for r in sample}), read_pieces(vocabulary)
-    words = Words([r["text"] for r in sample])
-    language = np.array([languages.index(r["lang"]) for r in sample], np.int64)
+    sample = usable.filter(draw < rate[F.col("lang")]) if sizes else usable
+    counts = sample.select("lang", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word")).groupBy("lang", "word").count().toArrow()
+    lang = counts.column("lang").combine_chunks().dictionary_encode()
+    languages, pieces = sorted(lang.dictionary.to_pylist()), read_pieces(vocabulary)
+    language = np.array([languages.index(x) for x in lang.dictionary.to_pylist()], np.int64)[lang.indices.to_numpy()]
+    words = Words(counts.column("word").to_pylist())
     weight = np.zeros((len(words.size), len(languages)))
-    np.add.at(weight, (words.at, language[words.text]), 1)
-    lattices = list(words.lattices(pieces))
+    np.add.at(weight, (words.at, language[words.text]), counts.column("count").to_numpy()[words.text])
     model = LanguageModel(languages, pieces, np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1)))
     for _ in range(rounds):
         seen = np.full(model.chances.shape, 1e-3)
-        for at, edges in lattices:
+        for at, edges in words.lattices(pieces):  # made anew each time, to hold one chunk at once
             ahead = model.forward(at, edges)
             back = np.zeros_like(ahead)
             back[np.arange(len(at)), words.size[at]] = weight[at] / ahead[np.arange(len(at)), words.size[at]]
