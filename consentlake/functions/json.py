@@ -1,8 +1,8 @@
 """Column expressions for reading raw JSON lines with Spark's VARIANT type.
 
-A line is parsed once with ``try_parse_json``.  It is wrapped in ``[ ]``
-first so that text after the object (``{...} xyz``) makes the parse fail
-instead of being ignored.  Objects are then viewed as
+A line is parsed once with ``try_parse_json``, as the first element of an
+array whose last element is an end mark.  Text after the object
+(``{...} xyz``, ``{...}]}``) then breaks the parse or hides the mark.  Objects are then viewed as
 ``map<string, variant>`` so that keys can be matched exactly or after
 normalising (lower case, dots read as underscores), and each value's JSON
 type is read from ``schema_of_variant``.
@@ -20,19 +20,20 @@ def is_blank(value: Column) -> Column:
     return value.rlike(r"^\s*$")
 
 
+_END_MARK = "\u241eend of line\u241e"
+
+
 def wrapped_parse(value: Column) -> Column:
-    """The line parsed inside ``[ ]``: a one-element array when it holds one JSON value.
+    """The line parsed as the first element of an array, followed by an end mark.
 
-    Wrapping makes text after the value (``{...} xyz``) a parse error
-    instead of being ignored; blank, truncated, non-JSON text and repeated
-    keys give null.
+    Blank, truncated and non-JSON text and repeated keys give null.
     """
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END_MARK}"]')))
 
 
 def object_of(value: Column, wrapped: Column) -> Column:
     """``map<string, variant>`` of a line holding exactly one JSON object, else null."""
-    single = F.rtrim(value).endswith(F.lit("}")) & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    single = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK
     return F.when(single, F.try_variant_get(wrapped, "$[0]", "map<string,variant>"))
 
 

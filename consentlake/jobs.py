@@ -365,7 +365,9 @@ def accelerometer_trusted_from_lines(spark: SparkSession, source_dir: str) -> Da
         .parquet(f"{root}/quarantine/accelerometer")
     )
     readings = staged.where(F.col("class") == "good").select(*ACCELEROMETER_LANDING.fieldNames())
-    result = zones.accelerometer_trusted(readings, zones.customer_trusted(customers))
+    result = zones.accelerometer_trusted(
+        readings, zones.customer_trusted(customers), find_hot_keys(readings, "user")
+    )
     return write_table(
         spark, result, database, "accelerometer_trusted", f"{root}/accelerometer/trusted", mode="append"
     ).frame
@@ -429,7 +431,7 @@ def distance_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
     hot = zones.landing_hot_keys(accel, steps)
     ml = zones.all_zones(customers, accel, steps, *hot)["machine_learning_curated"]
     path = f"{new_work_dir(spark, 'distance-model')}/training_table"
-    ml.select(*model.FEATURES, model.LABEL).write.parquet(path)
+    ml.select("serialNumber", *model.FEATURES, model.LABEL).write.parquet(path)
     _, summary = model.train_distance_model(spark.read.parquet(path))
     return summary
 

@@ -7,10 +7,11 @@ both join inputs come straight from a shuffle, which chained joins on one
 key do not satisfy, so the hot keys are also handled explicitly:
 
 1. :func:`find_hot_keys` counts rows per key with a partial (map-side)
-   aggregate and keeps the keys above a row threshold (at most
-   ``max_keys`` of them: a bounded list, safe to ship to every task);
+   aggregate and keeps the keys with more rows than an even share of one
+   task.  Fewer keys than tasks can exceed that share, so the list is
+   bounded at any size of the data;
 2. :func:`salted_join` gives each large-side row of a hot key a salt in
-   ``[0, salts)`` derived from the row's own values (deterministic, so a
+   ``[0, salts)``, by the key's own number of salts, derived from the row's own values (deterministic, so a
    retried task reproduces it) and repeats the small side's rows of those
    keys once per salt.  Non-hot keys keep salt 0 and one copy.
 
@@ -27,60 +28,53 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MIN_ROWS = 2_000_000
-DEFAULT_MAX_KEYS = 1_000
-MAX_SALTS = 4_096
-
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Keys holding more rows than one task should process, and the salt count."""
+    """Keys holding more rows than one task should process, and each key's number of salts."""
 
     values: tuple = field(default_factory=tuple)
-    salts: int = 1
+    salts: tuple[int, ...] = field(default_factory=tuple)
 
     def __bool__(self) -> bool:
-        return bool(self.values) and self.salts > 1
+        return bool(self.values)
+
+    def salts_of(self, key: Column) -> Column:
+        """The number of salts of a key column: 1 for keys that are not hot."""
+        pairs = [F.lit(x) for pair in zip(self.values, self.salts, strict=True) for x in pair]
+        return F.when(key.isin(list(self.values)), F.create_map(*pairs)[key]).otherwise(F.lit(1))
 
 
 NO_HOT_KEYS = HotKeys()
 
 
-def find_hot_keys(
-    df: DataFrame, key: str, min_rows: int = DEFAULT_MIN_ROWS, max_keys: int = DEFAULT_MAX_KEYS
-) -> HotKeys:
-    """The (at most ``max_keys``) keys with more than ``min_rows`` rows.
+def find_hot_keys(df: DataFrame, key: str, min_rows: int | None = None) -> HotKeys:
+    """The keys with more than ``min_rows`` rows, by default an even share of one shuffle task.
 
     Reads only the key column; the per-key counts are combined map-side, so
-    the hot key itself costs one row per task before the shuffle.  A table
-    with no more than ``min_rows`` rows in all cannot have a hot key; its row
-    count comes from file metadata, so the grouping job is skipped.
+    the hot key itself costs one row per task before the shuffle.  Each key
+    gets as many salts as it holds shares.
     """
-    if df.count() <= min_rows:
-        return NO_HOT_KEYS
+    if min_rows is None:
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        min_rows = max(1, math.ceil(df.count() / tasks))
     counts = (
         df.where(df[key].isNotNull())
         .groupBy(df[key].alias("k"))
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > min_rows)
-        .orderBy(F.col("n").desc())
-        .limit(max_keys)
+        .orderBy(F.col("n").desc(), "k")
         .collect()
     )
-    if not counts:
-        return NO_HOT_KEYS
-    salts = min(MAX_SALTS, max(2, math.ceil(counts[0]["n"] / min_rows)))
-    return HotKeys(tuple(r["k"] for r in counts), salts)
+    return HotKeys(tuple(r["k"] for r in counts), tuple(math.ceil(r["n"] / min_rows) for r in counts))
 
 
 def _salt_large(df: DataFrame, key: Column, hot: HotKeys) -> Column:
-    spread = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.lit(hot.salts))
-    return F.when(key.isin(list(hot.values)), spread).otherwise(F.lit(0)).cast("int")
+    return F.coalesce(F.pmod(F.xxhash64(*[df[c] for c in df.columns]), hot.salts_of(key)), F.lit(0)).cast("int")
 
 
 def _salt_small(key: Column, hot: HotKeys) -> Column:
-    every = F.sequence(F.lit(0), F.lit(hot.salts - 1))
-    return F.explode(F.when(key.isin(list(hot.values)), every).otherwise(F.array(F.lit(0))))
+    return F.explode(F.sequence(F.lit(0), hot.salts_of(key) - 1))
 
 
 def salted_join(

@@ -237,6 +237,9 @@ def build_lake_incremental(
     log = run_log(spark, root)
     last = log[-1] if log else None
     if last is not None and all(last[f"{feed}_upto"] == upto[feed] for feed in FEEDS):
+        # an earlier run may have stopped between its log entry and this step
+        runs = [r["run"] for r in log if r["generation"] == last["generation"]]
+        _register_views(spark, root, database, last["generation"], runs)
         return _counts(spark, last)
     run = "r" + "-".join(str(upto[feed]) for feed in FEEDS)
     if last is None or last["customer_landing_upto"] != upto["customer_landing"]:

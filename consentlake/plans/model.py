@@ -3,8 +3,8 @@
 A linear regression relates the phone's acceleration (x, y, z) to the
 device's distance reading at the same instant.  The solver is Spark ML's
 distributed one (normal equations accumulated with a tree aggregate), so
-training scales with the table; a seeded split keeps a held-out part for
-an honest error estimate.
+training scales with the table.  The devices are split by a hash of their
+serial number, so no device is on both sides of the error estimate.
 """
 
 from __future__ import annotations
@@ -26,17 +26,25 @@ RESULT_SCHEMA = StructType(
 
 def training_frame(training_table: DataFrame) -> DataFrame:
     """Rows with all features and the label present, as a feature vector and label."""
-    rows = training_table.select(*[F.col(c).cast("double") for c in FEATURES], F.col(LABEL).cast("double"))
-    rows = rows.dropna()
+    rows = training_table.select("serialNumber", *[F.col(c).cast("double") for c in FEATURES], F.col(LABEL).cast("double"))
+    rows = rows.dropna(subset=[*FEATURES, LABEL])
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
 
 
 def train_distance_model(
     training_table: DataFrame, test_fraction: float = 0.2, seed: int = 7, reg_param: float = 0.0
 ) -> tuple[object, DataFrame]:
-    """Fit the model; return it with a (term, value) table of coefficients and metrics."""
+    """Fit the model; return it with a (term, value) table of coefficients and metrics.
+
+    Without rows to train on, the model is None and all but the row counts are null.
+    """
     data = training_frame(training_table)
-    train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    held_out = F.pmod(F.xxhash64("serialNumber", F.lit(seed)), F.lit(1_000)) < int(1_000 * test_fraction)
+    train, test = data.where(~held_out), data.where(held_out)
+    if train.isEmpty():
+        terms = ["intercept", *[f"coef_{name}" for name in FEATURES], "rows_train", "rows_test", "rmse_train", "rmse_test", "r2_test"]
+        counts = {"rows_train": 0.0, "rows_test": float(test.count())}
+        return None, training_table.sparkSession.createDataFrame([(t, counts.get(t)) for t in terms], RESULT_SCHEMA)
     model = LinearRegression(
         featuresCol="features", labelCol=LABEL, regParam=reg_param, solver="normal"
     ).fit(train)

@@ -290,7 +290,7 @@ def paired_time_offsets(
     paired = shifted.join(
         partner,
         (shifted["serialNumber"] == partner["_serial"])
-        & ((shifted["sensorReadingTime"] + shifted["offset_ms"]) == partner["_time"]),
+        & (F.try_add(shifted["sensorReadingTime"], shifted["offset_ms"]) == partner["_time"]),
         "left_semi",
     )
     counts = paired.groupBy("offset_ms").agg(F.count(F.lit(1)).alias("paired"))
@@ -341,7 +341,7 @@ def reading_session_gaps(accel: DataFrame, session_gap_ms: int = 1_000) -> DataF
         .withColumn("_day", F.floor(F.col("timestamp") / F.lit(DAY_MS)).cast("bigint"))
     )
     by_day = Window.partitionBy("user", "_day").orderBy("timestamp")
-    gaps = readings.withColumn("_gap", F.col("timestamp") - F.lag("timestamp").over(by_day))
+    gaps = readings.withColumn("_gap", F.try_subtract("timestamp", F.lag("timestamp").over(by_day)))
     return gaps.groupBy("user", "_day").agg(
         F.count(F.lit(1)).alias("readings"),
         (F.lit(1) + F.count_if(F.col("_gap") > session_gap_ms)).cast("bigint").alias("sessions"),
@@ -349,7 +349,8 @@ def reading_session_gaps(accel: DataFrame, session_gap_ms: int = 1_000) -> DataF
         F.max("_gap").alias("max_gap_ms"),
     ).select(
         "user",
-        F.date_from_unix_date(F.col("_day").cast("int")).alias("day"),
+        # null for a day outside the years 1 to 9999
+        F.when(F.col("_day").between(-719_162, 2_932_896), F.date_from_unix_date(F.col("_day").try_cast("int"))).alias("day"),
         "readings",
         "sessions",
         "min_period_ms",

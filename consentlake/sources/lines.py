@@ -297,7 +297,7 @@ def approx_distinct_values(lines: DataFrame, lg_config_k: int = 14) -> DataFrame
     binary buffers merged map-side, so no value list is ever shuffled.
     Floats compare by value (-0.0 counts as 0.0).
     """
-    from pyspark.sql.types import FloatType
+    from pyspark.sql.types import FloatType, StringType
 
     typed = classify_typed(lines).where(F.col("class") == "good")
     sketches = []
@@ -306,6 +306,8 @@ def approx_distinct_values(lines: DataFrame, lg_config_k: int = 14) -> DataFrame
             c = F.col(f.name)
             if isinstance(f.dataType, FloatType):
                 c = (c.cast("double") + F.lit(0.0)).cast("string")
+            if isinstance(f.dataType, StringType):
+                c = F.concat(F.lit("="), c)  # sketches skip empty strings
             own = F.when(F.col("entity") == entity, c)
             sketches.append(F.hll_sketch_agg(own, lg_config_k).alias(f"{entity}.{f.name}"))
     wide = typed.agg(*sketches)

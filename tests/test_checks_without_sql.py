@@ -61,10 +61,14 @@ def test_distance_model_recovers_a_known_relation(spark):
     rng = np.random.default_rng(3)
     x, y, z = rng.normal(size=(3, 2000))
     distance = np.round(10 + 3 * x - 2 * y + 0.5 * z + rng.normal(scale=0.3, size=2000)).astype(int)
-    rows = [(float(a), float(b), float(c), int(d)) for a, b, c, d in zip(x, y, z, distance)]
-    table = spark.createDataFrame(rows, "x double, y double, z double, distanceFromObject int")
+    rows = [(f"device{i % 50}", float(a), float(b), float(c), int(d)) for i, (a, b, c, d) in enumerate(zip(x, y, z, distance))]
+    table = spark.createDataFrame(rows, "serialNumber string, x double, y double, z double, distanceFromObject int")
     _, summary = model.train_distance_model(table)
     terms = {r.term: r.value for r in summary.collect()}
     assert abs(terms["coef_x"] - 3) < 0.1 and abs(terms["coef_y"] + 2) < 0.1
     assert abs(terms["coef_z"] - 0.5) < 0.1 and abs(terms["intercept"] - 10) < 0.1
     assert terms["r2_test"] > 0.95 and terms["rows_test"] > 0
+    none, summary = model.train_distance_model(table.limit(0))
+    empty = {r.term: r.value for r in summary.collect()}
+    assert none is None and empty.keys() == terms.keys()
+    assert {t: v for t, v in empty.items() if v is not None} == {"rows_train": 0.0, "rows_test": 0.0}

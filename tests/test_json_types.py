@@ -39,3 +39,11 @@ def test_lines_that_are_not_one_object(spark):
 
 def test_exact_file_glob():
     assert exact_file_glob("/data/in/customer_landing.parquet") == "/data/in/[c]ustomer_landing.parquet"
+
+
+def test_a_line_is_one_object_and_nothing_else(spark):
+    good = ['{"a":1}', '{"a":1}\r', '{"a":1}\t ', ' {"a":1}', "{}"]
+    bad = ['{"a":1}]}', '{"a":1}],[{"b":2}', '{"a":1},{"b":2}', '{"a":1} x', "[1]", "1", "", '{"a":1', '{"a":1},"end"]}']
+    lines = spark.createDataFrame([(v, v in good) for v in good + bad], "value string, good boolean")
+    found = lines.select("value", "good", parse_object(F.col("value")).isNotNull().alias("found")).collect()
+    assert [r.value for r in found if r.good != r.found] == []
