@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import re
 import uuid
 
 from pyspark.sql import functions as F
@@ -25,7 +26,6 @@ from .schemas import (
     CUSTOMER_CURATED_COLUMNS,
     CUSTOMER_LANDING,
     LANDING_TABLES,
-    MACHINE_LEARNING_CURATED_COLUMNS,
     STEP_TRAINER_LANDING,
 )
 from .session import new_work_dir
@@ -42,10 +42,12 @@ from .sources.catalog import (
 from .sources.landing import read_landing, read_table, table_path
 from .streaming import incremental as streams
 
-def _fresh_lake(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    """A new lake root under the shared folder and a catalog database of its own."""
-    root = new_work_dir(spark, purpose)
-    database = "lake_" + root.rsplit("-", 1)[-1]
+def _fresh_lake(
+    spark: SparkSession, purpose: str, root: str | None = None, database: str | None = None
+) -> tuple[str, str]:
+    """A lake root and its catalog database: those given, else new ones under the shared folder."""
+    root = root or new_work_dir(spark, purpose)
+    database = database or "lake_" + re.sub(r"\W", "_", root.rstrip("/").rsplit("/", 1)[-1].rsplit("-", 1)[-1])
     lake.prepare(spark, root, database)
     return root, database
 
@@ -336,9 +338,11 @@ def evolve_landing_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def ingest_landing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_landing_lines(
+    spark: SparkSession, source_dir: str, root: str | None = None, database: str | None = None
+) -> DataFrame:
     """Land delivered files into typed tables and quarantine; per-file report."""
-    root, database = _fresh_lake(spark, "ingest")
+    root, database = _fresh_lake(spark, "ingest", root, database)
     report = ingest.ingest_lines(spark, _lines(spark, source_dir), root)
     ingest.register_ingested(spark, root, database)
     return report
@@ -436,16 +440,18 @@ def distance_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
     return summary
 
 
-# --- incremental loads ----------------------------------------------------------
+# --- incremental loads: given the root of an earlier run, they go on where it stopped ---
 
 
 def _stream_source(source_dir: str, name: str) -> str:
     return streams.exact_file_glob(table_path(source_dir, name))
 
 
-def customer_trusted_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_trusted_stream(
+    spark: SparkSession, source_dir: str, root: str | None = None, database: str | None = None
+) -> DataFrame:
     """Customer files processed incrementally into the trusted folder and its table."""
-    root, database = _fresh_lake(spark, "customer-trusted-stream")
+    root, database = _fresh_lake(spark, "customer-trusted-stream", root, database)
     target = f"{root}/customer/trusted"
     streams.customer_trusted_stream(
         spark, _stream_source(source_dir, "customer_landing"), target, f"{root}/_checkpoints/customer"
@@ -454,9 +460,11 @@ def customer_trusted_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.read_folder(spark, target, CUSTOMER_LANDING)
 
 
-def accelerometer_trusted_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def accelerometer_trusted_stream(
+    spark: SparkSession, source_dir: str, root: str | None = None, database: str | None = None
+) -> DataFrame:
     """Accelerometer files processed incrementally against the whole trusted customer table."""
-    root, database = _fresh_lake(spark, "accelerometer-trusted-stream")
+    root, database = _fresh_lake(spark, "accelerometer-trusted-stream", root, database)
     target = f"{root}/accelerometer/trusted"
     streams.accelerometer_trusted_stream(
         spark,
@@ -470,9 +478,11 @@ def accelerometer_trusted_stream(spark: SparkSession, source_dir: str) -> DataFr
     return streams.read_folder(spark, target, ACCELEROMETER_LANDING)
 
 
-def step_trainer_trusted_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def step_trainer_trusted_stream(
+    spark: SparkSession, source_dir: str, root: str | None = None, database: str | None = None
+) -> DataFrame:
     """Step-trainer files processed incrementally; readings of consenting customers' devices kept."""
-    root, database = _fresh_lake(spark, "step-trainer-trusted-stream")
+    root, database = _fresh_lake(spark, "step-trainer-trusted-stream", root, database)
     target = f"{root}/step_trainer/trusted"
     streams.step_trainer_trusted_stream(
         spark,
@@ -486,9 +496,11 @@ def step_trainer_trusted_stream(spark: SparkSession, source_dir: str) -> DataFra
     return streams.read_folder(spark, target, STEP_TRAINER_LANDING)
 
 
-def customer_curated_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_curated_incremental(
+    spark: SparkSession, source_dir: str, root: str | None = None, database: str | None = None
+) -> DataFrame:
     """Curated customers added as new readings qualify them, each customer once."""
-    root, database = _fresh_lake(spark, "customer-curated-incremental")
+    root, database = _fresh_lake(spark, "customer-curated-incremental", root, database)
     target = f"{root}/customer/curated"
     streams.customer_curated_incremental(
         spark,
@@ -498,34 +510,36 @@ def customer_curated_incremental(spark: SparkSession, source_dir: str) -> DataFr
         f"{root}/_checkpoints/accelerometer",
     )
     register_partitioned_view(
-        spark, database, "customer_curated", streams.CUSTOMER_CURATED_SCHEMA, "json", target, "batch"
+        spark, database, "customer_curated", streams.CUSTOMER_CURATED_SCHEMA, "json", target, {"batch": "bigint"}
     )
     return streams.read_curated_batches(spark, target)
 
 
-def machine_learning_curated_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+def machine_learning_curated_incremental(
+    spark: SparkSession, source_dir: str, root: str | None = None, database: str | None = None
+) -> DataFrame:
     """Training-table pairs kept current as both feeds arrive, whichever side comes first."""
-    root, database = _fresh_lake(spark, "machine-learning-incremental")
-    target = f"{root}/machine_learning/curated"
-    customers, accel, steps = read_landing(spark, source_dir)
-    hot_users, hot_serials = zones.landing_hot_keys(accel, steps)
-    streams.machine_learning_curated_incremental(
-        spark,
-        _stream_source(source_dir, "accelerometer_landing"),
-        _stream_source(source_dir, "step_trainer_landing"),
-        customers,
-        target,
-        f"{root}/_checkpoints/pairs",
-        hot_users=hot_users,
-        hot_serials=hot_serials,
-    )
-    schema = zones.all_zones(*read_landing(spark, source_dir))["machine_learning_curated"].schema
-    streams.register_folder(spark, database, "machine_learning_curated", target, schema)
-    return streams.read_folder(spark, target, schema).select(*MACHINE_LEARNING_CURATED_COLUMNS)
+    root, database = _fresh_lake(spark, "machine-learning-incremental", root, database)
+    sources = {name: _stream_source(source_dir, name) for name in incremental_lake.FEEDS}
+    incremental_lake.build_lake_incremental(spark, sources, root, database)
+    return incremental_lake.read_zone(spark, root, "machine_learning_curated")
 
 
-def build_lake_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_lake_incremental(
+    spark: SparkSession, source_dir: str, root: str | None = None, database: str | None = None
+) -> DataFrame:
     """Scheduled run: land new files of the three feeds, bring the five zones up to date."""
     sources = {name: _stream_source(source_dir, name) for name in incremental_lake.FEEDS}
-    root, database = _fresh_lake(spark, "lake-incremental")
+    root, database = _fresh_lake(spark, "lake-incremental", root, database)
     return incremental_lake.build_lake_incremental(spark, sources, root, database)
+
+
+def scheduled_lake_runs(
+    spark: SparkSession, source_dir: str, root: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Daily runs over the delivered rows in order of arrival; rows of each zone table after every run."""
+    root, database = _fresh_lake(spark, "lake-schedule", root, database)
+    deliveries = {
+        feed: read_table(spark, source_dir, feed.replace("_landing", "_deliveries")) for feed in incremental_lake.FEEDS
+    }
+    return incremental_lake.run_schedule(spark, deliveries, root, database)

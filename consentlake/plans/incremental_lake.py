@@ -1,42 +1,30 @@
-"""Scheduled lake runs: land new files, then bring the five zone tables up to date.
-
-Landing: each feed is read as a file stream (progress per feed in its
-checkpoint) and every micro-batch is written to ``landing/<feed>/batch=<id>``
-with overwrite, so a replayed batch rewrites the same files.
-
-Zones: a run covers the landing batches up to the newest one of each feed.
-Its id is derived from those batch numbers, so a run that stops and is
-started again over the same landing state rewrites the same folders.
-
-* When customer records arrived (or on the first run), the zones are
-  rebuilt in full into a new generation: consent can change or be
-  withdrawn, so every zone may lose rows.
-* When only readings arrived, only the new readings are processed:
-  new trusted readings, customers that the new readings newly qualify, and
-  the training pairs that involve at least one new reading.  Old rows are
-  never re-joined.
-
-Each zone is stored as ``zones/<zone>/gen=<g>/run=<run>/``.  A run becomes
-visible by appending one row to the run log; readers take only the runs
-of the log's latest generation, so files of a stopped run are ignored.
-The catalog gets one view per zone over the committed runs.
+"""Scheduled lake runs: take the newly arrived rows and add to the five zone tables what they bring.
+
+A run never removes rows: the zones are filters, semi joins and inner joins over
+feeds that only grow.  So it adds, per zone,
+
+* trusted customers: the new consenting records;
+* trusted readings: the new readings of all trusted customers, and earlier readings
+  of the customers that are new;
+* curated customers: those that now have a reading for the first time, and new records;
+* training pairs: those in which a reading or a customer is new.  Both kinds of readings
+  are stored by day, and the partners of new readings are sought on their days only.
+
+Each zone is stored as ``zones/<zone>/run=<number>/``.  One row in the run log, written
+last, makes a run visible, with how far it has read each feed.  A run that was stopped
+before that is done again under the same number.  The catalog gets one view per zone.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import functools
+from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..operators.skew import find_hot_keys
 from ..schemas import LANDING_TABLES, ZONE_SCHEMAS
@@ -47,20 +35,34 @@ from . import zones
 FEEDS = ["customer_landing", "accelerometer_landing", "step_trainer_landing"]
 ZONES = list(ZONE_SCHEMAS)
 
+# (feed, after, upto) -> the feed's rows that arrived after one mark, up to another; None is no limit
+Reader = Callable[[str, int | None, int | None], DataFrame]
+
 _LOG_SCHEMA = StructType(
-    [
-        StructField("run", StringType()),
-        StructField("generation", IntegerType()),
-        StructField("kind", StringType()),
-        StructField("built_at", TimestampType()),
-    ]
+    [StructField("run", IntegerType()), StructField("built_at", TimestampType())]
     + [StructField(f"{feed}_upto", LongType()) for feed in FEEDS]
-    + [StructField(f"{zone}_rows", LongType()) for zone in ZONES]
+    + [StructField(f"{zone}_{what}", LongType()) for zone in ZONES for what in ("rows", "added")]
 )
+_TIMES = {"accelerometer_trusted": "timestamp", "step_trainer_trusted": "sensorReadingTime"}
+_DAY_MS, _LAST_DAY = 86_400_000, 47_482
 
 
-def _missing(exc: AnalysisException) -> bool:
-    return exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+def _day(time: Column) -> Column:
+    """The UTC day of an epoch time in milliseconds; -1 for null and for days outside 1970 to 2099.
+
+    This bounds the number of day folders, whatever times the readings carry.
+    """
+    day = F.floor(time / _DAY_MS)
+    return F.when(day.between(0, _LAST_DAY), day).otherwise(F.lit(-1)).cast("int")
+
+
+def _read_or_none(spark: SparkSession, schema: StructType, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def land_new_files(
@@ -77,150 +79,137 @@ def land_new_files(
         run_batches(stream, f"{root}/_checkpoints/{feed}", handle)
 
 
-def _landed_with_batch(spark: SparkSession, root: str, feed: str) -> DataFrame | None:
+def landed(spark: SparkSession, root: str, feed: str, after: int | None = None, upto: int | None = None) -> DataFrame:
+    """Landed rows of a feed with their batch, from batches ``after < batch <= upto``."""
     schema = StructType(LANDING_TABLES[feed].fields + [StructField("batch", LongType())])
-    try:
-        df = spark.read.schema(schema).parquet(f"{root}/landing/{feed}")
-        df.limit(0).collect()
-        return df
-    except AnalysisException as exc:
-        if _missing(exc):
-            return None
-        raise
-
-
-def landed(spark: SparkSession, root: str, feed: str, after: int = -1, upto: int | None = None) -> DataFrame:
-    """Landed rows of a feed from batches ``after < batch <= upto``."""
-    df = _landed_with_batch(spark, root, feed)
-    if df is None:
-        return spark.createDataFrame([], LANDING_TABLES[feed])
-    keep = F.col("batch") > after
-    if upto is not None:
-        keep = keep & (F.col("batch") <= upto)
-    return df.where(keep).select(*LANDING_TABLES[feed].fieldNames())
-
+    rows = _read_or_none(spark, schema, f"{root}/landing/{feed}")
+    return _between(spark.createDataFrame([], schema) if rows is None else rows, F.col("batch"), after, upto, F.lit)
 
-def _newest_batch(spark: SparkSession, root: str, feed: str) -> int:
-    df = _landed_with_batch(spark, root, feed)
-    if df is None:
-        return -1
-    newest = df.select(F.max("batch")).first()[0]
-    return -1 if newest is None else int(newest)
 
+def _between(df: DataFrame, mark: Column, after: int | None, upto: int | None, literal: Callable) -> DataFrame:
+    df = df if after is None else df.where(mark > literal(after))
+    return df if upto is None else df.where(mark <= literal(upto))
 
-def run_log(spark: SparkSession, root: str) -> list:
-    """Committed runs, oldest first."""
-    try:
-        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/_runs")
-        return sorted(log.collect(), key=lambda r: (r["generation"], r["built_at"]))
-    except AnalysisException as exc:
-        if _missing(exc):
-            return []
-        raise
-
-
-def zone_table(spark: SparkSession, root: str, zone: str, generation: int, runs: list[str]) -> DataFrame:
-    """A zone's rows from the given committed runs of one generation."""
-    schema = ZONE_SCHEMAS[zone]
-    if not runs:
-        return spark.createDataFrame([], schema)
-    with_run = StructType(schema.fields + [StructField("run", StringType())])
-    rows = spark.read.schema(with_run).json(f"{root}/zones/{zone}/gen={generation}")
-    return rows.where(F.col("run").isin(runs)).select(*schema.fieldNames())
 
+def last_run(spark: SparkSession, root: str):
+    """The log entry of the newest finished run, or None."""
+    log = _read_or_none(spark, _LOG_SCHEMA, f"{root}/_runs")
+    return None if log is None else log.orderBy(F.col("run").desc()).first()
 
-def _write_zone(df: DataFrame, root: str, zone: str, generation: int, run: str) -> int:
-    obs = Observation(f"{zone}_{run}")
-    (
-        df.select(*ZONE_SCHEMAS[zone].fieldNames())
-        .observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .option("ignoreNullFields", "false")
-        .json(f"{root}/zones/{zone}/gen={generation}/run={run}")
-    )
-    return int(obs.get["rows"])
 
+def _zone(spark: SparkSession, root: str, zone: str, runs: Column, days: list[int] | None = None) -> DataFrame:
+    """A zone's rows from some runs, and from some days for the zones stored by day."""
+    parts = [StructField(name, IntegerType()) for name in ("run", "day")[: 1 + (zone in _TIMES)]]
+    rows = _read_or_none(spark, StructType(ZONE_SCHEMAS[zone].fields + parts), f"{root}/zones/{zone}")
+    if rows is None:
+        return spark.createDataFrame([], ZONE_SCHEMAS[zone])
+    rows = rows.where(runs)
+    return (rows if days is None else rows.where(F.col("day").isin(days))).select(*ZONE_SCHEMAS[zone].fieldNames())
+
+
+def _write_zone(df: DataFrame, root: str, zone: str, run: int) -> int:
+    seen = Observation(f"{zone}_{run}")
+    df = df.select(*ZONE_SCHEMAS[zone].fieldNames())
+    if zone in _TIMES:
+        # full files for each day; the planner splits days that are large
+        df = df.withColumn("day", _day(F.col(_TIMES[zone]))).hint("rebalance", F.col("day"))
+    # Counted last: the planner drops all that stands before an exchange without rows.
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    (writer.partitionBy("day") if zone in _TIMES else writer).parquet(f"{root}/zones/{zone}/run={run}")
+    return int(seen.get["rows"])
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def _add(spark: SparkSession, root: str, run: int, read: Reader, last, upto: dict[str, int]) -> dict[str, int]:
+    """Write what the new rows add to each zone; the number of rows added."""
+    earlier, this, until_now = F.col("run") < run, F.col("run") == run, F.col("run") <= run
+    zone = functools.partial(_zone, spark, root)
+    added = {}
+
+    def new(feed: str) -> DataFrame:
+        return read(feed, last and last[f"{feed}_upto"], upto[feed])
+
+    def write(name: str, parts: list[DataFrame]) -> bool:
+        added[name] = _write_zone(_union(parts), root, name, run)
+        return added[name] > 0
+
+    new_customers = write("customer_trusted", [zones.customer_trusted(new("customer_landing"))])
+    look_back = last is not None and new_customers
+
+    def old(feed: str) -> DataFrame:
+        return read(feed, None, last[f"{feed}_upto"])
+
+    def trusted_readings(readings: DataFrame, runs: Column) -> DataFrame:
+        return zones.accelerometer_trusted(readings, zone("customer_trusted", runs), find_hot_keys(readings, "user"))
+
+    accel = [trusted_readings(new("accelerometer_landing"), until_now)]
+    steps = new("step_trainer_landing")
+    steps = [zones.step_trainer_trusted(steps, zone("customer_trusted", until_now), find_hot_keys(steps, "serialNumber"))]
+    if look_back:
+        accel.append(trusted_readings(old("accelerometer_landing"), this))
+        known = zone("customer_trusted", earlier).select(F.col("serialNumber").alias("_known"))
+        devices = zone("customer_trusted", this).join(known, F.col("serialNumber") == F.col("_known"), "left_anti")
+        history = old("step_trainer_landing")
+        steps.append(zones.step_trainer_trusted(history, devices, find_hot_keys(history, "serialNumber")))
+    new_accel, new_steps = write("accelerometer_trusted", accel), write("step_trainer_trusted", steps)
+
+    # Every record of an email is curated in the same run, or in a later one if it arrives later.
+    curated = zone("customer_curated", earlier).select(F.col("email").alias("_curated"))
+    waiting = zone("customer_trusted", earlier).join(curated, F.col("email") == F.col("_curated"), "left_anti")
+    parts = [zones.customer_curated(waiting, zone("accelerometer_trusted", this))]
+    if new_customers:
+        parts.append(zones.customer_curated(zone("customer_trusted", this), zone("accelerometer_trusted", until_now)))
+    new_curated = write("customer_curated", parts)
+
+    def days(name: str) -> list[int]:
+        """The days of this run's readings: at most as many as the calendar has."""
+        rows = zone(name, this).select(_day(F.col(_TIMES[name])).alias("day")).distinct().collect()
+        return [r["day"] for r in rows]
+
+    def pairs(steps: DataFrame, accel: DataFrame, owners: DataFrame) -> DataFrame:
+        return zones.machine_learning_curated(steps, accel, owners, find_hot_keys(accel, "user"))
+
+    parts = [spark.createDataFrame([], ZONE_SCHEMAS["machine_learning_curated"])]
+    if new_accel:
+        partners = zone("step_trainer_trusted", until_now, days("accelerometer_trusted"))
+        parts.append(pairs(partners, zone("accelerometer_trusted", this), zone("customer_curated", until_now)))
+    if last is not None and new_curated:
+        parts.append(
+            pairs(zone("step_trainer_trusted", until_now), zone("accelerometer_trusted", earlier), zone("customer_curated", this))
+        )
+    if last is not None and new_steps:
+        partners = zone("accelerometer_trusted", earlier, days("step_trainer_trusted"))
+        parts.append(pairs(zone("step_trainer_trusted", this), partners, zone("customer_curated", earlier)))
+    write("machine_learning_curated", parts)
+    return added
 
-def _full_build(spark: SparkSession, root: str, generation: int, run: str, upto: dict) -> dict:
-    customers, accel, steps = (landed(spark, root, feed, upto=upto[feed]) for feed in FEEDS)
-    hot_users, hot_serials = zones.landing_hot_keys(accel, steps)
-
-    def read(zone: str) -> DataFrame:
-        return zone_table(spark, root, zone, generation, [run])
 
-    rows = {
-        "customer_trusted": _write_zone(
-            zones.customer_trusted(customers), root, "customer_trusted", generation, run
-        )
-    }
-    ct = read("customer_trusted")
-    rows["accelerometer_trusted"] = _write_zone(
-        zones.accelerometer_trusted(accel, ct, hot_users), root, "accelerometer_trusted", generation, run
-    )
-    rows["step_trainer_trusted"] = _write_zone(
-        zones.step_trainer_trusted(steps, ct, hot_serials), root, "step_trainer_trusted", generation, run
-    )
-    at = read("accelerometer_trusted")
-    rows["customer_curated"] = _write_zone(
-        zones.customer_curated(ct, at), root, "customer_curated", generation, run
-    )
-    ml = zones.machine_learning_curated(read("step_trainer_trusted"), at, read("customer_curated"), hot_users)
-    rows["machine_learning_curated"] = _write_zone(ml, root, "machine_learning_curated", generation, run)
-    return rows
-
-
-def _delta_build(spark: SparkSession, root: str, last, run: str, upto: dict) -> dict:
-    generation = last["generation"]
-    runs = [r["run"] for r in run_log(spark, root) if r["generation"] == generation]
-
-    def old(zone: str) -> DataFrame:
-        return zone_table(spark, root, zone, generation, runs)
-
-    def new_part(zone: str) -> DataFrame:
-        return zone_table(spark, root, zone, generation, [run])
-
-    def new_rows(feed: str) -> DataFrame:
-        return landed(spark, root, feed, last[f"{feed}_upto"], upto[feed])
-
-    accel = new_rows("accelerometer_landing")
-    steps = new_rows("step_trainer_landing")
-    hot_users = find_hot_keys(accel, "user")
-    hot_serials = find_hot_keys(steps, "serialNumber")
-    ct = old("customer_trusted")
-    added = {"customer_trusted": _write_zone(ct.limit(0), root, "customer_trusted", generation, run)}
-    added["accelerometer_trusted"] = _write_zone(
-        zones.accelerometer_trusted(accel, ct, hot_users), root, "accelerometer_trusted", generation, run
-    )
-    added["step_trainer_trusted"] = _write_zone(
-        zones.step_trainer_trusted(steps, ct, hot_serials), root, "step_trainer_trusted", generation, run
-    )
-    curated_before = old("customer_curated").select(F.col("email").alias("_curated"))
-    newly = zones.customer_curated(ct, accel)
-    newly = newly.join(curated_before, newly["email"] == F.col("_curated"), "left_anti")
-    added["customer_curated"] = _write_zone(newly, root, "customer_curated", generation, run)
-
-    new_at, new_st = new_part("accelerometer_trusted"), new_part("step_trainer_trusted")
-    curated = old("customer_curated").unionByName(new_part("customer_curated"))
-    all_at = old("accelerometer_trusted").unionByName(new_at)
-    pairs = zones.machine_learning_curated(new_st, all_at, curated, hot_users).unionByName(
-        zones.machine_learning_curated(old("step_trainer_trusted"), new_at, curated, hot_users)
-    )
-    added["machine_learning_curated"] = _write_zone(pairs, root, "machine_learning_curated", generation, run)
-    return {zone: last[f"{zone}_rows"] + added[zone] for zone in ZONES}
-
-
-def _register_views(spark: SparkSession, root: str, database: str, generation: int, runs: list[str]) -> None:
+def _register(spark: SparkSession, root: str, database: str, run: int) -> None:
     for zone, schema in ZONE_SCHEMAS.items():
-        register_partitioned_view(
-            spark, database, zone, schema, "json", f"{root}/zones/{zone}/gen={generation}", "run", runs
-        )
+        parts = {"run": "int"} | ({"day": "int"} if zone in _TIMES else {})
+        register_partitioned_view(spark, database, zone, schema, "parquet", f"{root}/zones/{zone}", parts, f"run <= {run}")
 
 
-def _counts(spark: SparkSession, row) -> DataFrame:
-    schema = StructType(
-        [StructField("table_name", StringType(), False), StructField("rows", LongType(), False)]
-    )
-    return spark.createDataFrame([(zone, int(row[f"{zone}_rows"])) for zone in ZONES], schema)
+def run_once(spark: SparkSession, root: str, database: str, read: Reader, upto: dict[str, int]):
+    """Bring the zones up to the given marks of the feeds and return the run's log entry.
+
+    Without anything new, the zones stay as they are; their views are registered
+    all the same, as an earlier run may have stopped just before that.
+    """
+    last = last_run(spark, root)
+    if last is None or any(last[f"{feed}_upto"] != upto[feed] for feed in FEEDS):
+        run = 1 if last is None else last["run"] + 1
+        added = _add(spark, root, run, read, last, upto)
+        counts = [n for zone in ZONES for n in ((last[f"{zone}_rows"] if last else 0) + added[zone], added[zone])]
+        entry = (run, datetime.now(timezone.utc), *[upto[feed] for feed in FEEDS], *counts)
+        # committing: the run becomes visible with this one row
+        spark.createDataFrame([entry], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/_runs")
+        last = last_run(spark, root)
+    _register(spark, root, database, last["run"])
+    return last
 
 
 def build_lake_incremental(
@@ -230,45 +219,51 @@ def build_lake_incremental(
     database: str = "consentlake",
     source_format: str = "parquet",
 ) -> DataFrame:
-    """Bring the five zone tables up to date; return (table_name, rows) after the run."""
+    """Land the new files of the three feeds and bring the zones up to date; (table_name, rows) after the run."""
     root = root.rstrip("/")
     land_new_files(spark, sources, root, source_format)
-    upto = {feed: _newest_batch(spark, root, feed) for feed in FEEDS}
-    log = run_log(spark, root)
-    last = log[-1] if log else None
-    if last is not None and all(last[f"{feed}_upto"] == upto[feed] for feed in FEEDS):
-        # an earlier run may have stopped between its log entry and this step
-        runs = [r["run"] for r in log if r["generation"] == last["generation"]]
-        _register_views(spark, root, database, last["generation"], runs)
-        return _counts(spark, last)
-    run = "r" + "-".join(str(upto[feed]) for feed in FEEDS)
-    if last is None or last["customer_landing_upto"] != upto["customer_landing"]:
-        generation = 1 if last is None else last["generation"] + 1
-        rows = _full_build(spark, root, generation, run, upto)
-        kind = "full"
-    else:
-        generation = last["generation"]
-        rows = _delta_build(spark, root, last, run, upto)
-        kind = "delta"
-    entry = (
-        run,
-        generation,
-        kind,
-        datetime.now(timezone.utc),
-        *[upto[feed] for feed in FEEDS],
-        *[rows[zone] for zone in ZONES],
-    )
-    # committing: the run becomes visible with this one row
-    spark.createDataFrame([entry], _LOG_SCHEMA).write.mode("append").parquet(f"{root}/_runs")
-    runs = [r["run"] for r in run_log(spark, root) if r["generation"] == generation]
-    _register_views(spark, root, database, generation, runs)
-    return _counts(spark, dict(zip(_LOG_SCHEMA.fieldNames(), entry)))
+    newest = {feed: landed(spark, root, feed).agg(F.max("batch")).first()[0] for feed in FEEDS}
+    upto = {feed: -1 if batch is None else batch for feed, batch in newest.items()}
+    entry = run_once(spark, root, database, functools.partial(landed, spark, root), upto)
+    return spark.createDataFrame([(zone, entry[f"{zone}_rows"]) for zone in ZONES], "table_name string, rows bigint")
 
 
 def read_zone(spark: SparkSession, root: str, zone: str) -> DataFrame:
-    """A zone table as of the last committed run."""
-    log = run_log(spark, root)
-    if not log:
-        return spark.createDataFrame([], ZONE_SCHEMAS[zone])
-    generation = log[-1]["generation"]
-    return zone_table(spark, root, zone, generation, [r["run"] for r in log if r["generation"] == generation])
+    """A zone table as of the last finished run."""
+    last = last_run(spark, root)
+    return _zone(spark, root, zone, F.col("run") <= (last["run"] if last else 0))
+
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def run_schedule(
+    spark: SparkSession, deliveries: dict[str, DataFrame], root: str, database: str, hour: int = 4
+) -> DataFrame:
+    """Replay daily runs, at ``hour`` UTC, over rows that carry their time of arrival (``delivered_at``).
+
+    Each run takes the rows that arrived since the one before it.  Called again with
+    the same root, the schedule goes on after its last finished run.  The result has a
+    row for each run and zone table: run_at, table_name, rows after the run, rows_added.
+    Rows without a time of arrival are never taken; days without new rows have no run.
+    """
+    root = root.rstrip("/")
+    day, start = 86_400_000_000, hour * 3_600_000_000
+    due = (F.ceil((F.unix_micros("delivered_at") - start) / day) * day + start).alias("due")
+    last = last_run(spark, root)
+    # one row per day: as many as the calendar has
+    runs = _union([df.where("delivered_at is not null").select(due) for df in deliveries.values()]).distinct().collect()
+
+    def time(micros: int) -> Column:
+        return F.lit(_EPOCH + timedelta(microseconds=micros))
+
+    def read(feed: str, after: int | None, upto: int | None) -> DataFrame:
+        return _between(deliveries[feed], F.col("delivered_at"), after, upto, time)
+
+    for at in sorted(r["due"] for r in runs):
+        if last is None or at > last[f"{FEEDS[0]}_upto"]:
+            last = run_once(spark, root, database, read, dict.fromkeys(FEEDS, at))
+    log = _read_or_none(spark, _LOG_SCHEMA, f"{root}/_runs")
+    log = spark.createDataFrame([], _LOG_SCHEMA) if log is None else log
+    tables = [F.struct(F.lit(z).alias("table_name"), F.col(f"{z}_rows").alias("rows"), F.col(f"{z}_added").alias("rows_added")) for z in ZONES]
+    return log.select(F.timestamp_micros(f"{FEEDS[0]}_upto").alias("run_at"), F.inline(F.array(*tables)))

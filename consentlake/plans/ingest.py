@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..schemas import LANDING_SCHEMAS
-from ..sources.catalog import register_partitioned_view
+from ..sources.catalog import declare_table, ensure_database, quote, register_partitioned_view
 from ..sources.lines import classify_typed
 
+_LOG_SCHEMA = StructType([StructField("object_key", StringType()), StructField("run", StringType())])
 REPORT_COLUMNS = ["object_key", "entity", "lines", "good", "malformed", "blank"]
 
 
@@ -55,8 +56,7 @@ def read_landed(spark: SparkSession, root: str, entity: str) -> DataFrame:
     if runs is None:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(_with_run(schema)).json(f"{root.rstrip('/')}/landing/{entity}")
-    # one row per ingest run: a small, bounded side
-    return rows.join(F.broadcast(runs), "run", "left_semi").select(*schema.fieldNames())
+    return rows.join(runs, "run", "left_semi").select(*schema.fieldNames())
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +73,7 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     if runs is None:
         return spark.createDataFrame([], schema).drop("run")
     q = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/quarantine")
-    return q.join(F.broadcast(runs), "run", "left_semi").drop("run")
+    return q.join(runs, "run", "left_semi").drop("run")
 
 
 def _with_run(schema: StructType) -> StructType:
@@ -145,12 +145,14 @@ def register_ingested(spark: SparkSession, root: str, database: str) -> None:
     runs found in the ingest log, so files of a stopped run stay invisible.
     """
     root = root.rstrip("/")
-    log = ingest_log(spark, root)
-    runs = [] if log is None else [r["run"] for r in log.select("run").distinct().collect()]
+    ensure_database(spark, database)
+    declare_table(spark, database, "ingest_log", _LOG_SCHEMA, _log_path(root), "parquet", if_not_exists=True)
+    spark.catalog.refreshTable(f"{database}.ingest_log")
+    committed = f"run IN (SELECT run FROM {quote(database)}.ingest_log)"
     for entity, schema in LANDING_SCHEMAS.items():
         register_partitioned_view(
-            spark, database, f"{entity}_landing", schema, "json", f"{root}/landing/{entity}", "run", runs
+            spark, database, f"{entity}_landing", schema, "json", f"{root}/landing/{entity}", {"run": "string"}, committed
         )
     register_partitioned_view(
-        spark, database, "quarantine", QUARANTINE_SCHEMA, "parquet", f"{root}/quarantine", "run", runs
+        spark, database, "quarantine", QUARANTINE_SCHEMA, "parquet", f"{root}/quarantine", {"run": "string"}, committed
     )

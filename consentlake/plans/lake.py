@@ -43,14 +43,14 @@ def publish(
     fmt: str = "json",
     version: str | None = None,
 ) -> Written:
-    """Write one zone table into a new version folder and point its registration there.
+    """Write one zone table into the folder of a new build and point its registration there.
 
-    The table's contents are replaced without deleting anything: earlier
-    versions stay on disk under ``<zone folder>/v=<version>`` and the catalog
-    table follows the newest one.
+    The table's contents are replaced without deleting anything.  Every build has
+    a folder of its own, ``<root>/builds/<version>``, with the zone folders below it:
+    each of them holds exactly the rows and columns of its table.
     """
     version = version or uuid.uuid4().hex
-    path = f"{root.rstrip('/')}/{ZONE_FOLDERS[table]}/v={version}"
+    path = f"{root.rstrip('/')}/builds/{version}/{ZONE_FOLDERS[table]}"
     return write_table(spark, df, database, table, path, fmt, "overwrite")
 
 
@@ -67,8 +67,8 @@ def build_lake(
 ) -> DataFrame:
     """Write the five zone tables and return (table_name, rows) for each.
 
-    Each run writes a new version folder per zone and re-points the zone's
-    catalog table to it, so a rerun over the same inputs replaces each
+    Each run writes its zone folders below a new build folder and points the
+    catalog tables to them, so a rerun over the same inputs replaces each
     table's contents and one run and several runs leave the same tables.  With ``latest_consent`` the trusted
     customers are those whose latest record consents, so withdrawn
     customers and their readings drop out of every zone.

@@ -75,9 +75,9 @@ def write_table(
     name: str,
     path: str,
     fmt: str = "json",
-    mode: str = "overwrite",
+    mode: str = "append",
 ) -> Written:
-    """Write a zone folder and register (or replace) its catalog table.
+    """Append to a zone folder and register its catalog table; ``overwrite`` replaces both.
 
     Rows are counted while writing via an observed metric, not by reading
     the output again.  JSON is written with explicit nulls and the table keeps
@@ -201,31 +201,26 @@ def register_partitioned_view(
     schema: StructType,
     fmt: str,
     path: str,
-    partition: str,
-    keep: list[str] | None = None,
+    partitions: dict[str, str],
+    keep: str | None = None,
 ) -> None:
     """Register ``name`` as a view over a folder written in ``<partition>=<value>`` sub-folders.
 
     A table ``<name>_files`` is put over the folder with its partitions
-    recovered from the layout.  The view shows the schema's columns; with
-    ``keep`` it shows only those partition values (for example committed
-    runs), so files of an unfinished run stay invisible.
+    recovered from the layout; ``partitions`` names them with their types.
+    The view shows the schema's columns.  ``keep`` is an SQL condition on the
+    partitions, such as committed runs, that hides files of an unfinished run.
     """
     ensure_database(spark, database)
-    files = f"{name}_files"
+    files = f"{quote(database)}.{quote(name + '_files')}"
     cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {quote(database)}.{quote(files)}")
+    parts = ", ".join(f"{quote(p)} {t}" for p, t in partitions.items())
+    spark.sql(f"DROP TABLE IF EXISTS {files}")
     spark.sql(
-        f"CREATE TABLE {quote(database)}.{quote(files)} ({cols}, {quote(partition)} string) "
-        f"USING {fmt} PARTITIONED BY ({quote(partition)}) LOCATION '{path}'"
+        f"CREATE TABLE {files} ({cols}, {parts}) USING {fmt} "
+        f"PARTITIONED BY ({', '.join(quote(p) for p in partitions)}) LOCATION '{path}'"
     )
-    spark.sql(f"ALTER TABLE {quote(database)}.{quote(files)} RECOVER PARTITIONS")
+    spark.sql(f"ALTER TABLE {files} RECOVER PARTITIONS")
     select = ", ".join(quote(n) for n in schema.fieldNames())
-    where = ""
-    if keep is not None:
-        values = ", ".join("'" + v.replace("'", "''") + "'" for v in keep) or "NULL"
-        where = f" WHERE {quote(partition)} IN ({values})"
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {quote(database)}.{quote(name)} AS SELECT {select} "
-        f"FROM {quote(database)}.{quote(files)}{where}"
-    )
+    where = f" WHERE {keep}" if keep else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(database)}.{quote(name)} AS SELECT {select} FROM {files}{where}")

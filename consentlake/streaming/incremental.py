@@ -27,7 +27,6 @@ from ..schemas import (
     ACCELEROMETER_LANDING,
     CUSTOMER_CURATED_COLUMNS,
     CUSTOMER_LANDING,
-    MACHINE_LEARNING_CURATED_COLUMNS,
     STEP_TRAINER_LANDING,
 )
 from ..sources.catalog import quote
@@ -211,33 +210,3 @@ def customer_curated_incremental(
 def read_curated_batches(spark: SparkSession, target: str) -> DataFrame:
     """The curated customers written by :func:`customer_curated_incremental`."""
     return spark.read.schema(_CURATED_BATCH_SCHEMA).json(target).select(*CUSTOMER_CURATED_COLUMNS)
-
-
-def machine_learning_curated_incremental(
-    spark: SparkSession,
-    accel_source: str,
-    step_source: str,
-    customers: DataFrame,
-    target: str,
-    checkpoint: str,
-    fmt: str = "parquet",
-    hot_users: HotKeys = NO_HOT_KEYS,
-    hot_serials: HotKeys = NO_HOT_KEYS,
-) -> None:
-    """Keep the training table current while both feeds keep arriving.
-
-    Readings are enriched with their owners' trusted records (stream-static
-    joins); device readings are filtered to trusted devices; the two feeds
-    then meet in a stream-stream join on (serial, instant), whose state
-    remembers every reading so a pair is found whichever side arrives
-    first, however late the other.  No watermark is set, because a partner
-    may arrive arbitrarily late.
-    """
-    trusted = zones.customer_trusted(customers)
-    readings = file_stream(spark, accel_source, ACCELEROMETER_LANDING, fmt)
-    steps = file_stream(spark, step_source, STEP_TRAINER_LANDING, fmt)
-    accel_t = zones.accelerometer_trusted(readings, trusted, hot_users)
-    owners = zones.customer_curated(trusted, trusted.select(F.col("email").alias("user")))
-    step_t = zones.step_trainer_trusted(steps, trusted, hot_serials)
-    paired = zones.machine_learning_curated(step_t, accel_t, owners, hot_users)
-    run_to_folder(paired.select(*MACHINE_LEARNING_CURATED_COLUMNS), target, checkpoint)

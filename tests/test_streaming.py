@@ -4,17 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from consentlake import jobs
+from consentlake.plans import incremental_lake as lake_runs
 from consentlake.plans import zones
-from consentlake.schemas import (
-    ACCELEROMETER_LANDING,
-    CUSTOMER_LANDING,
-    MACHINE_LEARNING_CURATED_COLUMNS,
-    STEP_TRAINER_LANDING,
-)
-from consentlake.sources.landing import read_landing
+from consentlake.schemas import ACCELEROMETER_LANDING, CUSTOMER_LANDING, LANDING_TABLES, STEP_TRAINER_LANDING
+from consentlake.sources.landing import read_landing, read_table
 from consentlake.streaming import incremental as inc
 
 from .compare import assert_same_multiset, rows_of
@@ -107,30 +105,85 @@ def test_customer_curated_incremental_adds_each_customer_once(spark, workdir):
     )
 
 
-def test_machine_learning_incremental_finds_late_partners(spark, workdir):
+def test_training_pairs_are_found_whichever_side_arrives_first(spark, workdir):
     customers, accel, steps = _landing(spark)
-    a_src, s_src = os.path.join(workdir, "a"), os.path.join(workdir, "s")
-    out, ck = os.path.join(workdir, "ml"), os.path.join(workdir, "ck")
+    folders = {name: os.path.join(workdir, name) for name in lake_runs.FEEDS}
+    globs = {name: f"{path}/*/*.parquet" for name, path in folders.items()}
+    root = os.path.join(workdir, "lake")
     # device readings arrive first, their phone partners later, in two parts
-    _deliver(steps, s_src, "d", 0, 2)
-    _deliver(steps, s_src, "d", 1, 2)
-    inc.machine_learning_curated_incremental(
-        spark, f"{a_src}/*/*.parquet", f"{s_src}/*/*.parquet", customers, out, ck
-    )
+    _deliver(customers, folders["customer_landing"], "d", 0, 1)
+    _deliver(steps, folders["step_trainer_landing"], "d", 0, 2)
+    _deliver(steps, folders["step_trainer_landing"], "d", 1, 2)
+    os.makedirs(folders["accelerometer_landing"])
+    lake_runs.build_lake_incremental(spark, globs, root, "pairs_test")
     for part in range(2):
-        _deliver(accel, a_src, "d", part, 2)
-        inc.machine_learning_curated_incremental(
-            spark, f"{a_src}/*/*.parquet", f"{s_src}/*/*.parquet", customers, out, ck
-        )
+        _deliver(accel, folders["accelerometer_landing"], "d", part, 2)
+        lake_runs.build_lake_incremental(spark, globs, root, "pairs_test")
     expected = zones.all_zones(customers, accel, steps)["machine_learning_curated"]
-    schema = expected.schema
-    got = inc.read_folder(spark, out, schema).select(*MACHINE_LEARNING_CURATED_COLUMNS)
-    assert_same_multiset(rows_of(got), rows_of(expected))
+    assert_same_multiset(rows_of(lake_runs.read_zone(spark, root, "machine_learning_curated")), rows_of(expected))
 
 
-def test_scheduled_lake_runs_track_batch_builds(spark, workdir):
-    from consentlake.plans import incremental_lake as lake_runs
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("step", ["customer_trusted", "step_trainer_trusted", "machine_learning_curated", "register"])
+def test_a_stopped_run_is_made_up_for(spark, workdir, monkeypatch, step):
+    customers, accel, steps = _landing(spark)
+    frames = dict(zip(lake_runs.FEEDS, (customers, accel, steps), strict=True))
+    halves = {name: df.withColumn("half", F.pmod(F.xxhash64(*df.columns), F.lit(2))) for name, df in frames.items()}
+
+    def read(feed, after, upto):
+        return lake_runs._between(halves[feed], F.col("half"), after, upto, F.lit)
+
+    root, database = os.path.join(workdir, "lake"), f"stopped_{step}"
+    lake_runs.run_once(spark, root, database, read, dict.fromkeys(lake_runs.FEEDS, 0))
+    with monkeypatch.context() as patch:
+        write = lake_runs._write_zone
+
+        def stop(*args):
+            raise Stopped
 
+        def write_and_stop(df, root, zone, run):
+            rows = write(df, root, zone, run)
+            return stop() if zone == step else rows
+
+        patch.setattr(lake_runs, *(("_register", stop) if step == "register" else ("_write_zone", write_and_stop)))
+        with pytest.raises(Stopped):
+            lake_runs.run_once(spark, root, database, read, dict.fromkeys(lake_runs.FEEDS, 1))
+    lake_runs.run_once(spark, root, database, read, dict.fromkeys(lake_runs.FEEDS, 1))
+    for zone, df in zones.all_zones(customers, accel, steps).items():
+        assert_same_multiset(rows_of(spark.table(f"{database}.{zone}")), rows_of(df))
+
+
+def test_jobs_continue_an_earlier_root(spark, workdir):
+    folder = data_dir("sf0.001")
+    for job in (jobs.customer_trusted_stream, jobs.customer_curated_incremental, jobs.machine_learning_curated_incremental):
+        root = os.path.join(workdir, job.__name__)
+        first = rows_of(job(spark, folder, root, job.__name__))
+        assert_same_multiset(rows_of(job(spark, folder, root, job.__name__)), first)
+    root = os.path.join(workdir, "ingest")
+    assert jobs.ingest_landing_lines(spark, folder, root, "continued_ingest").count() > 0
+    assert jobs.ingest_landing_lines(spark, folder, root, "continued_ingest").count() == 0
+
+
+def test_schedule_ends_with_the_batch_build(spark, workdir):
+    folder = data_dir("sf0.001")
+    runs = jobs.scheduled_lake_runs(spark, folder, f"{workdir}/lake", "schedule_test").orderBy("run_at").collect()
+    landing = [
+        read_table(spark, folder, name.replace("_landing", "_deliveries")).select(*LANDING_TABLES[name].fieldNames())
+        for name in lake_runs.FEEDS
+    ]
+    for zone, df in zones.all_zones(*landing).items():
+        assert_same_multiset(rows_of(spark.table(f"schedule_test.{zone}")), rows_of(df))
+        counts = [(r["rows"], r["rows_added"]) for r in runs if r["table_name"] == zone]
+        assert counts[-1][0] == df.count() == sum(added for _, added in counts)
+        assert min(added for _, added in counts) >= 0
+    again = jobs.scheduled_lake_runs(spark, folder, f"{workdir}/lake", "schedule_test")
+    assert_same_multiset(rows_of(again), [tuple(r) for r in runs])
+
+
+def test_scheduled_lake_runs_track_batch_builds(spark, workdir):
     customers, accel, steps = _landing(spark)
     srcs = {name: os.path.join(workdir, name) for name in lake_runs.FEEDS}
     globs = {name: f"{path}/*/*.parquet" for name, path in srcs.items()}
@@ -151,7 +204,7 @@ def test_scheduled_lake_runs_track_batch_builds(spark, workdir):
             assert spark.table(f"runs_test.{zone}").count() == counts[zone]
         return counts
 
-    # first run: most customers and a part of each feed (full build)
+    # first run: most customers and a part of each feed
     _deliver(customers, srcs["customer_landing"], "d", 0, 3)
     _deliver(customers, srcs["customer_landing"], "d", 1, 3)
     _deliver(accel, srcs["accelerometer_landing"], "d", 0, 3)
@@ -168,7 +221,7 @@ def test_scheduled_lake_runs_track_batch_builds(spark, workdir):
         {"customer_landing": [0, 1], "accelerometer_landing": [0, 1], "step_trainer_landing": [0, 1]}, 3
     )
     assert again == first
-    # late customers: a full rebuild
+    # late customers bring in their earlier readings
     _deliver(customers, srcs["customer_landing"], "d", 2, 3)
     _deliver(accel, srcs["accelerometer_landing"], "d", 2, 3)
     _deliver(steps, srcs["step_trainer_landing"], "d", 2, 3)
@@ -189,20 +242,15 @@ def test_salted_streams_equal_batch(spark, workdir):
         inc.accelerometer_trusted_stream(
             spark, f"{a_src}/*/*.parquet", customers, f"{workdir}/at", f"{workdir}/ck-at", hot_users=hot_users
         )
-        inc.machine_learning_curated_incremental(
-            spark,
-            f"{a_src}/*/*.parquet",
-            f"{s_src}/*/*.parquet",
-            customers,
-            f"{workdir}/ml",
-            f"{workdir}/ck-ml",
-            hot_users=hot_users,
-            hot_serials=hot_serials,
+        inc.step_trainer_trusted_stream(
+            spark, f"{s_src}/*/*.parquet", customers, f"{workdir}/st", f"{workdir}/ck-st", hot_serials=hot_serials
         )
     built = zones.all_zones(customers, accel, steps)
     assert_same_multiset(
         rows_of(inc.read_folder(spark, f"{workdir}/at", ACCELEROMETER_LANDING)),
         rows_of(built["accelerometer_trusted"]),
     )
-    ml = built["machine_learning_curated"]
-    assert_same_multiset(rows_of(inc.read_folder(spark, f"{workdir}/ml", ml.schema)), rows_of(ml))
+    assert_same_multiset(
+        rows_of(inc.read_folder(spark, f"{workdir}/st", STEP_TRAINER_LANDING)),
+        rows_of(built["step_trainer_trusted"]),
+    )
