@@ -20,7 +20,7 @@ def is_blank(value: Column) -> Column:
     return value.rlike(r"^\s*$")
 
 
-_END_MARK = "\u241eend of line\u241e"
+END_MARK = "\u241eend of line\u241e"
 
 
 def wrapped_parse(value: Column) -> Column:
@@ -28,12 +28,12 @@ def wrapped_parse(value: Column) -> Column:
 
     Blank, truncated and non-JSON text and repeated keys give null.
     """
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END_MARK}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{END_MARK}"]')))
 
 
 def object_of(value: Column, wrapped: Column) -> Column:
     """``map<string, variant>`` of a line holding exactly one JSON object, else null."""
-    single = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK
+    single = F.try_variant_get(wrapped, "$[1]", "string") == END_MARK
     return F.when(single, F.try_variant_get(wrapped, "$[0]", "map<string,variant>"))
 
 
@@ -42,6 +42,19 @@ def parse_object(value: Column) -> Column:
     return object_of(value, wrapped_parse(value))
 
 
+# What stands before a number (no digits outside strings), then the number itself.
+NUMBER = r'(?s)\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def number_texts(value: Column) -> Column:
+    """The object of a line with every number as the text that was sent (``12.50``, ``1e3``)."""
+    return parse_object(F.regexp_replace(value, NUMBER, '$1"$2"'))
+
+
+def is_number(variant_type: Column) -> Column:
+    return variant_type.isin("BIGINT", "DOUBLE") | variant_type.startswith("DECIMAL")
+
+
 def once(*columns: Column) -> Column:
     """Evaluate expressions once per row behind a generator.
 
@@ -122,17 +135,18 @@ _INTEGER_TEXT = r"^-?[0-9]+$"
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
-def variant_parts(v: Column, data_type: DataType, prefix: str) -> list[Column]:
+def variant_parts(v: Column, data_type: DataType, prefix: str, sent: Column) -> list[Column]:
     """The pieces of a variant the readers need, computed once per value.
 
     ``<prefix>_t`` the variant's type text (null when the key is absent),
     ``<prefix>_s`` its text, and ``<prefix>_n`` the value as the declared
-    integer type when it is an integer number in range.
+    integer type when it is an integer number in range.  A number in a text
+    column is taken as ``sent``, its value in :func:`number_texts`.
     """
-    parts = [
-        F.schema_of_variant(v).alias(f"{prefix}_t"),
-        F.try_variant_get(v, "$", "string").alias(f"{prefix}_s"),
-    ]
+    text = F.try_variant_get(v, "$", "string")
+    if isinstance(data_type, StringType):
+        text = F.when(is_number(F.schema_of_variant(v)), F.try_variant_get(sent, "$", "string")).otherwise(text)
+    parts = [F.schema_of_variant(v).alias(f"{prefix}_t"), text.alias(f"{prefix}_s")]
     if isinstance(data_type, (LongType, IntegerType)):
         target = "bigint" if isinstance(data_type, LongType) else "int"
         parts.append(F.try_variant_get(v, "$", target).alias(f"{prefix}_n"))
@@ -153,7 +167,7 @@ def read_value(prefix: str, data_type: DataType, lenient: bool) -> tuple[Column,
     text = F.col(f"{prefix}_s")
     absent = t.isNull() | (t == "VOID")
     is_string = t == "STRING"
-    is_number = t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL")
+    number = is_number(t)
     if isinstance(data_type, (LongType, IntegerType)):
         target = "bigint" if isinstance(data_type, LongType) else "int"
         from_number = F.col(f"{prefix}_n")
@@ -166,11 +180,11 @@ def read_value(prefix: str, data_type: DataType, lenient: bool) -> tuple[Column,
             value = F.coalesce(F.when(number_ok, from_number), from_text)
             fits = absent | number_ok | from_text.isNotNull()
     elif isinstance(data_type, FloatType):
-        ok = is_number if lenient else (is_number | (is_string & text.rlike(_DECIMAL_TEXT)))
+        ok = number if lenient else (number | (is_string & text.rlike(_DECIMAL_TEXT)))
         value = F.when(ok, text.try_cast("float"))
         fits = absent | ok
     elif isinstance(data_type, StringType):
-        ok = is_string if lenient else (is_string | is_number)
+        ok = is_string if lenient else (is_string | number)
         value = F.when(ok, text)
         fits = absent | ok
     else:

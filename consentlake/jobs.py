@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from .operators import mirror
-from .operators.skew import find_hot_keys
+from .operators.skew import find_hot_keys, salt_loads
 from .plans import customers as customer_versions
-from .plans import incremental_lake, ingest, lake, model, reports, zones
+from .plans import features, incremental_lake, ingest, lake, model, reports, zones
 from .schemas import (
     ACCELEROMETER_LANDING,
     CUSTOMER_CURATED_COLUMNS,
@@ -118,6 +118,17 @@ def machine_learning_curated_deidentified(spark: SparkSession, source_dir: str)
     return written.frame
 
 
+def training_feature_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Motion and distance per user, device and second, written to a folder of their own."""
+    customers, accel, steps = read_landing(spark, source_dir)
+    root, database = _fresh_lake(spark, "training-features")
+    pairs = zones.all_zones(customers, accel, steps, *zones.landing_hot_keys(accel, steps))["machine_learning_curated"]
+    windows = features.training_feature_windows(pairs)
+    return write_table(
+        spark, windows, database, "training_feature_windows", f"{root}/machine_learning/features", "parquet"
+    ).frame
+
+
 def machine_learning_curated_latest_consent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Zones rebuilt from each customer's latest record, so withdrawals drop out."""
     customers, accel, steps = read_landing(spark, source_dir)
@@ -190,6 +201,16 @@ def reading_skew_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.reading_skew_report(read_table(spark, source_dir, "accelerometer_landing"))
 
 
+def hot_key_salting_audit(spark: SparkSession, source_dir: str, tasks: int = 200) -> DataFrame:
+    """Rows per salted slice of the hot users and devices, to check that no task holds a large share."""
+    feeds = {"accelerometer": "user", "step_trainer": "serialNumber"}
+    loads = [
+        salt_loads(read_table(spark, source_dir, f"{feed}_landing"), key, tasks).select(F.lit(feed).alias("feed"), "*")
+        for feed, key in feeds.items()
+    ]
+    return loads[0].unionByName(loads[1])
+
+
 def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts at all eight stages, landing through curated, for the run log."""
     customers, accel, steps = read_landing(spark, source_dir)

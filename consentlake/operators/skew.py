@@ -11,8 +11,9 @@ key do not satisfy, so the hot keys are also handled explicitly:
    task.  Fewer keys than tasks can exceed that share, so the list is
    bounded at any size of the data;
 2. :func:`salted_join` gives each large-side row of a hot key a salt in
-   ``[0, salts)``, by the key's own number of salts, derived from the row's own values (deterministic, so a
-   retried task reproduces it) and repeats the small side's rows of those
+   ``[0, salts)``, by the key's own number of salts, derived from the row's place in its
+   files (so a retried task reproduces it: the large side is read from files, not from a
+   shuffle) and repeats the small side's rows of those
    keys once per salt.  Non-hot keys keep salt 0 and one copy.
 
 Salting never changes a result: every large row still meets exactly the
@@ -24,8 +25,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,29 +50,55 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys()
 
 
-def find_hot_keys(df: DataFrame, key: str, min_rows: int | None = None) -> HotKeys:
-    """The keys with more than ``min_rows`` rows, by default an even share of one shuffle task.
+def find_hot_keys(df: DataFrame, key: str, min_rows: int | None = None, tasks: int | None = None) -> HotKeys:
+    """The keys with more than ``min_rows`` rows, by default an even share of one of ``tasks`` (the shuffle's).
 
     Reads only the key column; the per-key counts are combined map-side, so
     the hot key itself costs one row per task before the shuffle.  Each key
     gets as many salts as it holds shares.
     """
     if min_rows is None:
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        min_rows = max(1, math.ceil(df.count() / tasks))
+        tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = Fraction(max(df.count(), 1), tasks)
+    else:
+        share = Fraction(min_rows)
     counts = (
         df.where(df[key].isNotNull())
         .groupBy(df[key].alias("k"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > min_rows)
+        .where(F.col("n") > math.floor(share))
         .orderBy(F.col("n").desc(), "k")
         .collect()
     )
-    return HotKeys(tuple(r["k"] for r in counts), tuple(math.ceil(r["n"] / min_rows) for r in counts))
+    return HotKeys(tuple(r["k"] for r in counts), tuple(math.ceil(r["n"] / share) for r in counts))
 
 
 def _salt_large(df: DataFrame, key: Column, hot: HotKeys) -> Column:
-    return F.coalesce(F.pmod(F.xxhash64(*[df[c] for c in df.columns]), hot.salts_of(key)), F.lit(0)).cast("int")
+    """A row's salt from its place in the files, so that equal rows spread too; in a stream, from its values."""
+    place = F.xxhash64(*[df[c] for c in df.columns]) if df.isStreaming else F.xxhash64(F.monotonically_increasing_id())
+    return F.coalesce(F.pmod(place, hot.salts_of(key)), F.lit(0)).cast("int")
+
+
+def salt_loads(df: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Rows in each salted slice of the hot keys, as :func:`salted_join` deals them over ``tasks``.
+
+    Columns: key, slice (from 0), key_rows, slices, rows, and share (of all rows of ``df``).
+    """
+    hot, total = find_hot_keys(df, key, tasks=tasks), df.count()
+    spark = df.sparkSession
+    slices = spark.createDataFrame(list(zip(hot.values, hot.salts, strict=True)), "key string, slices int")
+    slices = slices.select("key", "slices", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+    rows = df.select(df[key].alias("key"), (_salt_large(df, df[key], hot) if hot else F.lit(0)).alias("slice"))
+    rows = rows.where(F.col("key").isin(list(hot.values))).groupBy("key", "slice").agg(F.count(F.lit(1)).alias("rows"))
+    found = F.coalesce("rows", F.lit(0))
+    return slices.join(rows, ["key", "slice"], "left").select(
+        "key",
+        "slice",
+        F.sum(found).over(Window.partitionBy("key")).alias("key_rows"),
+        "slices",
+        found.alias("rows"),
+        (found / max(total, 1)).alias("share"),
+    )
 
 
 def _salt_small(key: Column, hot: HotKeys) -> Column:

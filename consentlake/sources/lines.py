@@ -29,6 +29,7 @@ from ..functions.json import (
     json_type,
     normalize_key,
     normalize_object,
+    number_texts,
     object_of,
     once,
     read_value,
@@ -92,7 +93,9 @@ def typed_rows(parsed: DataFrame, schema: StructType, normalized: bool, lenient:
             *[
                 part
                 for i, f in enumerate(schema.fields)
-                for part in variant_parts(F.col(f"_v{i}"), f.dataType, f"_p{i}")
+                for part in variant_parts(
+                    F.col(f"_v{i}"), f.dataType, f"_p{i}", normalize_object(number_texts(F.col("value")))[f.name.lower()]
+                )
             ]
         ),
     )
@@ -149,7 +152,12 @@ def classify_typed(lines: DataFrame) -> DataFrame:
             *[
                 part
                 for entity, i, f in fields
-                for part in variant_parts(F.col(f"_v_{entity}_{i}"), f.dataType, f"_p_{entity}_{i}")
+                for part in variant_parts(
+                    F.col(f"_v_{entity}_{i}"),
+                    f.dataType,
+                    f"_p_{entity}_{i}",
+                    normalize_object(number_texts(F.col("value")))[f.name.lower()],
+                )
             ]
         ),
     )
@@ -323,17 +331,6 @@ def approx_distinct_values(lines: DataFrame, lg_config_k: int = 14) -> DataFrame
     return wide.select(F.inline(F.array(*pairs)))
 
 
-def line_report(lines: DataFrame) -> DataFrame:
-    """Per delivered file: entity and counts of all, good, malformed and blank lines."""
-    classes = classify_lines(lines)
-    return classes.groupBy("object_key", "entity").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("class") == "good").alias("good"),
-        F.count_if(F.col("class") == "malformed").alias("malformed"),
-        F.count_if(F.col("class") == "blank").alias("blank"),
-    )
-
-
 # SQL statements (DuckDB JSON functions) of the field profile and the schema
 # found in the files, over a view named landing_lines.
 _KEY_TYPES_SQL = """

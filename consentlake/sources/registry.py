@@ -11,10 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from .catalog import ensure_database, quote
+from ..functions.json import END_MARK, NUMBER
+from .catalog import declare_table, ensure_database, quote, table_columns
 from .lines import DISCOVER_SCHEMA_SQL
 
+_LINES = StructType([StructField("value", StringType())])
+
 
 def crawled(registered: DataFrame) -> DataFrame:
     """Registered columns of crawled tables."""
@@ -79,6 +83,38 @@ def evolve_schema(registered: DataFrame, found: DataFrame) -> DataFrame:
     return existing.unionByName(added)
 
 
+def _crawled_select(files: str, columns: dict[str, str]) -> str:
+    """SQL for typed rows of a folder's lines: any spelling of a key, each line that is one JSON object.
+
+    Of several keys that are one column, the first in the object counts.  Numbers
+    in text columns are taken as sent.
+    """
+
+    def value(name: str, data_type: str) -> str:
+        at = "get({0}_values, array_position({0}_keys, '" + name.replace("\\", "\\\\").replace("'", "\\'") + "') - 1)"
+        found = at.format("line")
+        text = f"try_variant_get({found}, '$', '{data_type}')"
+        if data_type == "string":
+            number = f"schema_of_variant({found}) RLIKE '^(BIGINT|DOUBLE|DECIMAL)'"
+            text = f"CASE WHEN {number} THEN try_variant_get({at.format('sent')}, '$', 'string') ELSE {text} END"
+        return f"{text} AS {quote(name)}"
+
+    def parts(name: str) -> str:
+        keys = f"split(lower(replace(array_join(map_keys({name}), '\\u0001'), '.', '_')), '\\u0001')"
+        return f"{keys} AS {name}_keys, map_values({name}) AS {name}_values"
+
+    def parsed(text: str, name: str) -> str:
+        whole = f"try_parse_json(concat('[', {text}, ',\"{END_MARK}\"]'))"
+        one = f"try_variant_get({whole}, '$[1]', 'string') = '{END_MARK}'"
+        return f"CASE WHEN {one} THEN try_variant_get({whole}, '$[0]', 'map<string,variant>') END AS {name}"
+
+    sent = f"regexp_replace(value, r'{NUMBER}', '$1\"$2\"')"
+    return (
+        f"SELECT {', '.join(value(*c) for c in columns.items())} FROM (SELECT {parts('line')}, {parts('sent')} "
+        f"FROM (SELECT {parsed('value', 'line')}, {parsed(sent, 'sent')} FROM {files}) WHERE line IS NOT NULL)"
+    )
+
+
 def register_discovered(
     spark: SparkSession,
     discovered: DataFrame,
@@ -87,31 +123,24 @@ def register_discovered(
     prefix: str = "raw_",
     suffix: str = "_landing",
 ) -> None:
-    """Register (or widen) one JSON table per landing folder with the found columns.
+    """Register (or widen) one table per landing folder with the found columns.
 
-    An existing table keeps every registered column, including those the
-    files no longer carry; only new columns are added.
+    The table is a view that reads the folder's lines with the found types.  An
+    existing one keeps every registered column, including those the files no
+    longer carry; only new columns are added.
     """
     ensure_database(spark, database)
     schema_rows = discovered.orderBy("table_name", "column_name").collect()
     for entity, folder in folders.items():
         table = f"{prefix}{entity}{suffix}"
-        cols = [(r.column_name, r.data_type) for r in schema_rows if r.table_name == table]
-        if not cols:
+        found = {r.column_name: r.data_type for r in schema_rows if r.table_name == table}
+        if not found:
             continue
-        fq = f"{quote(database)}.{quote(table)}"
         if spark.catalog.tableExists(f"{database}.{table}"):
-            known = {f.name.lower() for f in spark.table(fq).schema.fields}
-            new = [(c, t) for c, t in cols if c.lower() not in known]
-            if new:
-                spec = ", ".join(f"{quote(c)} {t}" for c, t in new)
-                spark.sql(f"ALTER TABLE {fq} ADD COLUMNS ({spec})")
-        else:
-            spec = ", ".join(f"{quote(c)} {t}" for c, t in cols)
-            spark.sql(
-                f"CREATE TABLE {fq} ({spec}) USING json "
-                f"OPTIONS ('recursiveFileLookup' 'true') LOCATION '{folder}'"
-            )
+            found = found | dict(table_columns(spark, database, table))
+        declare_table(spark, database, f"{table}_lines", _LINES, folder, "text", if_not_exists=True)
+        files = f"{quote(database)}.{quote(table + '_lines')}"
+        spark.sql(f"CREATE OR REPLACE VIEW {quote(database)}.{quote(table)} AS {_crawled_select(files, found)}")
 
 
 # SQL statements over views registered_columns and landing_lines; ``found`` is

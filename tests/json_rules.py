@@ -13,6 +13,24 @@ DECIMAL_TEXT = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 RANGES = {"bigint": (-(2**63), 2**63 - 1), "int": (-(2**31), 2**31 - 1)}
 
 
+class Whole(int):
+    """An integer that remembers how it was written."""
+
+    def __new__(cls, text: str):
+        self = super().__new__(cls, text)
+        self.text = text
+        return self
+
+
+class Fraction(float):
+    """A number with a fraction or exponent that remembers how it was written."""
+
+    def __new__(cls, text: str):
+        self = super().__new__(cls, text)
+        self.text = text
+        return self
+
+
 class Bad(Exception):
     pass
 
@@ -31,7 +49,7 @@ def _constant(name):
 def parse(value: str):
     """The object of a line, or None when it is not exactly one JSON object."""
     try:
-        obj = json.loads(value, object_pairs_hook=_pairs, parse_constant=_constant)
+        obj = json.loads(value, object_pairs_hook=_pairs, parse_constant=_constant, parse_int=Whole, parse_float=Fraction)
     except (ValueError, Bad):
         return None
     return obj if isinstance(obj, dict) else None
@@ -74,7 +92,7 @@ def _fit(v, declared: str, lenient: bool):
     if t == "string":
         return True, v
     if not lenient and t in ("bigint", "double"):
-        return True, str(v)
+        return True, v.text
     return False, None
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from consentlake.schemas import LANDING_SCHEMAS
 from consentlake.sources import lines as L
+from consentlake.sources import registry
 
 from . import json_rules
+from .compare import assert_same_multiset, rows_of
 from .conftest import data_dir
 
 # Made-up lines for the test: good, case variants, dotted keys, text numbers,
@@ -144,3 +146,32 @@ def test_strict_load_refuses_and_writes_nothing(spark, workdir):
     assert not os.path.exists(target)
     good = df.where(F.col("line_no").isin(1, 2, 7, 8))
     assert L.strict_load(good, "accelerometer", target) == 2
+
+
+def test_crawled_tables_hold_what_the_lines_hold(spark, workdir):
+    # Lines made up for this test: spellings of one key, numbers as text, text as numbers, broken lines.
+    sent = [
+        ("step_trainer", '{"sensorReadingTime": 5, "meta.source": "a", "Code": 12.50}'),
+        ("step_trainer", '{"SENSORREADINGTIME": 6, "code": "x \\" 1: 2"}\t'),
+        ("step_trainer", '{"sensorReadingTime": 7, "code": -0}'),
+        ("step_trainer", '{"sensorReadingTime": 8}]}'),
+        ("step_trainer", "  "),
+        ("customer", '{"email": "a", "phone": 1e3}'),
+        ("customer", '{"email": null, "phone": "07", "tags": ["b", 1]}'),
+    ]
+    rows = [(f"{entity}/landing/2024/01/01/f.json", i, value) for i, (entity, value) in enumerate(sent)]
+    lines_df = spark.createDataFrame(rows, "object_key string, line_no bigint, value string")
+    folders = L.land_raw_lines(lines_df, f"{workdir}/crawl")
+    for _ in range(2):  # registering again keeps the tables
+        registry.register_discovered(spark, L.discover_schema(lines_df), "crawl_values_test", folders)
+    steps = spark.table("crawl_values_test.raw_step_trainer_landing").select("sensorreadingtime", "meta_source", "code")
+    assert_same_multiset(rows_of(steps), [(5, "a", "12.50"), (6, None, 'x " 1: 2'), (7, None, "-0")])
+    customers = spark.table("crawl_values_test.raw_customer_landing").select("email", "phone", "tags")
+    assert_same_multiset(rows_of(customers), [("a", "1e3", None), (None, "07", '["b",1]')])
+
+
+def test_numbers_in_text_columns_keep_their_spelling(spark):
+    rows = [("customer/landing/f.json", i, f'{{"phone": {n}}}') for i, n in enumerate(("12.50", "1e3", "555.0", "-0", '"7"'))]
+    lines_df = spark.createDataFrame(rows, "object_key string, line_no bigint, value string")
+    read = L.read_lines(lines_df, "customer", "normalized").orderBy("line_no").collect()
+    assert [r["phone"] for r in read] == ["12.50", "1e3", "555.0", "-0", "7"]
