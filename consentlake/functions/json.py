@@ -135,31 +135,30 @@ _INTEGER_TEXT = r"^-?[0-9]+$"
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
-def variant_parts(v: Column, data_type: DataType, prefix: str, sent: Column) -> list[Column]:
+def variant_parts(v: Column, data_type: DataType, prefix: str) -> list[Column]:
     """The pieces of a variant the readers need, computed once per value.
 
     ``<prefix>_t`` the variant's type text (null when the key is absent),
     ``<prefix>_s`` its text, and ``<prefix>_n`` the value as the declared
-    integer type when it is an integer number in range.  A number in a text
-    column is taken as ``sent``, its value in :func:`number_texts`.
+    integer type when it is an integer number in range.
     """
-    text = F.try_variant_get(v, "$", "string")
-    if isinstance(data_type, StringType):
-        text = F.when(is_number(F.schema_of_variant(v)), F.try_variant_get(sent, "$", "string")).otherwise(text)
-    parts = [F.schema_of_variant(v).alias(f"{prefix}_t"), text.alias(f"{prefix}_s")]
+    parts = [
+        F.schema_of_variant(v).alias(f"{prefix}_t"),
+        F.try_variant_get(v, "$", "string").alias(f"{prefix}_s"),
+    ]
     if isinstance(data_type, (LongType, IntegerType)):
         target = "bigint" if isinstance(data_type, LongType) else "int"
         parts.append(F.try_variant_get(v, "$", target).alias(f"{prefix}_n"))
     return parts
 
 
-def read_value(prefix: str, data_type: DataType, lenient: bool) -> tuple[Column, Column]:
+def read_value(prefix: str, data_type: DataType, lenient: bool, sent: Column) -> tuple[Column, Column]:
     """(value, fits) from the parts of :func:`variant_parts` against a declared type.
 
     Declared rules (``lenient=False``): integers from integer numbers in
     range or from strings of digits with an optional minus; floats from any
     number or a string holding a decimal number, rounded to the nearest
-    float; strings from strings, or a number's text.  Lenient rules accept
+    float; strings from strings, or a number as ``sent``.  Lenient rules accept
     only the JSON type itself: a string for text, an integer number for
     integers, any number for floats.  A missing key or JSON null fits as null.
     """
@@ -185,7 +184,7 @@ def read_value(prefix: str, data_type: DataType, lenient: bool) -> tuple[Column,
         fits = absent | ok
     elif isinstance(data_type, StringType):
         ok = is_string if lenient else (is_string | number)
-        value = F.when(ok, text)
+        value = F.when(ok, F.when(number, F.try_variant_get(sent, "$", "string")).otherwise(text))
         fits = absent | ok
     else:
         raise TypeError(f"unsupported declared type {data_type}")

@@ -21,11 +21,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from ..functions.columns import first_path_segment
 from ..functions.json import (
     is_blank,
+    is_number,
     json_type,
     normalize_key,
     normalize_object,
@@ -65,6 +66,16 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_sent_numbers(staged: DataFrame, text_types: list[str]) -> DataFrame:
+    """Add ``_sent``, the object with numbers as they were sent, for lines with a number in a text column.
+
+    ``text_types`` names the columns with the value types of the text columns.
+    """
+    needed = F.array_contains(F.array(*[F.coalesce(is_number(F.col(t)), F.lit(False)) for t in text_types]), True)
+    raw = staged.select("*", once(F.when(needed, number_texts(F.col("value"))).alias("_raw")))
+    return raw.select("*", once(normalize_object(F.col("_raw")).alias("_sent"))).drop("_raw")
+
+
 def typed_rows(parsed: DataFrame, schema: StructType, normalized: bool, lenient: bool) -> DataFrame:
     """Parsed lines with typed columns of ``schema`` and a ``good`` flag.
 
@@ -93,15 +104,14 @@ def typed_rows(parsed: DataFrame, schema: StructType, normalized: bool, lenient:
             *[
                 part
                 for i, f in enumerate(schema.fields)
-                for part in variant_parts(
-                    F.col(f"_v{i}"), f.dataType, f"_p{i}", normalize_object(number_texts(F.col("value")))[f.name.lower()]
-                )
+                for part in variant_parts(F.col(f"_v{i}"), f.dataType, f"_p{i}")
             ]
         ),
     )
+    staged = with_sent_numbers(staged, [f"_p{i}_t" for i, f in enumerate(schema.fields) if f.dataType == StringType()])
     values, good = [], F.col("_object_ok")
     for i, f in enumerate(schema.fields):
-        value, fit = read_value(f"_p{i}", f.dataType, lenient)
+        value, fit = read_value(f"_p{i}", f.dataType, lenient, F.col("_sent")[f.name.lower()])
         values.append(value.alias(f.name))
         good = good & fit
     return staged.select(
@@ -152,22 +162,18 @@ def classify_typed(lines: DataFrame) -> DataFrame:
             *[
                 part
                 for entity, i, f in fields
-                for part in variant_parts(
-                    F.col(f"_v_{entity}_{i}"),
-                    f.dataType,
-                    f"_p_{entity}_{i}",
-                    normalize_object(number_texts(F.col("value")))[f.name.lower()],
-                )
+                for part in variant_parts(F.col(f"_v_{entity}_{i}"), f.dataType, f"_p_{entity}_{i}")
             ]
         ),
     )
+    staged = with_sent_numbers(staged, [f"_p_{e}_{i}_t" for e, i, f in fields if f.dataType == StringType()])
     good = None
     values: dict[str, list] = {}
     types = {}
     for entity, schema in LANDING_SCHEMAS.items():
         fits = F.col("_object_ok")
         for i, f in enumerate(schema.fields):
-            value, fit = read_value(f"_p_{entity}_{i}", f.dataType, lenient=False)
+            value, fit = read_value(f"_p_{entity}_{i}", f.dataType, False, F.col("_sent")[f.name.lower()])
             values.setdefault(f.name, []).append(value)
             types[f.name] = f.dataType
             fits = fits & fit
@@ -305,7 +311,7 @@ def approx_distinct_values(lines: DataFrame, lg_config_k: int = 14) -> DataFrame
     binary buffers merged map-side, so no value list is ever shuffled.
     Floats compare by value (-0.0 counts as 0.0).
     """
-    from pyspark.sql.types import FloatType, StringType
+    from pyspark.sql.types import FloatType
 
     typed = classify_typed(lines).where(F.col("class") == "good")
     sketches = []
