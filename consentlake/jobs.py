@@ -20,7 +20,18 @@ from pyspark.sql.types import StringType
 from .operators import mirror
 from .operators.skew import find_hot_keys, salt_loads
 from .plans import customers as customer_versions
-from .plans import features, incremental_lake, ingest, lake, model, reports, zones
+from .plans import (
+    consent_history,
+    erasure,
+    features,
+    folder_check,
+    incremental_lake,
+    ingest,
+    lake,
+    model,
+    reports,
+    zones,
+)
 from .schemas import (
     ACCELEROMETER_LANDING,
     CUSTOMER_CURATED_COLUMNS,
@@ -102,6 +113,28 @@ def build_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.build_lake(spark, customers, accel, steps, root, database)
 
 
+def verify_zone_folders(
+    spark: SparkSession, source_dir: str, root: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Build the lake, then compare each zone folder, read as plain JSON files, with its table."""
+    customers, accel, steps = read_landing(spark, source_dir)
+    root, database = _fresh_lake(spark, "lake-folders", root, database)
+    return folder_check.check_folders(lake.write_zones(spark, customers, accel, steps, root, database))
+
+
+def withdrawn_customer_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write a lake without the customers who withdrew research consent; rows erased per landing table."""
+    customers, accel, steps = read_landing(spark, source_dir)
+    return erasure.erase_withdrawn(spark, customers, accel, steps, *_fresh_lake(spark, "lake-erasure"))
+
+
+def consent_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The periods in which each customer's research consent stood, with the readings taken in each."""
+    customers, accel, _ = read_landing(spark, source_dir)
+    periods = consent_history.consent_periods(customers)
+    return consent_history.readings_in_periods(periods, accel, find_hot_keys(accel, "user"))
+
+
 def machine_learning_curated_deidentified(spark: SparkSession, source_dir: str) -> DataFrame:
     """The training table without personal columns, written to its own folder."""
     customers, accel, steps = read_landing(spark, source_dir)

@@ -54,7 +54,7 @@ def publish(
     return write_table(spark, df, database, table, path, fmt, "overwrite")
 
 
-def build_lake(
+def write_zones(
     spark: SparkSession,
     customers: DataFrame,
     accel: DataFrame,
@@ -64,8 +64,8 @@ def build_lake(
     fmt: str = "json",
     latest_consent: bool = False,
     hot_keys: bool = True,
-) -> DataFrame:
-    """Write the five zone tables and return (table_name, rows) for each.
+) -> dict[str, Written]:
+    """Write and register the five zone tables; each table's folder, rows and frame by its name.
 
     Each run writes its zone folders below a new build folder and points the
     catalog tables to them, so a rerun over the same inputs replaces each
@@ -119,9 +119,21 @@ def build_lake(
         fmt,
         version,
     )
-    return spark.createDataFrame(
-        [(name, w.rows) for name, w in written.items()], ROW_COUNT_SCHEMA
-    )
+    return written
+
+
+def build_lake(
+    spark: SparkSession,
+    customers: DataFrame,
+    accel: DataFrame,
+    steps: DataFrame,
+    root: str,
+    database: str = "consentlake",
+    **options,
+) -> DataFrame:
+    """Write the five zone tables (with the options of :func:`write_zones`); (table_name, rows) for each."""
+    written = write_zones(spark, customers, accel, steps, root, database, **options)
+    return spark.createDataFrame([(name, w.rows) for name, w in written.items()], ROW_COUNT_SCHEMA)
 
 
 # SQL statement of the result: rows per zone table after a build, over the landing views.
