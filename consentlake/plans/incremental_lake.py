@@ -8,7 +8,7 @@ feeds that only grow.  So it adds, per zone,
   of the customers that are new;
 * curated customers: those that now have a reading for the first time, and new records;
 * training pairs: those in which a reading or a customer is new.  Both kinds of readings
-  are stored by day, and the partners of new readings are sought on their days only.
+  are stored by week, and the partners of new readings are sought in their weeks only.
 
 Each zone is stored as ``zones/<zone>/run=<number>/``.  One row in the run log, written
 last, makes a run visible, with how far it has read each feed.  A run that was stopped
@@ -44,16 +44,16 @@ _LOG_SCHEMA = StructType(
     + [StructField(f"{zone}_{what}", LongType()) for zone in ZONES for what in ("rows", "added")]
 )
 _TIMES = {"accelerometer_trusted": "timestamp", "step_trainer_trusted": "sensorReadingTime"}
-_DAY_MS, _LAST_DAY = 86_400_000, 47_482
+_WEEK_MS, _LAST_WEEK = 7 * 86_400_000, 6_783
 
 
-def _day(time: Column) -> Column:
-    """The UTC day of an epoch time in milliseconds; -1 for null and for days outside 1970 to 2099.
+def _week(time: Column) -> Column:
+    """The week, counted from 1970-01-01, of an epoch time in milliseconds; -1 for null and for times outside 1970 to 2099.
 
-    This bounds the number of day folders, whatever times the readings carry.
+    This bounds the number of week folders, whatever times the readings carry.
     """
-    day = F.floor(time / _DAY_MS)
-    return F.when(day.between(0, _LAST_DAY), day).otherwise(F.lit(-1)).cast("int")
+    week = F.floor(time / _WEEK_MS)
+    return F.when(week.between(0, _LAST_WEEK), week).otherwise(F.lit(-1)).cast("int")
 
 
 def _read_or_none(spark: SparkSession, schema: StructType, path: str) -> DataFrame | None:
@@ -97,25 +97,25 @@ def last_run(spark: SparkSession, root: str):
     return None if log is None else log.orderBy(F.col("run").desc()).first()
 
 
-def _zone(spark: SparkSession, root: str, zone: str, runs: Column, days: list[int] | None = None) -> DataFrame:
-    """A zone's rows from some runs, and from some days for the zones stored by day."""
-    parts = [StructField(name, IntegerType()) for name in ("run", "day")[: 1 + (zone in _TIMES)]]
+def _zone(spark: SparkSession, root: str, zone: str, runs: Column, weeks: list[int] | None = None) -> DataFrame:
+    """A zone's rows from some runs, and from some weeks for the zones stored by week."""
+    parts = [StructField(name, IntegerType()) for name in ("run", "week")[: 1 + (zone in _TIMES)]]
     rows = _read_or_none(spark, StructType(ZONE_SCHEMAS[zone].fields + parts), f"{root}/zones/{zone}")
     if rows is None:
         return spark.createDataFrame([], ZONE_SCHEMAS[zone])
     rows = rows.where(runs)
-    return (rows if days is None else rows.where(F.col("day").isin(days))).select(*ZONE_SCHEMAS[zone].fieldNames())
+    return (rows if weeks is None else rows.where(F.col("week").isin(weeks))).select(*ZONE_SCHEMAS[zone].fieldNames())
 
 
 def _write_zone(df: DataFrame, root: str, zone: str, run: int) -> int:
     seen = Observation(f"{zone}_{run}")
     df = df.select(*ZONE_SCHEMAS[zone].fieldNames())
     if zone in _TIMES:
-        # full files for each day; the planner splits days that are large
-        df = df.withColumn("day", _day(F.col(_TIMES[zone]))).hint("rebalance", F.col("day"))
+        # full files for each week; the planner splits weeks that are large
+        df = df.withColumn("week", _week(F.col(_TIMES[zone]))).hint("rebalance", F.col("week"))
     # Counted last: the planner drops all that stands before an exchange without rows.
     writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-    (writer.partitionBy("day") if zone in _TIMES else writer).parquet(f"{root}/zones/{zone}/run={run}")
+    (writer.partitionBy("week") if zone in _TIMES else writer).parquet(f"{root}/zones/{zone}/run={run}")
     return int(seen.get["rows"])
 
 
@@ -164,24 +164,24 @@ def _add(spark: SparkSession, root: str, run: int, read: Reader, last, upto: dic
         parts.append(zones.customer_curated(zone("customer_trusted", this), zone("accelerometer_trusted", until_now)))
     new_curated = write("customer_curated", parts)
 
-    def days(name: str) -> list[int]:
-        """The days of this run's readings: at most as many as the calendar has."""
-        rows = zone(name, this).select(_day(F.col(_TIMES[name])).alias("day")).distinct().collect()
-        return [r["day"] for r in rows]
+    def weeks(name: str) -> list[int]:
+        """The weeks of this run's readings: at most as many as the calendar has."""
+        rows = zone(name, this).select(_week(F.col(_TIMES[name])).alias("week")).distinct().collect()
+        return [r["week"] for r in rows]
 
     def pairs(steps: DataFrame, accel: DataFrame, owners: DataFrame) -> DataFrame:
         return zones.machine_learning_curated(steps, accel, owners, find_hot_keys(accel, "user"))
 
     parts = [spark.createDataFrame([], ZONE_SCHEMAS["machine_learning_curated"])]
     if new_accel:
-        partners = zone("step_trainer_trusted", until_now, days("accelerometer_trusted"))
+        partners = zone("step_trainer_trusted", until_now, weeks("accelerometer_trusted"))
         parts.append(pairs(partners, zone("accelerometer_trusted", this), zone("customer_curated", until_now)))
     if last is not None and new_curated:
         parts.append(
             pairs(zone("step_trainer_trusted", until_now), zone("accelerometer_trusted", earlier), zone("customer_curated", this))
         )
     if last is not None and new_steps:
-        partners = zone("accelerometer_trusted", earlier, days("step_trainer_trusted"))
+        partners = zone("accelerometer_trusted", earlier, weeks("step_trainer_trusted"))
         parts.append(pairs(zone("step_trainer_trusted", this), partners, zone("customer_curated", earlier)))
     write("machine_learning_curated", parts)
     return added
@@ -189,7 +189,7 @@ def _add(spark: SparkSession, root: str, run: int, read: Reader, last, upto: dic
 
 def _register(spark: SparkSession, root: str, database: str, run: int) -> None:
     for zone, schema in ZONE_SCHEMAS.items():
-        parts = {"run": "int"} | ({"day": "int"} if zone in _TIMES else {})
+        parts = {"run": "int"} | ({"week": "int"} if zone in _TIMES else {})
         register_partitioned_view(spark, database, zone, schema, "parquet", f"{root}/zones/{zone}", parts, f"run <= {run}")
 
 
