@@ -3,8 +3,10 @@
 A text is cut into short phrases at places that depend only on the few characters
 around them, found by deterministic coin tossing.  The phrases' names, hashes of
 what they hold, are cut into phrases again, level upon level.  Equal passages thus
-get equal phrases, except at their edges, wherever they stand.  The fingerprint
-keeps the smallest hashes of the phrase names of one level and those above it.
+get equal phrases, except at their edges, wherever they stand.  A text's signature
+has the hashes of all phrase names of one level and those above it, so that texts
+of any length show the passages they share.  The fingerprint, a digest of fixed
+size for the likeness of whole texts, keeps the smallest of them.
 """
 
 from __future__ import annotations
@@ -56,8 +58,8 @@ def _cut(names: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return phrase, first[at]
 
 
-def fingerprints(texts: list[bytes]) -> list[str]:
-    """A fingerprint of each text: up to 64 hashes of 8 hexadecimal digits, in order; empty for an empty text."""
+def signatures(texts: list[bytes]) -> list[str]:
+    """The phrases of each text: all their hashes, of 8 hexadecimal digits each, in order; empty for an empty text."""
     out = [""] * len(texts)
     full = [i for i, text in enumerate(texts) if text]
     if not full:
@@ -79,10 +81,20 @@ def fingerprints(texts: list[bytes]) -> list[str]:
     keys = np.unique((text.astype(np.uint64) << np.uint64(32)) | short)
     cuts = np.searchsorted(keys, np.arange(len(full) + 1, dtype=np.uint64) << np.uint64(32))
     for i, a, b in zip(full, cuts[:-1], cuts[1:], strict=True):
-        out[i] = (keys[a : min(b, a + _KEPT)] & np.uint64(0xFFFFFFFF)).astype(">u4").tobytes().hex()
+        out[i] = (keys[a:b] & np.uint64(0xFFFFFFFF)).astype(">u4").tobytes().hex()
     return out
 
 
+def digest(signature: str) -> str:
+    """The fingerprint that a signature gives: its 64 smallest hashes."""
+    return signature[: _KEPT * _DIGITS]
+
+
+def fingerprints(texts: list[bytes]) -> list[str]:
+    """A fingerprint of each text: up to 64 hashes of 8 hexadecimal digits, in order; empty for an empty text."""
+    return [digest(signature) for signature in signatures(texts)]
+
+
 def likeness(a: str, b: str) -> float:
     """The share of phrase names that two texts have in common, 0 to 1, as their fingerprints show it."""
     x, y = ({s[i : i + _DIGITS] for i in range(0, len(s), _DIGITS)} for s in (a, b))
@@ -125,13 +137,13 @@ def _edited(text: str, following: str) -> str:
 def compare_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint each text and an edited one, whose last quarter gives way to the start of the next document by doc_id.
 
-    Returns doc_id, n_chars, edited_sha256, both fingerprints, and the likeness of
-    the text's fingerprint to the edited text's (near_edited) and to the next
+    Returns doc_id, n_chars, edited_sha256, both fingerprints, both signatures
+    (phrases, edited_phrases), and the likeness of the text's fingerprint to the edited text's (near_edited) and to the next
     document's (near_next).  After the last document comes the first.  A null
     text counts as empty.  Rows without an id are left out: they have no place in
     the order.
     """
-    schema = "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    schema = "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, phrases string, edited_phrases string"
 
     def run(batches):
         held: list[tuple] = []
@@ -140,16 +152,17 @@ def compare_edits(docs: DataFrame) -> DataFrame:
             texts = [row[1] for row in held]
             edits = [_edited(a, b) for a, b in zip(texts[:-1], texts[1:], strict=True)]
             encoded = [edit.encode() for edit in edits]
-            own = fingerprints([*(text.encode() for text in texts), *encoded])
+            phrases = signatures([*(text.encode() for text in texts), *encoded])
+            own = [digest(signature) for signature in phrases]
             rows = []
             for i, (doc_id, text, place, guest) in enumerate(held[:-1]):
                 if not guest and held[i + 1][2] == place:
                     edit = own[len(texts) + i]
-                    rows.append((doc_id, len(text), hashlib.sha256(encoded[i]).hexdigest(), own[i], edit, likeness(own[i], edit), likeness(own[i], own[i + 1])))
+                    rows.append((doc_id, len(text), hashlib.sha256(encoded[i]).hexdigest(), own[i], edit, likeness(own[i], edit), likeness(own[i], own[i + 1]), phrases[i], phrases[len(texts) + i]))
             return pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows], kinds)
 
         names = [x.split()[0] for x in schema.split(", ")]
-        kinds = pa.schema(list(zip(names, [pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2], strict=True)))
+        kinds = pa.schema(list(zip(names, [pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2, *[pa.string()] * 2], strict=True)))
         size = 0
         for batch in batches:
             for doc_id, text, place, guest in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):

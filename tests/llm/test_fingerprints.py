@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from consentlake.llm.fingerprints import compare_edits, fingerprints, likeness
+from consentlake.llm.fingerprints import compare_edits, fingerprints, likeness, signatures
 
 
 def made_up_text(rng, words):
@@ -25,6 +25,17 @@ def test_shared_passages_keep_their_phrases():
     assert likeness(own[0], own[4]) < 0.05
 
 
+def test_long_texts_show_a_short_passage_they_share(spark):
+    rng = random.Random(6)
+    a, b, passage = made_up_text(rng, 20000), made_up_text(rng, 20000), made_up_text(rng, 80)
+    rows = spark.createDataFrame([(1, a + passage + b[:1000]), (2, b + passage + a[-1000:][::-1]), (3, made_up_text(rng, 20000))], "doc_id long, text string")
+    one, two, other = ({r.phrases[i : i + 8] for i in range(0, len(r.phrases), 8)} for r in compare_edits(rows).orderBy("doc_id").collect())
+    within = signatures([passage.encode()])[0]
+    within = {within[i : i + 8] for i in range(0, len(within), 8)}
+    assert len(one & two & within) >= len(within) / 2
+    assert not other & within
+
+
 def test_a_fingerprint_depends_on_its_text_alone():
     rng = random.Random(4)
     texts = [b"", b"a", b"ab", b"aaaa", b"a" * 5000, b"abab" * 300, "é日".encode(), *(made_up_text(rng, rng.randint(1, 60)).encode() for _ in range(60))]
