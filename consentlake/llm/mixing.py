@@ -21,10 +21,15 @@ _GROUP = 64
 _UNIT = "struct<size: bigint, doc_id: bigint, fraction: double>"
 
 
+def _key() -> Column:
+    """What a document's copies depend on: its id, or a hash of its content if it has none."""
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("source", "text"))
+
+
 def with_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size, the number of words (0 for a null text)."""
+    """doc_id, source, size, the number of words (0 for a null text), and key, which stands for the id in rows without one."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    return docs.select("doc_id", "source", size.alias("size"))
+    return docs.select("doc_id", "source", size.alias("size"), _key().alias("key"))
 
 
 def source_targets(sized: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -61,7 +66,7 @@ def _pair(state: Column, unit: Column) -> Column:
     held = state["held"]
     a, b = held["fraction"], unit["fraction"]
     both, draw = a + b, _uniform(held["doc_id"], unit["doc_id"])
-    first_is_whole = F.when(both < 1, draw < b / both).otherwise(draw < (1 - b) / (2 - both))
+    first_is_whole = F.when(both < 1, draw * both < b).otherwise(draw < (1 - b) / (2 - both))
     whole, kept = F.when(first_is_whole, held).otherwise(unit), F.when(first_is_whole, unit).otherwise(held)
     done = F.struct(whole["doc_id"].alias("doc_id"), (both >= 1).cast("int").alias("extra"))
     rest = F.struct(kept["size"].alias("size"), kept["doc_id"].alias("doc_id"), F.when(both < 1, both).otherwise(both - 1).alias("fraction"))
@@ -76,16 +81,16 @@ def _round(units: DataFrame, *groups: str | Column) -> DataFrame:
 
 
 def copies(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """The number of copies of each row of `sized` (doc_id, source, size), with its source's size and target.
+    """The number of copies of each row of `sized` (see with_sizes), with its source's size and target.
 
     Reruns give the same copies, however the rows are dealt out: all draws are
-    hashes of ids.  Rows that share an id get the same number.  Sources without
-    words, and empty tables, get no copies.
+    hashes of keys.  Rows that share an id, or have none and the same content, get
+    the same number.  Sources without words, and empty tables, get no copies.
     """
     planned = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     planned = planned.withColumn("whole", F.floor(ratio + 1e-12)).withColumn("fraction", ratio - F.col("whole"))
-    units = planned.filter("fraction > 1e-9").select("source", "size", "doc_id", "fraction")
+    units = planned.filter("fraction > 1e-9").select("source", "size", F.col("key").alias("doc_id"), "fraction")
     scale = F.floor(F.log2(F.col("size") + 1.0) * 2)
     groups, level, done = math.ceil(units.count() / _GROUP), 0, None
     while True:
@@ -98,16 +103,16 @@ def copies(sized: DataFrame, targets: DataFrame) -> DataFrame:
             break
         groups, level = (math.ceil(groups / _GROUP) if groups > 1 else 0), level + 1
     last = units.select("doc_id", (_uniform("doc_id") < F.col("fraction")).cast("int").alias("extra"))
-    extra = done.union(last).groupBy("doc_id").agg(F.max("extra").alias("extra"))
+    extra = done.union(last).groupBy(F.col("doc_id").alias("key")).agg(F.max("extra").alias("extra"))
     number = F.col("whole") + F.coalesce("extra", F.lit(0))
-    return planned.join(extra, "doc_id", "left").select("doc_id", "source", "size", "source_size", "target", number.cast("bigint").alias("copies"))
+    return planned.join(extra, "key", "left").select("doc_id", "source", "size", "source_size", "target", number.cast("bigint").alias("copies"), "key")
 
 
 def mix(docs: DataFrame, **targets) -> DataFrame:
     """The documents, each as often as the mix takes it; the columns stay as they are."""
     sized = stage(with_sizes(docs), "sizes")
-    taken = copies(sized, source_targets(sized, **targets)).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(taken, "doc_id").withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    taken = copies(sized, source_targets(sized, **targets)).filter("copies > 0").groupBy(F.col("key").alias("_key")).agg(F.max("copies").alias("_copies"))
+    repeated = docs.withColumn("_key", _key()).join(taken, "_key").withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     return repeated.select(*docs.columns)
 
 
