@@ -126,14 +126,15 @@ def train(docs: DataFrame, vocabulary: str, per_language: int = 1000, rounds: in
     """Learn piece probabilities from text and lang.
 
     The model is fitted on the driver, on the word counts of about `per_language`
-    texts of each language, chosen by a hash of the text.  Rows without text or lang
-    are left out.  A frame without any gives a model that answers `und`.
+    different texts of each language, chosen by a hash of the text.  Copies of a text
+    count once, so that a language made up of few texts is learned from all of them.
+    Rows without text or lang are left out.  A frame without any gives a model that answers `und`.
     """
     usable = docs.filter("text is not null and lang is not null").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["texts"] for r in usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()}
     rate = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)]) if sizes else F.create_map()
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = usable.filter(draw < rate[F.col("lang")]) if sizes else usable
+    sample = usable.filter(draw < rate[F.col("lang")]).distinct() if sizes else usable
     counts = sample.select("lang", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word")).groupBy("lang", "word").count().toArrow()
     lang = counts.column("lang").combine_chunks().dictionary_encode()
     languages, pieces = sorted(lang.dictionary.to_pylist()), read_pieces(vocabulary)

@@ -42,6 +42,14 @@ def test_forward_pass_sums_all_segmentations():
         assert sums[words.size[at] == 5] == pytest.approx([want])
 
 
+def test_language_with_many_copies_of_few_texts(spark):
+    rows = [(f"{word} wort und satz", "de") for word in ("ein", "kein", "mein") for _ in range(200)] + [(f"the word {'abc'[i % 3]}", "en") for i in range(3)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model, once = (language.train(frame, language.public_vocabulary(), per_language=4) for frame in (docs, docs.distinct()))
+    assert model.languages == ["de", "en"]
+    assert (abs(model.chances - once.chances) < 1e-9).all()
+
+
 def test_language_of_odd_rows(spark):
     rows = [("en", "the cat and the dog"), ("fr", "le chat et le chien"), (None, "x"), ("en", None)] * 5
     docs = spark.createDataFrame(rows, "lang string, text string")
