@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,6 +56,30 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def whole_products(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Inner products of all rows, which hold whole numbers: by floating point where that is exact, else by Python's integers, kept within 64 bits."""
+    most = max(first.shape[1], 1) * np.abs(first).max(initial=0) * np.abs(second).max(initial=0)
+    if most < float(1 << 53):
+        return (first @ second.T).astype(np.int64)
+    whole = np.vectorize(int, otypes=[object])
+    return np.clip(whole(first) @ whole(second).T, -(2**63) + 1, 2**63 - 1).astype(np.int64)
+
+
+def meet(asked: DataFrame, given: DataFrame, keys: list[str], ratio: float, cells: int) -> DataFrame:
+    """Join every row of `asked` with every row of `given` that has the same keys, on a grid of about `cells` cells.
+
+    Rows are blocks of vectors with `ids`.  A block goes to the cells of one row or
+    one column of the grid, not to every task; `ratio`, the size of `asked` to that
+    of `given`, shapes the grid so that the least data moves.
+    """
+    rows = min(max(round(math.sqrt(cells * ratio)), 1), cells)
+    columns = math.ceil(cells / rows)
+    place, every = lambda n, ids: F.pmod(F.xxhash64(ids), F.lit(n)).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asked = asked.withColumn("row", place(rows, "ids")).withColumn("column", every(columns))
+    given = given.withColumn("column", place(columns, "other_ids")).withColumn("row", every(rows))
+    return asked.join(given, ["row", "column", *keys])
+
+
 MIX = np.uint64(0xD6E8FEB86659FD93)
 _BASE = 0x9E3779B97F4A7C15
 _WINDOW = 1 << 20

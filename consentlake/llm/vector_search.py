@@ -14,11 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from consentlake.llm.common import read_table
+from consentlake.llm.common import meet, read_table, whole_products
 
 _QUERIES, _CANDIDATES, _FAN_IN = 1024, 8192, 16
 _BLOCK = "dim int, ids binary, vectors binary"
-_EXACT = float(1 << 53)
 
 
 def _blocks(rows: int):
@@ -50,15 +49,6 @@ def _blocks(rows: int):
     return run
 
 
-def _products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Inner products as integers: by floating point where that is exact, else by Python's integers, kept within 64 bits."""
-    most = max(queries.shape[1], 1) * np.abs(queries).max(initial=0) * np.abs(candidates).max(initial=0)
-    if most < _EXACT:
-        return (queries @ candidates.T).astype(np.int64)
-    whole = np.vectorize(int, otypes=[object])
-    return np.clip(whole(queries) @ whole(candidates).T, -(2**63) + 1, 2**63 - 1).astype(np.int64)
-
-
 def _best(k: int):
     """The best k of each tile for each query; of equal scores, the smaller ids."""
 
@@ -66,7 +56,7 @@ def _best(k: int):
         for batch in batches:
             for row in batch.to_pylist():
                 ids, others = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["other_ids"], np.int64)
-                score = _products(np.frombuffer(row["vectors"]).reshape(len(ids), row["dim"]), np.frombuffer(row["other_vectors"]).reshape(len(others), row["dim"]))
+                score = whole_products(np.frombuffer(row["vectors"]).reshape(len(ids), row["dim"]), np.frombuffer(row["other_vectors"]).reshape(len(others), row["dim"]))
                 free = ids[:, None] != others
                 score[~free] = np.iinfo(np.int64).min
                 n = min(k, len(others))
@@ -88,16 +78,16 @@ def search(queries: DataFrame, candidates: DataFrame, k: int = 20, stripes: int
     neither do rows without an id.  Vectors of different lengths don't meet.
     Repeated candidates are listed each time, repeated queries once.  Scores
     beyond 64 bits are held at the limit.  `stripes` is the number of groups of
-    candidate blocks that are searched apart; it defaults to
-    spark.sql.shuffle.partitions.
+    blocks that are searched apart, by default spark.sql.shuffle.partitions; each
+    holds a share of the queries and a share of the candidates.
     """
     stripes = stripes or int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     usable = F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()
     asked = queries.filter(usable).select("vec_id", "embedding").dropDuplicates(["vec_id"]).mapInArrow(_blocks(_QUERIES), _BLOCK)
-    asked = asked.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))))
     given = candidates.filter(usable).select("vec_id", "embedding").mapInArrow(_blocks(_CANDIDATES), _BLOCK)
-    given = given.select("dim", F.pmod(F.xxhash64("ids"), F.lit(stripes)).cast("int").alias("stripe"), F.col("ids").alias("other_ids"), F.col("vectors").alias("other_vectors"))
-    best = asked.join(given, ["stripe", "dim"]).mapInArrow(_best(k), "stripe int, query_id bigint, vec_id bigint, score bigint")
+    given = given.select("dim", F.col("ids").alias("other_ids"), F.col("vectors").alias("other_vectors"))
+    ratio = queries.filter(usable).count() / max(candidates.filter(usable).count(), 1)
+    best = meet(asked, given, ["dim"], ratio, stripes).withColumnRenamed("column", "stripe").mapInArrow(_best(k), "stripe int, query_id bigint, vec_id bigint, score bigint")
     while True:
         stripes = math.ceil(stripes / _FAN_IN)
         best = best.withColumn("stripe", F.floor(F.col("stripe") / _FAN_IN).cast("int"))
