@@ -27,3 +27,12 @@ def first_path_segment(column: Column | str) -> Column:
     """Text before the first slash (the whole text if there is none)."""
     c = F.col(column) if isinstance(column, str) else column
     return F.substring_index(c, "/", 1)
+
+
+_DAY = 86_400_000_000
+
+
+def next_run(time: Column, hour: int) -> Column:
+    """The first start of a daily run, at ``hour`` UTC, that is not before ``time``; both in epoch microseconds."""
+    start = hour * 3_600_000_000
+    return F.ceil((time - start) / _DAY) * _DAY + start

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import logging
 import re
 import uuid
 
@@ -22,14 +23,17 @@ from .operators.skew import find_hot_keys, salt_loads
 from .plans import customers as customer_versions
 from .plans import (
     consent_history,
+    customer_changes,
     erasure,
     features,
+    file_loads,
     folder_check,
     incremental_lake,
     ingest,
     lake,
     model,
     reports,
+    schema_history,
     zones,
 )
 from .schemas import (
@@ -53,6 +57,9 @@ from .sources.catalog import (
 from .sources.landing import read_landing, read_table, table_path
 from .streaming import incremental as streams
 
+log = logging.getLogger(__name__)
+
+
 def _fresh_lake(
     spark: SparkSession, purpose: str, root: str | None = None, database: str | None = None
 ) -> tuple[str, str]:
@@ -325,8 +332,14 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def landing_lines_strict(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every malformed delivered line under the declared schemas."""
-    return raw_lines.malformed_lines(_lines(spark, source_dir))
+    """Load all delivered lines, or nothing if any is malformed; the malformed lines, none after a load."""
+    root, database = _fresh_lake(spark, "strict-lines")
+    try:
+        file_loads.load_strictly(spark, _lines(spark, source_dir), root, database)
+    except raw_lines.MalformedLines as error:
+        log.warning("%s", error)
+        return error.lines
+    return spark.createDataFrame([], file_loads.MALFORMED_LINES)
 
 
 def accelerometer_lines_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -597,3 +610,34 @@ def scheduled_lake_runs(
         feed: read_table(spark, source_dir, feed.replace("_landing", "_deliveries")) for feed in incremental_lake.FEEDS
     }
     return incremental_lake.run_schedule(spark, deliveries, root, database)
+
+
+def append_files_evolving(
+    spark: SparkSession, source_dir: str, root: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Delivered files appended to landing tables that grow with them; the tables' columns after the load."""
+    root, database = _fresh_lake(spark, "evolving-landing", root, database)
+    return file_loads.append_evolving(spark, _lines(spark, source_dir), root, database)
+
+
+def strict_delivery_loads(
+    spark: SparkSession, source_dir: str, root: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Daily deliveries appended to the landing tables, or refused whole; lines, rows and first fault of each."""
+    root, database = _fresh_lake(spark, "strict-landing", root, database)
+    return file_loads.load_deliveries_strictly(spark, _lines(spark, source_dir), root, database)
+
+
+def customer_change_log(
+    spark: SparkSession, source_dir: str, root: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Each day's delivered customer records merged into the current table; who was added, updated or changed consent."""
+    root, database = _fresh_lake(spark, "customer-changes", root, database)
+    deliveries = read_table(spark, source_dir, "customer_deliveries")
+    return customer_changes.merge_deliveries(spark, deliveries, root, database)
+
+
+def landing_schema_history(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The day on which each column of the landing files first arrived or changed its type."""
+    root = root or new_work_dir(spark, "schema-history")
+    return schema_history.schema_history(schema_history.crawl_new_files(spark, _lines(spark, source_dir), root))

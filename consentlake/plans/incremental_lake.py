@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from ..functions.columns import next_run
 from ..operators.skew import find_hot_keys
 from ..schemas import LANDING_TABLES, ZONE_SCHEMAS
 from ..sources.catalog import register_partitioned_view
@@ -248,8 +249,7 @@ def run_schedule(
     Rows without a time of arrival are never taken; days without new rows have no run.
     """
     root = root.rstrip("/")
-    day, start = 86_400_000_000, hour * 3_600_000_000
-    due = (F.ceil((F.unix_micros("delivered_at") - start) / day) * day + start).alias("due")
+    due = next_run(F.unix_micros("delivered_at"), hour).alias("due")
     last = last_run(spark, root)
     # one row per day: as many as the calendar has
     runs = _union([df.where("delivered_at is not null").select(due) for df in deliveries.values()]).distinct().collect()

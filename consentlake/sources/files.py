@@ -3,18 +3,19 @@
 These wrap the line readers of :mod:`consentlake.sources.lines` for data
 that sits in folders of JSON text files (one object per line) rather than
 in a table of delivered lines.  The object key of a line is its file's
-path; line numbers are not known from a plain text scan, so ``line_no`` is
-null.
+path.  A plain text scan doesn't know line numbers, so ``line_no`` is null;
+:func:`numbered_lines` finds them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..session import new_work_dir
 from . import lines as raw_lines
 from .registry import register_discovered
 
@@ -39,6 +40,28 @@ def text_lines(spark: SparkSession, path: str, folder_name: str | None = None) -
     return text.select(key.alias("object_key"), F.lit(None).cast("bigint").alias("line_no"), "value")
 
 
+def numbered_lines(spark: SparkSession, path: str, work: str, folder_name: str) -> DataFrame:
+    """Lines of the files under ``path`` with their real numbers and times, in the columns of delivered lines.
+
+    Large files are read in parts by several tasks.  A line's number is its place
+    in its part plus the lines of the file's earlier parts.  The lines are written
+    once to the new folder ``work``, so that places and counts stem from one scan.
+    ``folder_name`` is put before each file's path, as its entity.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    key = F.concat(F.lit(f"{folder_name}/"), F.col("_metadata.file_path"))
+    part, time = F.col("_metadata.file_block_start"), F.col("_metadata.file_modification_time")
+    text.select(
+        key.alias("object_key"), part.alias("_part"), F.monotonically_increasing_id().alias("_place"), "value", time.alias("delivered_at")
+    ).write.parquet(work)
+    lines = spark.read.parquet(work)
+    earlier = Window.partitionBy("object_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("object_key", "_part").agg(F.min("_place").alias("_first"), F.count("*").alias("_lines"))
+    parts = parts.select("object_key", "_part", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    numbered = lines.join(parts, ["object_key", "_part"])
+    return numbered.select("object_key", (F.col("_place") + F.col("_shift")).alias("line_no"), "value", "delivered_at")
+
+
 def scan_json_strict(
     spark: SparkSession, path: str, schema: StructType, ignore_malformed: bool = False
 ) -> DataFrame:
@@ -46,15 +69,18 @@ def scan_json_strict(
 
     A malformed line (not one object, a repeated key, a value of the wrong
     type) fails the read, whatever columns are selected later; with
-    ``ignore_malformed`` it is skipped instead.  Blank lines never count.
+    ``ignore_malformed`` it is skipped instead.  Blank lines never count.  The
+    error names the first malformed line by its file and number.
     """
-    rows = raw_lines.typed_rows(
-        raw_lines.parsed_lines(text_lines(spark, path)), schema, normalized=False, lenient=True
-    )
-    if not ignore_malformed:
-        bad = rows.where(~F.col("blank") & ~F.col("good")).limit(1).count()
-        if bad:
-            raise raw_lines.MalformedLines(f"{path}: malformed lines present")
+
+    def typed(lines: DataFrame) -> DataFrame:
+        return raw_lines.typed_rows(raw_lines.parsed_lines(lines), schema, normalized=False, lenient=True)
+
+    rows, malformed = typed(text_lines(spark, path)), ~F.col("blank") & ~F.col("good")
+    if not ignore_malformed and not rows.where(malformed).isEmpty():
+        lines = typed(numbered_lines(spark, path, new_work_dir(spark, "numbered-lines"), "file"))
+        bad = lines.where(malformed).agg(F.min(F.struct("object_key", "line_no")).alias("first")).first()["first"]
+        raise raw_lines.MalformedLines(f"{bad['object_key'].removeprefix('file/')}, line {bad['line_no']} is malformed")
     return rows.where(~F.col("blank") & F.col("good")).select(*schema.fieldNames())
 
 

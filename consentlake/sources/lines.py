@@ -28,6 +28,7 @@ from ..functions.json import (
     is_blank,
     is_number,
     json_type,
+    json_type_of,
     normalize_key,
     normalize_object,
     number_texts,
@@ -43,27 +44,23 @@ LINE_KEY = ["object_key", "line_no"]
 
 
 class MalformedLines(ValueError):
-    """A strict load met malformed lines; nothing was written."""
+    """A strict load met malformed lines, and nothing was loaded; ``lines`` holds them where the load kept them."""
 
+    lines: DataFrame | None = None
 
-def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Lines with ``entity``, ``blank`` and the parsed object map ``obj`` (parsed once)."""
+
+def parsed_lines(lines: DataFrame, *keep: Column) -> DataFrame:
+    """Lines with ``entity``, ``blank`` and the parsed object map ``obj`` (parsed once), and the columns to ``keep``."""
     staged = lines.select(
         "object_key",
         "line_no",
         "value",
         first_path_segment(F.col("object_key")).alias("entity"),
         F.coalesce(is_blank(F.col("value")), F.lit(True)).alias("blank"),
+        *keep,
         once(wrapped_parse(F.col("value")).alias("_wrapped")),
     )
-    return staged.select(
-        "object_key",
-        "line_no",
-        "value",
-        "entity",
-        "blank",
-        object_of(F.col("value"), F.col("_wrapped")).alias("obj"),
-    )
+    return staged.select("*", object_of(F.col("value"), F.col("_wrapped")).alias("obj")).drop("_wrapped")
 
 
 def with_sent_numbers(staged: DataFrame, text_types: list[str]) -> DataFrame:
@@ -125,9 +122,22 @@ def _typed(parsed: DataFrame, entity: str, normalized: bool, lenient: bool) -> D
     return typed_rows(rows, LANDING_SCHEMAS[entity], normalized, lenient)
 
 
-def classify_typed(lines: DataFrame) -> DataFrame:
+def _undeclared(obj: Column, entity: Column) -> Column:
+    """The values of an object under names that its entity's schema lacks: name, variant and its type."""
+    known = None
+    for name, schema in LANDING_SCHEMAS.items():
+        names = F.array(*[F.lit(f.name.lower()) for f in schema.fields])
+        known = F.when(entity == name, names) if known is None else known.when(entity == name, names)
+    others = F.filter(F.map_entries(obj), lambda e: ~F.array_contains(known, e["key"]))
+    return F.transform(others, lambda e: F.struct(e["key"].alias("name"), e["value"].alias("v"), F.schema_of_variant(e["value"]).alias("t")))
+
+
+def classify_typed(lines: DataFrame, undeclared: bool = False) -> DataFrame:
     """Every line with entity, class and typed values under its entity's declared schema.
 
+    With ``undeclared``, a column ``extra`` maps each unknown field of a good
+    line, by its name as a column, to its JSON type and its text as sent.
+
     One pass over the lines: each line is parsed once and only its own
     entity's columns are filled (the others stay null).  ``class`` is
     ``blank``, ``good`` or ``malformed``; lines of an entity with no
@@ -151,13 +161,19 @@ def classify_typed(lines: DataFrame) -> DataFrame:
             F.when(F.col("entity") == entity, F.col("_obj")[f.name.lower()]).alias(f"_v_{entity}_{i}")
             for entity, i, f in fields
         ],
+        *([once(_undeclared(F.col("_obj"), F.col("entity")).alias("_others"))] if undeclared else []),
     )
+    others = []
+    if undeclared:
+        fraction = F.exists("_others", lambda e: is_number(e["t"]) & (e["t"] != "BIGINT"))
+        others = ["_others", F.when(fraction, "DOUBLE").alias("_others_t")]
     staged = staged.select(
         *LINE_KEY,
         "value",
         "entity",
         "blank",
         "_object_ok",
+        *others,
         once(
             *[
                 part
@@ -166,7 +182,8 @@ def classify_typed(lines: DataFrame) -> DataFrame:
             ]
         ),
     )
-    staged = with_sent_numbers(staged, [f"_p_{e}_{i}_t" for e, i, f in fields if f.dataType == StringType()])
+    text_types = [f"_p_{e}_{i}_t" for e, i, f in fields if f.dataType == StringType()]
+    staged = with_sent_numbers(staged, text_types + ["_others_t"] * undeclared)
     good = None
     values: dict[str, list] = {}
     types = {}
@@ -190,9 +207,21 @@ def classify_typed(lines: DataFrame) -> DataFrame:
             (F.coalesce(*vs) if len(vs) > 1 else vs[0]).cast(types[name]).alias(name)
             for name, vs in values.items()
         ],
+        *([F.when(cls == "good", _extra(F.col("_others"), F.col("_sent"))).alias("extra")] if undeclared else []),
     )
 
 
+def _extra(others: Column, sent: Column) -> Column:
+    """Unknown fields as a map from name to JSON type and text; numbers with a fraction or exponent as sent."""
+
+    def entry(e: Column) -> Column:
+        as_sent = F.when(is_number(e["t"]) & (e["t"] != "BIGINT"), F.try_variant_get(sent[e["name"]], "$", "string"))
+        text = F.coalesce(as_sent, F.try_variant_get(e["v"], "$", "string"))
+        return F.struct(e["name"].alias("key"), F.struct(json_type_of(e["t"]).alias("type"), text.alias("text")).alias("value"))
+
+    return F.map_from_entries(F.transform(others, entry))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its entity and class: ``blank``, ``malformed`` or ``good``."""
     return classify_typed(lines).select(*LINE_KEY, "value", "entity", "class")
@@ -218,26 +247,11 @@ def read_lines(lines: DataFrame, entity: str, mode: str = "normalized") -> DataF
     return typed.where(~F.col("blank") & F.col("good")).select(*LINE_KEY, *columns)
 
 
-def strict_load(lines: DataFrame, entity: str, path: str, fmt: str = "json") -> int:
-    """Load one entity's lines under the declared schema, or fail with nothing written.
-
-    All lines are checked, whatever columns a later query selects; the
-    check runs before the write so a failed load leaves no files.
-    """
-    entity_lines = lines.where(first_path_segment(F.col("object_key")) == entity)
-    bad = malformed_lines(entity_lines).limit(1).count()
-    if bad:
-        raise MalformedLines(f"{entity}: malformed lines present; load refused")
-    rows = read_lines(entity_lines, entity, "normalized").drop(*LINE_KEY)
-    rows.write.mode("append").format(fmt).save(path)
-    return rows.count()
-
-
-def key_types(lines: DataFrame) -> DataFrame:
-    """(entity, key, json_type) for every key of every line that parses as one object."""
-    parsed = parsed_lines(lines).where(F.col("obj").isNotNull())
-    entries = parsed.select("entity", F.explode("obj").alias("key", "v"))
-    return entries.select("entity", "key", json_type(F.col("v")).alias("json_type"))
+def key_types(lines: DataFrame, **keep: Column) -> DataFrame:
+    """(entity, key, json_type) for every key of every line that parses as one object, and named columns to ``keep``."""
+    parsed = parsed_lines(lines, *(c.alias(name) for name, c in keep.items())).where(F.col("obj").isNotNull())
+    entries = parsed.select("entity", *keep, F.explode("obj").alias("key", "v"))
+    return entries.select("entity", *keep, "key", json_type(F.col("v")).alias("json_type"))
 
 
 def profile_fields(lines: DataFrame) -> DataFrame:
@@ -249,7 +263,7 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def _widest(types: Column) -> Column:
+def widest_type(types: Column) -> Column:
     """Widest type over a set of non-null JSON types (string for any other mix)."""
 
     def only(allowed: list[str]) -> Column:
@@ -278,7 +292,7 @@ def discover_schema(lines: DataFrame, prefix: str = "raw_", suffix: str = "_land
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return per_type.groupBy("entity", "column_name").agg(
-        _widest(F.collect_set(F.when(F.col("json_type") != "null", F.col("json_type")))).alias(
+        widest_type(F.collect_set(F.when(F.col("json_type") != "null", F.col("json_type")))).alias(
             "data_type"
         )
     ).select(

@@ -39,7 +39,7 @@ def test_scan_json_infers_bigint_and_double(spark, workdir):
 
 def test_strict_read_fails_or_skips(spark, workdir):
     folder = _write(os.path.join(workdir, "a", "landing"), "part.json", DIRTY)
-    with pytest.raises(MalformedLines):
+    with pytest.raises(MalformedLines, match="part.json, line 4 "):
         files.scan_json_strict(spark, folder, ACCELEROMETER_LANDING).select("user")
     kept = files.scan_json_strict(spark, folder, ACCELEROMETER_LANDING, ignore_malformed=True)
     users = sorted(r.user for r in kept.collect())
@@ -90,3 +90,19 @@ def test_export_query(spark, workdir):
     catalog.export_query(spark, "SELECT n, s FROM export_src", path)
     back = catalog.read_exported_csv(spark, path, ["n", "s"]).collect()
     assert [tuple(r) for r in back] == [("1", "a,b")]
+
+
+def test_lines_are_numbered_across_parts_of_a_file(spark, workdir):
+    texts = {f"f{i}.json": [f"{i}:{n}" + "x" * (n * 37 % 90) for n in range(size)] for i, size in enumerate([3000, 1, 700])}
+    texts["f1.json"] = ["", "a", "", ""]
+    for name, lines in texts.items():
+        _write(os.path.join(workdir, "in"), name, lines)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = files.numbered_lines(spark, f"{workdir}/in", f"{workdir}/numbered", "step_trainer").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert all(r.object_key.startswith("step_trainer/") and r.delivered_at for r in found)
+    got = sorted((r.object_key.rsplit("/", 1)[-1], r.line_no, r.value) for r in found)
+    assert got == sorted((name, n, line) for name, lines in texts.items() for n, line in enumerate(lines, 1))

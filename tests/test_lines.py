@@ -136,18 +136,6 @@ def test_case_variants_only_change_lenient_nulls(spark):
     assert normal == {1: 5, 2: 6}
 
 
-def test_strict_load_refuses_and_writes_nothing(spark, workdir):
-    import os
-
-    df = spark.createDataFrame(HAND_LINES, "object_key string, line_no bigint, value string")
-    target = os.path.join(workdir, "accelerometer")
-    with pytest.raises(L.MalformedLines):
-        L.strict_load(df, "accelerometer", target)
-    assert not os.path.exists(target)
-    good = df.where(F.col("line_no").isin(1, 2, 7, 8))
-    assert L.strict_load(good, "accelerometer", target) == 2
-
-
 def test_crawled_tables_hold_what_the_lines_hold(spark, workdir):
     # Lines made up for this test: spellings of one key, numbers as text, text as numbers, broken lines.
     sent = [
