@@ -47,6 +47,7 @@ from .session import new_work_dir
 from .sources import lines as raw_lines
 from .sources import registry
 from .sources.catalog import (
+    counted,
     declare_table,
     ensure_database,
     export_csv,
@@ -84,8 +85,9 @@ def accelerometer_trusted(spark: SparkSession, source_dir: str) -> DataFrame:
     customers, accel, _ = read_landing(spark, source_dir)
     root, database = _fresh_lake(spark, "accelerometer-trusted")
     hot_users = find_hot_keys(accel, "user")
+    accel, read = counted(accel)
     result = zones.accelerometer_trusted(accel, zones.customer_trusted(customers), hot_users)
-    return lake.publish(spark, result, root, database, "accelerometer_trusted").frame
+    return lake.publish(spark, result, root, database, "accelerometer_trusted", source=read).frame
 
 
 def step_trainer_trusted(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,8 +95,9 @@ def step_trainer_trusted(spark: SparkSession, source_dir: str) -> DataFrame:
     customers, _, steps = read_landing(spark, source_dir)
     root, database = _fresh_lake(spark, "step-trainer-trusted")
     hot_serials = find_hot_keys(steps, "serialNumber")
+    steps, read = counted(steps)
     result = zones.step_trainer_trusted(steps, zones.customer_trusted(customers), hot_serials)
-    return lake.publish(spark, result, root, database, "step_trainer_trusted").frame
+    return lake.publish(spark, result, root, database, "step_trainer_trusted", source=read).frame
 
 
 def customer_curated(spark: SparkSession, source_dir: str) -> DataFrame:

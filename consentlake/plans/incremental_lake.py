@@ -10,6 +10,10 @@ feeds that only grow.  So it adds, per zone,
 * training pairs: those in which a reading or a customer is new.  Both kinds of readings
   are stored by week, and the partners of new readings are sought in their weeks only.
 
+Landed files are sorted by a bucket of the reading's user or device, and what a new
+customer brings in from earlier days is read for the buckets of new customers only:
+Parquet's statistics let the scan pass over all other pages.
+
 Each zone is stored as ``zones/<zone>/run=<number>/``.  One row in the run log, written
 last, makes a run visible, with how far it has read each feed.  A run that was stopped
 before that is done again under the same number.  The catalog gets one view per zone.
@@ -18,6 +22,7 @@ before that is done again under the same number.  The catalog gets one view per
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
@@ -27,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..functions.columns import next_run
-from ..operators.skew import find_hot_keys
+from ..operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
 from ..schemas import LANDING_TABLES, ZONE_SCHEMAS
 from ..sources.catalog import register_partitioned_view
 from ..streaming.incremental import file_stream, run_batches
@@ -36,8 +41,9 @@ from . import zones
 FEEDS = ["customer_landing", "accelerometer_landing", "step_trainer_landing"]
 ZONES = list(ZONE_SCHEMAS)
 
-# (feed, after, upto) -> the feed's rows that arrived after one mark, up to another; None is no limit
-Reader = Callable[[str, int | None, int | None], DataFrame]
+# (feed, after, upto, buckets) -> the feed's rows that arrived after one mark, up to another; None is no limit.
+# Rows outside the buckets may be left out.
+Reader = Callable[[str, int | None, int | None, list[int] | None], DataFrame]
 
 _LOG_SCHEMA = StructType(
     [StructField("run", IntegerType()), StructField("built_at", TimestampType())]
@@ -46,6 +52,13 @@ _LOG_SCHEMA = StructType(
 )
 _TIMES = {"accelerometer_trusted": "timestamp", "step_trainer_trusted": "sensorReadingTime"}
 _WEEK_MS, _LAST_WEEK = 7 * 86_400_000, 6_783
+_KEYS = {"accelerometer_landing": "user", "step_trainer_landing": "serialNumber"}
+_BUCKETS, _RANGES = 1 << 16, 200
+_CUSTOMER_BYTES = 300
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS)).cast("int")
 
 
 def _week(time: Column) -> Column:
@@ -71,20 +84,42 @@ def land_new_files(
 ) -> None:
     """Copy every newly delivered file of each feed into ``landing/<feed>/batch=<id>``."""
     for feed in FEEDS:
-        target = f"{root}/landing/{feed}"
 
-        def handle(batch: DataFrame, batch_id: int, target: str = target) -> None:
-            batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        def handle(batch: DataFrame, batch_id: int, feed: str = feed) -> None:
+            _land(batch, root, feed, batch_id)
 
         stream = file_stream(spark, sources[feed], LANDING_TABLES[feed], source_format)
         run_batches(stream, f"{root}/_checkpoints/{feed}", handle)
 
 
-def landed(spark: SparkSession, root: str, feed: str, after: int | None = None, upto: int | None = None) -> DataFrame:
-    """Landed rows of a feed with their batch, from batches ``after < batch <= upto``."""
-    schema = StructType(LANDING_TABLES[feed].fields + [StructField("batch", LongType())])
+def _land(rows: DataFrame, root: str, feed: str, batch: int) -> None:
+    """Store a batch of a feed, readings sorted by bucket."""
+    if feed in _KEYS:
+        rows = rows.withColumn("bucket", _bucket(_KEYS[feed])).sortWithinPartitions("bucket")
+    rows.write.mode("overwrite").parquet(f"{root}/landing/{feed}/batch={batch}")
+
+
+def _within(buckets: list[int]) -> Column:
+    """Holds for all given buckets, as a few ranges that a scan can test against a page's statistics.
+
+    Beyond that number, the ranges with the smallest gaps between them are joined.
+    """
+    ordered = sorted(buckets)
+    gaps = sorted(range(1, len(ordered)), key=lambda i: ordered[i - 1] - ordered[i])[: _RANGES - 1]
+    starts = [0, *sorted(gaps), len(ordered)]
+    ranges = [f"bucket BETWEEN {ordered[i]} AND {ordered[j - 1]}" for i, j in zip(starts, starts[1:], strict=False) if i < j]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
+def landed(
+    spark: SparkSession, root: str, feed: str, after: int | None = None, upto: int | None = None, buckets: list[int] | None = None
+) -> DataFrame:
+    """Landed rows of a feed with their batch, from batches ``after < batch <= upto`` and from some buckets of readings."""
+    parts = [StructField("bucket", IntegerType())] * (feed in _KEYS) + [StructField("batch", LongType())]
+    schema = StructType(LANDING_TABLES[feed].fields + parts)
     rows = _read_or_none(spark, schema, f"{root}/landing/{feed}")
-    return _between(spark.createDataFrame([], schema) if rows is None else rows, F.col("batch"), after, upto, F.lit)
+    rows = _between(spark.createDataFrame([], schema) if rows is None else rows, F.col("batch"), after, upto, F.lit)
+    return (rows if buckets is None else rows.where(_within(buckets))).drop("bucket")
 
 
 def _between(df: DataFrame, mark: Column, after: int | None, upto: int | None, literal: Callable) -> DataFrame:
@@ -124,6 +159,12 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, parts)
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which a side of a join is sent to all tasks."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
+    return int(number) << (10 * " kmgt".index(unit or " "))
+
+
 def _add(spark: SparkSession, root: str, run: int, read: Reader, last, upto: dict[str, int]) -> dict[str, int]:
     """Write what the new rows add to each zone; the number of rows added."""
     earlier, this, until_now = F.col("run") < run, F.col("run") == run, F.col("run") <= run
@@ -131,7 +172,7 @@ def _add(spark: SparkSession, root: str, run: int, read: Reader, last, upto: dic
     added = {}
 
     def new(feed: str) -> DataFrame:
-        return read(feed, last and last[f"{feed}_upto"], upto[feed])
+        return read(feed, last and last[f"{feed}_upto"], upto[feed], None)
 
     def write(name: str, parts: list[DataFrame]) -> bool:
         added[name] = _write_zone(_union(parts), root, name, run)
@@ -139,30 +180,42 @@ def _add(spark: SparkSession, root: str, run: int, read: Reader, last, upto: dic
 
     new_customers = write("customer_trusted", [zones.customer_trusted(new("customer_landing"))])
     look_back = last is not None and new_customers
+    customers = added["customer_trusted"] + (last["customer_trusted_rows"] if last else 0)
+    shuffles = customers * _CUSTOMER_BYTES > _broadcast_limit(spark)
 
-    def old(feed: str) -> DataFrame:
-        return read(feed, None, last[f"{feed}_upto"])
+    def hot(readings: DataFrame, key: str) -> HotKeys:
+        """Hot keys matter only where the readings are shuffled, not where the customers are sent to them."""
+        return find_hot_keys(readings, key) if shuffles else NO_HOT_KEYS
+
+    def of_customers(feed: str, owners: DataFrame, marks: dict[str, int]) -> DataFrame:
+        """A feed's rows up to a mark, read from the buckets of some customers only."""
+        key = "email" if feed == "accelerometer_landing" else "serialNumber"
+        buckets = owners.where(F.col(key).isNotNull()).select(_bucket(key).alias("bucket")).distinct().collect()
+        return read(feed, None, marks[feed], [r["bucket"] for r in buckets])
+
+    before = {feed: last[f"{feed}_upto"] for feed in FEEDS} if last else {}
 
     def trusted_readings(readings: DataFrame, runs: Column) -> DataFrame:
-        return zones.accelerometer_trusted(readings, zone("customer_trusted", runs), find_hot_keys(readings, "user"))
+        return zones.accelerometer_trusted(readings, zone("customer_trusted", runs), hot(readings, "user"))
+
+    def trusted_steps(readings: DataFrame, owners: DataFrame) -> DataFrame:
+        return zones.step_trainer_trusted(readings, owners, hot(readings, "serialNumber"))
 
     accel = [trusted_readings(new("accelerometer_landing"), until_now)]
-    steps = new("step_trainer_landing")
-    steps = [zones.step_trainer_trusted(steps, zone("customer_trusted", until_now), find_hot_keys(steps, "serialNumber"))]
+    steps = [trusted_steps(new("step_trainer_landing"), zone("customer_trusted", until_now))]
     if look_back:
-        accel.append(trusted_readings(old("accelerometer_landing"), this))
+        accel.append(trusted_readings(of_customers("accelerometer_landing", zone("customer_trusted", this), before), this))
         known = zone("customer_trusted", earlier).select(F.col("serialNumber").alias("_known"))
         devices = zone("customer_trusted", this).join(known, F.col("serialNumber") == F.col("_known"), "left_anti")
-        history = old("step_trainer_landing")
-        steps.append(zones.step_trainer_trusted(history, devices, find_hot_keys(history, "serialNumber")))
+        steps.append(trusted_steps(of_customers("step_trainer_landing", devices, before), devices))
     new_accel, new_steps = write("accelerometer_trusted", accel), write("step_trainer_trusted", steps)
 
     # Every record of an email is curated in the same run, or in a later one if it arrives later.
     curated = zone("customer_curated", earlier).select(F.col("email").alias("_curated"))
     waiting = zone("customer_trusted", earlier).join(curated, F.col("email") == F.col("_curated"), "left_anti")
     parts = [zones.customer_curated(waiting, zone("accelerometer_trusted", this))]
-    if new_customers:
-        parts.append(zones.customer_curated(zone("customer_trusted", this), zone("accelerometer_trusted", until_now)))
+    if new_customers:  # all their readings, new and old, became trusted in this run
+        parts.append(zones.customer_curated(zone("customer_trusted", this), zone("accelerometer_trusted", this)))
     new_curated = write("customer_curated", parts)
 
     def weeks(name: str) -> list[int]:
@@ -171,16 +224,18 @@ def _add(spark: SparkSession, root: str, run: int, read: Reader, last, upto: dic
         return [r["week"] for r in rows]
 
     def pairs(steps: DataFrame, accel: DataFrame, owners: DataFrame) -> DataFrame:
-        return zones.machine_learning_curated(steps, accel, owners, find_hot_keys(accel, "user"))
+        return zones.machine_learning_curated(steps, accel, owners, hot(accel, "user"))
 
     parts = [spark.createDataFrame([], ZONE_SCHEMAS["machine_learning_curated"])]
     if new_accel:
-        partners = zone("step_trainer_trusted", until_now, weeks("accelerometer_trusted"))
+        # all device readings are new in the first run
+        partners = zone("step_trainer_trusted", until_now, weeks("accelerometer_trusted") if last else None)
         parts.append(pairs(partners, zone("accelerometer_trusted", this), zone("customer_curated", until_now)))
     if last is not None and new_curated:
-        parts.append(
-            pairs(zone("step_trainer_trusted", until_now), zone("accelerometer_trusted", earlier), zone("customer_curated", this))
-        )
+        owners = zone("customer_curated", this)
+        old = trusted_readings(of_customers("accelerometer_landing", owners, before), earlier)
+        devices = trusted_steps(of_customers("step_trainer_landing", owners, upto), zone("customer_trusted", until_now))
+        parts.append(pairs(devices, old, owners))
     if last is not None and new_steps:
         partners = zone("accelerometer_trusted", earlier, weeks("step_trainer_trusted"))
         parts.append(pairs(zone("step_trainer_trusted", this), partners, zone("customer_curated", earlier)))
@@ -257,12 +312,13 @@ def run_schedule(
     def time(micros: int) -> Column:
         return F.lit(_EPOCH + timedelta(microseconds=micros))
 
-    def read(feed: str, after: int | None, upto: int | None) -> DataFrame:
-        return _between(deliveries[feed], F.col("delivered_at"), after, upto, time)
-
     for at in sorted(r["due"] for r in runs):
-        if last is None or at > last[f"{FEEDS[0]}_upto"]:
-            last = run_once(spark, root, database, read, dict.fromkeys(FEEDS, at))
+        done = last and last[f"{FEEDS[0]}_upto"]
+        if done is None or at > done:
+            for feed, df in deliveries.items():
+                arrived = _between(df, F.col("delivered_at"), done, at, time)
+                _land(arrived.select(*LANDING_TABLES[feed].fieldNames()), root, feed, at)
+            last = run_once(spark, root, database, functools.partial(landed, spark, root), dict.fromkeys(FEEDS, at))
     log = _read_or_none(spark, _LOG_SCHEMA, f"{root}/_runs")
     log = spark.createDataFrame([], _LOG_SCHEMA) if log is None else log
     tables = [F.struct(F.lit(z).alias("table_name"), F.col(f"{z}_rows").alias("rows"), F.col(f"{z}_added").alias("rows_added")) for z in ZONES]

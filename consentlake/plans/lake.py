@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..sources.catalog import Written, ensure_database, write_table
+from ..sources.catalog import Written, counted, ensure_database, write_table
 from . import customers as customer_versions
 from . import zones
 
@@ -42,6 +42,7 @@ def publish(
     table: str,
     fmt: str = "json",
     version: str | None = None,
+    source: Observation | None = None,
 ) -> Written:
     """Write one zone table into the folder of a new build and point its registration there.
 
@@ -51,7 +52,7 @@ def publish(
     """
     version = version or uuid.uuid4().hex
     path = f"{root.rstrip('/')}/builds/{version}/{ZONE_FOLDERS[table]}"
-    return write_table(spark, df, database, table, path, fmt, "overwrite")
+    return write_table(spark, df, database, table, path, fmt, "overwrite", source)
 
 
 def write_zones(
@@ -86,6 +87,8 @@ def write_zones(
     written: dict[str, Written] = {}
     written["customer_trusted"] = publish(spark, trusted, root, database, "customer_trusted", fmt, version)
     ct = written["customer_trusted"].frame
+    accel, accel_rows = counted(accel)
+    steps, step_rows = counted(steps)
     written["accelerometer_trusted"] = publish(
         spark,
         zones.accelerometer_trusted(accel, ct, hot_users),
@@ -94,6 +97,7 @@ def write_zones(
         "accelerometer_trusted",
         fmt,
         version,
+        accel_rows,
     )
     written["step_trainer_trusted"] = publish(
         spark,
@@ -103,6 +107,7 @@ def write_zones(
         "step_trainer_trusted",
         fmt,
         version,
+        step_rows,
     )
     at = written["accelerometer_trusted"].frame
     written["customer_curated"] = publish(

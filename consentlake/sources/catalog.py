@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -66,6 +67,20 @@ class Written:
     path: str
     rows: int
     frame: DataFrame
+    rows_read: int | None = None
+
+
+def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """The frame, and what will hold its number of rows once a query over it has run."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
+def _rows_read(seen: Observation) -> int:
+    try:
+        return int(seen.get["rows"])
+    except Py4JJavaError:  # no metric: the planner left the read out, as none of its rows could pass
+        return 0
 
 
 def write_table(
@@ -76,11 +91,13 @@ def write_table(
     path: str,
     fmt: str = "json",
     mode: str = "append",
+    source: Observation | None = None,
 ) -> Written:
     """Append to a zone folder and register its catalog table; ``overwrite`` replaces both.
 
     Rows are counted while writing via an observed metric, not by reading
-    the output again.  JSON is written with explicit nulls and the table keeps
+    the output again; with ``source``, from :func:`counted`, the rows read are
+    reported too.  JSON is written with explicit nulls and the table keeps
     the frame's schema, so an all-null column survives a round trip.
     """
     obs = Observation(f"rows_{name}")
@@ -90,8 +107,9 @@ def write_table(
         writer = writer.option("ignoreNullFields", "false")
     writer.saveAsTable(f"{quote(database)}.{quote(name)}")
     rows = int(obs.get["rows"])
-    log.info("wrote %s rows to %s.%s at %s", rows, database, name, path)
-    return Written(f"{database}.{name}", path, rows, spark.table(f"{quote(database)}.{quote(name)}"))
+    rows_read = None if source is None else _rows_read(source)
+    log.info("read %s rows, wrote %s rows to %s.%s at %s", "some" if rows_read is None else rows_read, rows, database, name, path)
+    return Written(f"{database}.{name}", path, rows, spark.table(f"{quote(database)}.{quote(name)}"), rows_read)
 
 
 def table_columns(spark: SparkSession, database: str, name: str) -> list[tuple[str, str]]:

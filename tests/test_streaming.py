@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
@@ -133,7 +134,7 @@ def test_a_stopped_run_is_made_up_for(spark, workdir, monkeypatch, step):
     frames = dict(zip(lake_runs.FEEDS, (customers, accel, steps), strict=True))
     halves = {name: df.withColumn("half", F.pmod(F.xxhash64(*df.columns), F.lit(2))) for name, df in frames.items()}
 
-    def read(feed, after, upto):
+    def read(feed, after, upto, buckets):
         return lake_runs._between(halves[feed], F.col("half"), after, upto, F.lit)
 
     root, database = os.path.join(workdir, "lake"), f"stopped_{step}"
@@ -156,6 +157,47 @@ def test_a_stopped_run_is_made_up_for(spark, workdir, monkeypatch, step):
         assert_same_multiset(rows_of(spark.table(f"{database}.{zone}")), rows_of(df))
 
 
+def test_a_new_customer_is_sought_in_their_own_buckets(spark, workdir, monkeypatch):
+    # Made-up accounts: 40 with consent from the start, one that follows later.
+    customers = [(f"{i}@x", f"s{i}", 0) for i in range(40)] + [("late@x", "late", 1)]
+    users = [c[0] for c in customers]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LANDING_TABLES["customer_landing"].fields)
+    at = lambda day: datetime(2024, 7, 1 + day)
+    deliveries = {
+        "customer_landing": spark.createDataFrame([(None, e, None, None, s, 1, 1, 1, None, None, at(d)) for e, s, d in customers], f"{schema}, delivered_at timestamp"),
+        "accelerometer_landing": spark.createDataFrame([(u, t, 0.0, 0.0, 0.0, at(0)) for u in users for t in range(3)], "user string, timestamp long, x float, y float, z float, delivered_at timestamp"),
+        "step_trainer_landing": spark.createDataFrame([(t, s, 7, at(0)) for _, s, _ in customers for t in range(3)], "sensorReadingTime long, serialNumber string, distanceFromObject int, delivered_at timestamp"),
+    }
+    sought, landed = [], lake_runs.landed
+
+    def seen(spark, root, feed, after=None, upto=None, buckets=None):
+        sought.extend([buckets] if buckets is not None else [])
+        return landed(spark, root, feed, after, upto, buckets)
+
+    monkeypatch.setattr(lake_runs, "landed", seen)
+    log = lake_runs.run_schedule(spark, deliveries, workdir, "buckets_test").where("table_name = 'machine_learning_curated'")
+    assert sorted(r["rows_added"] for r in log.collect()) == [3, 120]
+    assert [len(buckets) for buckets in sought] == [1, 1, 1, 1]
+
+
+def test_a_scan_passes_over_other_buckets(spark, workdir):
+    readings = spark.range(400_000).selectExpr("concat('u', id % 5000) AS user", "id AS timestamp", "0f AS x", "0f AS y", "0f AS z")
+    lake_runs._land(readings.coalesce(2), workdir, "accelerometer_landing", 0)
+    bucket = readings.where("user = 'u7'").select(lake_runs._bucket("user")).first()[0]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = lake_runs.landed(spark, workdir, "accelerometer_landing", buckets=[bucket])
+        plan = found._jdf.queryExecution().executedPlan()
+        assert plan.execute().count() >= 80
+        assert plan.collectLeaves().apply(0).metrics().apply("numOutputRows").value() <= 100_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert found.where("user = 'u7'").count() == 80
+    many = lake_runs.landed(spark, workdir, "accelerometer_landing", buckets=[r[0] for r in readings.where("id % 5000 < 900").select(lake_runs._bucket("user")).distinct().collect()])
+    assert many.where("substr(user, 2) < 900").count() == 900 * 80
+
+
 def test_jobs_continue_an_earlier_root(spark, workdir):
     folder = data_dir("sf0.001")
     for job in (jobs.customer_trusted_stream, jobs.customer_curated_incremental, jobs.machine_learning_curated_incremental):

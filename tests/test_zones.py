@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from consentlake.plans import zones
+from consentlake.plans import lake, zones
 from consentlake.schemas import (
     ACCELEROMETER_LANDING,
     CUSTOMER_LANDING,
@@ -129,3 +129,12 @@ def test_scans_prune_columns_and_push_filters(spark):
     assert "GreaterThan(shareWithResearchAsOfDate,0)" in plan
     plan = _plan(zones.all_zones(*landing)["step_trainer_trusted"])
     assert "ReadSchema: struct<serialNumber:string,shareWithResearchAsOfDate:bigint>" in plan
+
+
+def test_builds_report_rows_read_and_written(spark, workdir):
+    customers, accel, steps = read_landing(spark, data_dir("odd"))
+    written = lake.write_zones(spark, customers, accel, steps, workdir, "rows_read_test")
+    assert written["accelerometer_trusted"].rows_read == accel.count()
+    assert written["step_trainer_trusted"].rows_read == steps.count()
+    empty = lake.write_zones(spark, customers.limit(0), accel.limit(0), steps, f"{workdir}/none", "rows_read_none")
+    assert empty["accelerometer_trusted"].rows_read == 0 and empty["accelerometer_trusted"].rows == 0
