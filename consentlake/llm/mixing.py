@@ -17,19 +17,22 @@ from pyspark.sql import functions as F
 
 from consentlake.llm.common import WORD, read_table, stage
 
-_GROUP = 64
+_GROUP, _RUN = 64, 1 << 16
 _UNIT = "struct<size: bigint, doc_id: bigint, fraction: double>"
 
 
-def _key() -> Column:
-    """What a document's copies depend on: its id, or a hash of its content if it has none."""
-    return F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("source", "text"))
+def _size() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+
+
+def _key(size: Column) -> Column:
+    """What rows have in common that the mix treats alike: id, source and size, or the content of rows without an id."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("source", "text")).otherwise(F.xxhash64("doc_id", "source", size))
 
 
 def with_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source, size, the number of words (0 for a null text), and key, which stands for the id in rows without one."""
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    return docs.select("doc_id", "source", size.alias("size"), _key().alias("key"))
+    """doc_id, source, size, the number of words (0 for a null text), and key, which rows that repeat each other share."""
+    return docs.select("doc_id", "source", _size().alias("size"), _key(_size()).alias("key"))
 
 
 def source_targets(sized: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -80,16 +83,18 @@ def _round(units: DataFrame, *groups: str | Column) -> DataFrame:
     return stage(listed.select("source", F.aggregate("units", start, _pair).alias("state")).select("source", "state.*"), "mixing")
 
 
-def copies(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """The number of copies of each row of `sized` (see with_sizes), with its source's size and target.
+def _plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each key, its `rows`, and the `whole` copies of each of them; `extras` of them get one more.
 
-    Reruns give the same copies, however the rows are dealt out: all draws are
-    hashes of keys.  Rows that share an id, or have none and the same content, get
-    the same number.  Sources without words, and empty tables, get no copies.
+    If n rows have one key, the whole part of n times their fraction is certain, and
+    only the rest is drawn.
     """
-    planned = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
+    keys = sized.groupBy("key", "doc_id", "source", "size").agg(F.count("*").alias("rows"))
+    planned = keys.join(targets, keys["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    planned = planned.withColumn("whole", F.floor(ratio + 1e-12)).withColumn("fraction", ratio - F.col("whole"))
+    planned = planned.withColumn("whole", F.floor(ratio + 1e-12))
+    share = F.col("rows") * F.greatest(ratio - F.col("whole"), F.lit(0.0))
+    planned = planned.withColumn("extras", F.floor(share + 1e-9)).withColumn("fraction", share - F.col("extras"))
     units = planned.filter("fraction > 1e-9").select("source", "size", F.col("key").alias("doc_id"), "fraction")
     scale = F.floor(F.log2(F.col("size") + 1.0) * 2)
     groups, level, done = math.ceil(units.count() / _GROUP), 0, None
@@ -104,16 +109,31 @@ def copies(sized: DataFrame, targets: DataFrame) -> DataFrame:
         groups, level = (math.ceil(groups / _GROUP) if groups > 1 else 0), level + 1
     last = units.select("doc_id", (_uniform("doc_id") < F.col("fraction")).cast("int").alias("extra"))
     extra = done.union(last).groupBy(F.col("doc_id").alias("key")).agg(F.max("extra").alias("extra"))
-    number = F.col("whole") + F.coalesce("extra", F.lit(0))
-    return planned.join(extra, "key", "left").select("doc_id", "source", "size", "source_size", "target", number.cast("bigint").alias("copies"), "key")
+    return planned.join(extra, "key", "left").withColumn("extras", F.col("extras") + F.coalesce("extra", F.lit(0)))
+
+
+def copies(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """The number of copies of each row of `sized` (see with_sizes), with its source's size and target.
+
+    Reruns give the same copies, however the rows are dealt out: all draws are
+    hashes of keys.  Repeated rows share their copies as evenly as whole numbers
+    allow.  Sources without words, and empty tables, get no copies.
+    """
+    numbers = lambda begin, end: F.explode(F.sequence(begin, end))
+    rows = _plan(sized, targets).withColumn("_run", numbers(F.lit(0), F.floor((F.col("rows") - 1) / _RUN)))
+    rows = rows.withColumn("_row", numbers(F.col("_run") * _RUN, F.least(F.col("_run") * _RUN + _RUN, "rows") - 1))
+    number = F.col("whole") + (F.col("_row") < F.col("extras")).cast("int")
+    return rows.select("doc_id", "source", "size", "source_size", "target", number.cast("bigint").alias("copies"))
 
 
 def mix(docs: DataFrame, **targets) -> DataFrame:
     """The documents, each as often as the mix takes it; the columns stay as they are."""
     sized = stage(with_sizes(docs), "sizes")
-    taken = copies(sized, source_targets(sized, **targets)).filter("copies > 0").groupBy(F.col("key").alias("_key")).agg(F.max("copies").alias("_copies"))
-    repeated = docs.withColumn("_key", _key()).join(taken, "_key").withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return repeated.select(*docs.columns)
+    planned = _plan(sized, source_targets(sized, **targets)).filter("whole + extras > 0").select("key", "whole", "extras")
+    rows = docs.select(_key(_size()).alias("key"), F.xxhash64("text").alias("order"), F.struct(*docs.columns).alias("row"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("order"))
+    rows = rows.join(planned, "key").withColumn("number", F.col("whole") + (place <= F.col("extras")).cast("int"))
+    return rows.filter("number > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("number").cast("int")))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

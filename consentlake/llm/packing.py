@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -24,17 +25,39 @@ END_ID = 0
 _SCHEMA = "doc_id bigint, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, open boolean"
 # How the vocabulary's tokenizer splits a text before it joins bytes.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPECIAL = "<|endoftext|>"
+# Unicode's white space, which \s stands for in the pattern.
+_LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 _MERGED_ROWS = 20_000
 
 
 def encoder(ranks: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its token ids, from a file of byte-pair ranks; names of special tokens are ordinary text."""
+    """A function from a text to its token ids, from a file of byte-pair ranks.
+
+    The name of the special token that ends a text has the id after the last rank.
+    """
     import tiktoken
 
     with open(ranks, "rb") as lines:
         pairs = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    tokens = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=pairs, special_tokens={})
-    return tokens.encode_to_numpy
+    special = {_SPECIAL: max(pairs.values()) + 1}
+    tokens = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=pairs, special_tokens=special)
+    blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=pairs, special_tokens={})
+
+    def encode(text: str) -> np.ndarray:
+        runs = [m.span() for m in _LONG_BLANK.finditer(text)]
+        if not runs:
+            return tokens.encode_to_numpy(text, allowed_special="all")
+        # The pattern goes back over a run of white space step by step, which fails on very long ones.
+        # Such a run is one part, but for its last character where a word follows.
+        parts, at = [], 0
+        for start, end in runs:
+            end -= end < len(text) and not text.startswith(_SPECIAL, end)
+            parts += tokens.encode_to_numpy(text[at:start], allowed_special="all"), blanks.encode_to_numpy(text[start:end])
+            at = end
+        return np.concatenate((*parts, tokens.encode_to_numpy(text[at:], allowed_special="all")))
+
+    return encode
 
 
 class _Windows:

@@ -19,9 +19,7 @@ TEXTS = [None, "", "  ", "one", "It's  a\n\n test \t of   spaces ", "word " * 30
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(TOKENIZER)
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(TOKENIZER)
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +33,11 @@ def test_ids_equal_those_of_the_tokenizers_library(tokenizer, encode, text):
     assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", [" " * 1_100_000 + "x", "a" + "\n \u3000" * 400_000, "b" + "\t" * 20_000 + "<|endoftext|> y", " " * 10_000 + "\n" + "é" * 1_200_000, "<|endoftext|>" * 3, "-" * 1_100_000])
+def test_very_long_runs(tokenizer, encode, text):
+    assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_round_trip(spark, tokenizer):
     texts = [*TEXTS, *(f"word{i} " * (i % 90) for i in range(600))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
