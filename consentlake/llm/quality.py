@@ -14,13 +14,14 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from consentlake.llm import logistic
 from consentlake.llm.common import mix, read_table, text_bytes, text_slices
 
 _PAIRS, _NAMES, _SIZES = 256, 32, 24
+_GROUPS = 256
 # Letters of one case, and digits, count as one kind each, so that pairs show the make-up of a text, not its words.
 _KIND = np.arange(256, dtype=np.uint64)
 _KIND[97:123], _KIND[65:91], _KIND[48:58], _KIND[128:] = 97, 65, 48, 128
@@ -62,55 +63,94 @@ class QualityModel:
         return logistic.sigmoid(logistic.apply(self.views(part), self.both))
 
 
-def co_train(text: np.ndarray, metadata: np.ndarray, label: np.ndarray, rounds: int = 4, share: float = 0.05, sure: float = 0.95) -> QualityModel:
-    """Fit both views; label is 0, 1 or NaN.  A view hands on at most `share` of the unlabelled rows of each class a round, and only those it is `sure` of."""
-    views, known = (text, metadata), np.flatnonzero(~np.isnan(label))
-    held, used, free = known[::4], np.setdiff1d(known, known[::4]), np.flatnonzero(np.isnan(label))
-    if len(np.unique(label[used])) < 2 or len(np.unique(label[held])) < 2:
-        always = float(np.mean(label[known])) if len(known) else 1.0
-        odds = np.log((always + 1e-3) / (1 - always + 1e-3))
-        return QualityModel(np.zeros(text.shape[1] + 1), np.zeros(metadata.shape[1] + 1), np.array([0.0, 0.0, odds]))
-    labels = [np.where(np.isin(np.arange(len(label)), used), label, np.nan) for _ in views]
-    for turn in range(rounds + 1):
-        weights = [logistic.fit(x[~np.isnan(y)], y[~np.isnan(y)]) for x, y in zip(views, labels, strict=True)]
-        if turn == rounds or not len(free):
-            break
-        for teacher in (0, 1):
-            pupil = labels[1 - teacher]
-            left = free[np.isnan(pupil[free])]
-            chance = logistic.sigmoid(logistic.apply(views[teacher][left], weights[teacher]))
-            for value, certainty in ((1.0, chance), (0.0, 1 - chance)):
-                best = np.argsort(-certainty, kind="stable")[: int(share * len(free)) + 1]
-                pupil[left[best[certainty[best] >= sure]]] = value
-    odds = np.stack([logistic.apply(x[held], w) for x, w in zip(views, weights, strict=True)], axis=1)
-    return QualityModel(*weights, logistic.fit(odds, label[held]))
+def _features(view: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in view.astype(np.float32)], pa.binary())
+
+
+def _read(rows: list, name: str, width: int) -> np.ndarray:
+    return np.array([np.frombuffer(r[name], np.float32) for r in rows], np.float64).reshape(len(rows), width)
+
+
+def _key() -> Column:
+    return F.xxhash64("text", "source", "lang", "n_chars").alias("key")
+
 
+def _surest(docs: DataFrame, weights: list[np.ndarray], seen: list[np.ndarray], most: int, sure: float) -> DataFrame:
+    """The `most` documents of each class of which each view is surest, among all that the other view hasn't learned from.
 
-def train(docs: DataFrame, labels: DataFrame, most: int = 6000) -> QualityModel:
-    """Co-train on about `most` labelled and `most` unlabelled documents, chosen by a hash of doc_id and fitted on the driver.
+    Every task keeps its own surest.  They are merged in two steps, as at most so
+    many count from any group of them.  Repeated documents count once.
+    """
+
+    def run(batches):
+        best = {}
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                views, keys = (text_view(part.column("text")), metadata_view(part)), part.column("key").to_numpy()
+                for teacher in (0, 1):
+                    chance = logistic.sigmoid(logistic.apply(views[teacher], weights[teacher]))
+                    free = ~np.isin(keys, seen[1 - teacher])
+                    for value, certainty in ((1.0, chance), (0.0, 1 - chance)):
+                        at = np.flatnonzero(free & (certainty >= sure))
+                        new = certainty[at], keys[at], views[1 - teacher][at].astype(np.float32)
+                        held = [np.concatenate(x) for x in zip(best[teacher, value], new, strict=True)] if (teacher, value) in best else new
+                        order = np.lexsort((held[1], -held[0]))
+                        once = np.sort(np.unique(held[1][order], return_index=True)[1])[:most]
+                        best[teacher, value] = [x[order[once]] for x in held]
+        for (teacher, value), (certainty, keys, view) in best.items():
+            n = len(keys)
+            yield pa.RecordBatch.from_pydict({"teacher": pa.array([teacher] * n, pa.int32()), "value": pa.array([value] * n, pa.float64()), "certainty": certainty, "key": keys, "view": _features(view)})
+
+    found = docs.select("text", "source", "lang", "n_chars", _key()).mapInArrow(run, "teacher int, value double, certainty double, key bigint, view binary")
+    found = found.dropDuplicates(["teacher", "value", "key"])
+    for group in ([F.pmod("key", F.lit(_GROUPS))], []):
+        order = Window.partitionBy("teacher", "value", *group).orderBy(F.desc("certainty"), "key")
+        found = found.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most)
+    return found
+
+
+def train(docs: DataFrame, labels: DataFrame, most: int = 6000, rounds: int = 4, passed: int = 300, sure: float = 0.95) -> QualityModel:
+    """Co-train on about `most` labelled documents, chosen by a hash of doc_id, and on what the views label for each other.
 
     `docs` holds doc_id, text, source, lang and n_chars, `labels` doc_id and
-    quality (1 good, 0 bad, null unlabelled).  Without labels of both kinds, the
-    model gives all documents the same score.
+    quality (1 good, 0 bad, null unlabelled).  In each round both views score all
+    documents, and each hands the other the `passed` of each class of which it is
+    surest, at least `sure`.  The views are thus fitted on a bounded number of rows,
+    on the driver, while every document can be among them.  Without labels of both
+    kinds, the model gives all documents the same score.
     """
-    ids = docs.select("doc_id").join(labels.select("doc_id", "quality").dropDuplicates(["doc_id"]), "doc_id", "left")
-    known, unknown = ids.filter("quality is not null"), ids.filter("quality is null")
-    chosen = known.filter(logistic.sampled(known, most)).union(unknown.filter(logistic.sampled(unknown, most)))
-    schema = "doc_id bigint, quality double, text_view binary, metadata_view binary"
+    known = docs.select("doc_id").join(labels.select("doc_id", "quality").filter("quality is not null").dropDuplicates(["doc_id"]), "doc_id")
+    chosen = known.filter(logistic.sampled(known, most)).select("doc_id", F.col("quality").cast("double")).dropDuplicates(["doc_id"])
 
     def views(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
-                rows = zip(*(x.astype(np.float32) for x in (text_view(part.column("text")), metadata_view(part))), strict=True)
-                text, metadata = zip(*((a.tobytes(), b.tobytes()) for a, b in rows), strict=True)
-                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "quality": part.column("quality"), "text_view": pa.array(text, pa.binary()), "metadata_view": pa.array(metadata, pa.binary())})
+                yield pa.RecordBatch.from_pydict({"key": part.column("key"), "quality": part.column("quality"), "text_view": _features(text_view(part.column("text"))), "metadata_view": _features(metadata_view(part))})
 
     # The sample is bounded by `most`, so it may go to every task.
-    sample = docs.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(chosen.select("doc_id", F.col("quality").cast("double"))), "doc_id")
-    rows = sorted(sample.mapInArrow(views, schema).collect(), key=lambda r: r["doc_id"])
-    read = lambda name, n: np.array([np.frombuffer(r[name], np.float32) for r in rows], np.float64).reshape(len(rows), n)
-    label = np.array([np.nan if r["quality"] is None else r["quality"] for r in rows])
-    return co_train(read("text_view", _PAIRS), read("metadata_view", 2 * _NAMES + _SIZES), label)
+    sample = docs.select("doc_id", "text", "source", "lang", "n_chars", _key()).join(F.broadcast(chosen), "doc_id")
+    rows = sorted(sample.mapInArrow(views, "key bigint, quality double, text_view binary, metadata_view binary").collect())
+    sizes = _PAIRS, 2 * _NAMES + _SIZES
+    text, metadata = (_read(rows, name, n) for name, n in zip(("text_view", "metadata_view"), sizes, strict=True))
+    label, used = np.array([r["quality"] for r in rows], np.float64), np.arange(len(rows)) % 4 > 0
+    if len(np.unique(label[used])) < 2 or len(np.unique(label[~used])) < 2:
+        always = float(np.mean(label)) if len(rows) else 1.0
+        odds = np.log((always + 1e-3) / (1 - always + 1e-3))
+        return QualityModel(np.zeros(sizes[0] + 1), np.zeros(sizes[1] + 1), np.array([0.0, 0.0, odds]))
+    lessons = [(text[used], label[used]), (metadata[used], label[used])]
+    seen = [np.array([r["key"] for r in rows], np.int64)] * 2
+    for turn in range(rounds + 1):
+        weights = [logistic.fit(*lesson) for lesson in lessons]
+        found = _surest(docs, weights, seen, passed, sure).collect() if turn < rounds else []
+        if not found:
+            break
+        for pupil in (0, 1):
+            new = sorted((r for r in found if r["teacher"] != pupil), key=lambda r: (r["value"], r["key"]))
+            x, y = lessons[pupil]
+            lessons[pupil] = np.concatenate((x, _read(new, "view", sizes[pupil]))), np.concatenate((y, [r["value"] for r in new]))
+            seen[pupil] = np.concatenate((seen[pupil], np.array([r["key"] for r in new], np.int64)))
+    odds = np.stack([logistic.apply(x[~used], w) for x, w in zip((text, metadata), weights, strict=True)], axis=1)
+    return QualityModel(*weights, logistic.fit(odds, label[~used]))
 
 
 def score(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:

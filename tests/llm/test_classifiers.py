@@ -73,6 +73,26 @@ def test_quality_on_held_out_documents(spark):
     assert share[0, False] > 0.7 * (share[0, True] + share[0, False])
 
 
+def test_views_pass_on_the_surest_of_all_documents(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, "".join(rng.choice(list("ab 1.,"), 30)), f"s{i % 7}", "en", 30 + i % 50) for i in range(3000)]
+    rows += [(3000 + i, "aaaa 11", "copied", "en", 7) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long").repartition(6)
+    whole = docs.withColumn("key", quality._key()).toArrow().combine_chunks().to_batches()[0]
+    views = quality.text_view(whole.column("text")), quality.metadata_view(whole)
+    weights, keys = [rng.normal(size=v.shape[1] + 1) * 3 for v in views], whole.column("key").to_numpy()
+    seen = [keys[:40], keys[40:90]]
+    want = set()
+    for teacher in (0, 1):
+        odds = views[teacher] @ weights[teacher][:-1] + weights[teacher][-1]
+        for value, sign in ((1.0, 1), (0.0, -1)):
+            chance = {k: 1 / (1 + np.exp(-sign * o)) for k, o in zip(keys.tolist(), odds, strict=True) if k not in seen[1 - teacher]}
+            best = sorted((-c, k) for k, c in chance.items() if c >= 0.6)[:25]
+            want |= {(teacher, value, k) for _, k in best}
+    got = quality._surest(docs, weights, seen, 25, 0.6).collect()
+    assert {(r.teacher, r.value, r.key) for r in got} == want and len(got) == len(want) > 50
+
+
 def test_quality_of_odd_rows(spark):
     schema = "doc_id long, text string, source string, lang string, n_chars long, quality int"
     docs = spark.createDataFrame([(1, None, None, None, None, 1), (None, "", "a", "b", -5, 2), (3, "x" * 50000, "a", None, 9, 3)], schema)
