@@ -1,4 +1,4 @@
-"""Logistic regression for the classifiers: small, dense, fitted on bounded samples."""
+"""Logistic regression for the classifiers, fitted on bounded samples."""
 
 from __future__ import annotations
 
@@ -28,6 +28,38 @@ def fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 12) ->
     return w
 
 
+def fit_words(row: np.ndarray, column: np.ndarray, columns: int, more: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 12) -> np.ndarray:
+    """`fit` for many columns that are mostly 0: they hold 1 at each (row, column), and the columns of `more` follow.
+
+    Newton's steps are solved by conjugate gradients, so no matrix of columns by columns is made.
+    """
+    more = np.concatenate((more, np.ones((len(y), 1))), axis=1)
+    ridge = np.full(columns + more.shape[1], penalty)
+    ridge[-1] = 1e-3
+    by_row = lambda w: np.bincount(row, w[column], len(y)) + more @ w[columns:]
+    by_column = lambda r, x: np.concatenate((np.bincount(column, r[row], columns), r @ x))
+    w = np.zeros(len(ridge))
+    for _ in range(steps):
+        p = sigmoid(by_row(w))
+        spread = p * (1 - p)
+        rest = by_column(y - p, more) - ridge * w
+        scale = by_column(spread, more**2) + ridge
+        step, way, size, least = np.zeros_like(w), rest / scale, rest @ (rest / scale), 1e-12 * (rest @ (rest / scale))
+        for _ in range(len(w)):
+            if size <= least:
+                break
+            curve = by_column(spread * by_row(way), more) + ridge * way
+            move = size / (way @ curve)
+            step += move * way
+            rest = rest - move * curve
+            size, last = rest @ (rest / scale), size
+            way = rest / scale + size / last * way
+        w += step
+        if np.abs(step).max() < 1e-4:
+            break
+    return w
+
+
 def apply(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     """The log-odds of each row."""
     return x @ w[:-1] + w[-1]

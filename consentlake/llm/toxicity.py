@@ -51,8 +51,8 @@ class WordModel:
         return out
 
 
-def _fit(text: np.ndarray, words: np.ndarray, earlier: np.ndarray, label: np.ndarray, rows: np.ndarray, most_words: int) -> WordModel:
-    """Fit on some rows, with the words whose shares in the two classes differ most: by 4.5 standard errors or more."""
+def _fit(text: np.ndarray, words: np.ndarray, earlier: np.ndarray, label: np.ndarray, rows: np.ndarray) -> WordModel:
+    """Fit on some rows, with all words whose shares in the two classes differ by 4.5 standard errors or more."""
     used = np.zeros(len(label), bool)
     used[rows] = True
     text, words = text[used[text]], words[used[text]]
@@ -63,28 +63,24 @@ def _fit(text: np.ndarray, words: np.ndarray, earlier: np.ndarray, label: np.nda
     both = (yes + no + 1) / (n_yes + n_no + 2)
     gap = np.abs(yes / max(n_yes, 1) - no / max(n_no, 1)) / np.sqrt(both * (1 - both) * (1 / max(n_yes, 1) + 1 / max(n_no, 1)))
     gap[yes + no < 3] = 0
-    best = np.lexsort((names, -gap))[:most_words]
-    best = np.sort(best[gap[best] >= 4.5])
+    best = np.flatnonzero(gap >= 4.5)
     column = np.full(len(names), -1)
     column[best] = np.arange(len(best))
     place = np.cumsum(used) - 1
-    x = np.zeros((len(rows), len(best)))
     hit = column[at] >= 0
-    x[place[text[hit]], column[at[hit]]] = 1
-    x = np.concatenate((x, earlier[used]), axis=1)
-    return WordModel(names[best], logistic.fit(x, label[used]))
+    return WordModel(names[best], logistic.fit_words(place[text[hit]], column[at[hit]], len(best), earlier[used], label[used]))
 
 
-def fit_chain(text: np.ndarray, words: np.ndarray, labels: np.ndarray, folds: int = 4, most_words: int = 300) -> list[WordModel]:
+def fit_chain(text: np.ndarray, words: np.ndarray, labels: np.ndarray, folds: int = 4) -> list[WordModel]:
     """One model for each column of `labels` (0 or 1), in order."""
     chain, earlier = [], np.zeros((len(labels), 0))
     for label in labels.T:
         everyone = np.arange(len(label))
-        chain.append(_fit(text, words, earlier, label, everyone, most_words))
+        chain.append(_fit(text, words, earlier, label, everyone))
         out = np.zeros(len(label))
         for fold in range(folds):
             apart = everyone % folds == fold
-            model = _fit(text, words, earlier, label, everyone[~apart], most_words)
+            model = _fit(text, words, earlier, label, everyone[~apart])
             out[apart] = model.odds(text, words, earlier)[apart]
         earlier = np.concatenate((earlier, logistic.sigmoid(out)[:, None]), axis=1)
     return chain
@@ -124,7 +120,10 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], most: int =
 
 
 def score(docs: DataFrame, chain: list[WordModel], categories: list[str]) -> DataFrame:
-    """Each row's doc_id and the probability of each category.  A null text counts as empty."""
+    """Each row's doc_id and the probability of each category.  A null text counts as empty.
+
+    Repeated rows are each scored.  Whole texts are read, whatever their length.
+    """
 
     def run(batches):
         for batch in batches:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import itertools
 import math
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from consentlake.llm import language, quality, toxicity
+from consentlake.llm import language, logistic, quality, toxicity
 from tests.conftest import data_dir
 
 
@@ -29,7 +30,7 @@ def test_forward_pass_sums_all_segmentations():
     keys = {p: int((language.mix(codes(p)) * language._powers(language._BASE, len(p))).sum()) for p in pieces}
     marked = {p: k ^ int(language._WORD_START) for p, k in keys.items()}
     table = sorted((k, chance[p]) for d in (keys, marked) for p, k in d.items())
-    model = language.LanguageModel(["one"], np.array([k for k, _ in table], np.uint64), np.array([[c] for _, c in table] + [[1e-7]]))
+    model = language.LanguageModel(["one"], np.array([k for k, _ in table], np.uint64), np.array([[c] for _, c in table] + [[1e-7]]), 3)
     want = 0.0
     for cuts in itertools.product((False, True), repeat=4):
         parts, last = [], 0
@@ -37,11 +38,38 @@ def test_forward_pass_sums_all_segmentations():
             parts.append("ababa"[last:i])
             last = i
         want += math.prod(chance.get(p, 0) for p in parts)
-    for at, edges in words.lattices(model.pieces):
+    for at, edges in words.lattices(model.pieces, model.longest):
         sums = model.forward(at, edges)[np.arange(len(at)), words.size[at], 0]
         assert sums[words.size[at] == 5] == pytest.approx([want])
 
 
+def test_long_words_are_summed_whole():
+    """By exact fractions; the texts are random letters."""
+    pieces, rng = {"a": 0.02, "b": 0.01, "ab": 0.03, "bba": 0.002, "abbbbb": 0.001}, random.Random(3)
+    codes = lambda p: np.array([ord(c) for c in p], np.uint64)
+    table = sorted((int((language.mix(codes(p)) * language._powers(language._BASE, len(p))).sum()), c) for p, c in pieces.items())
+    model = language.LanguageModel(["one"], np.array([k for k, _ in table], np.uint64), np.array([[c] for _, c in table] + [[1e-7]]), 6)
+    for size in (41, 64, 65, 900):
+        word = "".join(rng.choices("abbc", k=size))
+        sums = [Fraction(1)]
+        for end in range(1, size + 1):
+            found = [(k, pieces.get(word[end - k : end], 1e-7 if k == 1 else 0) if end > k else 1e-7 * (k == 1)) for k in range(1, min(end, 6) + 1)]
+            sums.append(sum(sums[end - k] * Fraction(chance) for k, chance in found))
+        want = math.log(sums[-1].numerator) - math.log(sums[-1].denominator)
+        assert model.forward_long(language.Words([word]), 0)[0] == pytest.approx([want])
+
+
+def test_long_and_short_words_are_learned_alike(spark, monkeypatch):
+    rows = [("the cat and the dog wondered about understanding", "en"), ("der hund und die katze verstanden einander", "de"), ("日本語の文章", "ja")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    short = language.train(docs, language.public_vocabulary())
+    monkeypatch.setattr(language, "_SHORT_WORD", 0)
+    monkeypatch.setattr(language, "_PART", 5)
+    long = language.train(docs, language.public_vocabulary())
+    assert np.allclose(short.chances, long.chances, rtol=1e-9)
+    assert (long.score([r[0] for r in rows])[0] == ["en", "de", "ja"]).all()
+
+
 def test_language_with_many_copies_of_few_texts(spark):
     rows = [(f"{word} wort und satz", "de") for word in ("ein", "kein", "mein") for _ in range(200)] + [(f"the word {'abc'[i % 3]}", "en") for i in range(3)]
     docs = spark.createDataFrame(rows, "text string, lang string")
@@ -116,6 +144,15 @@ def test_toxicity_on_held_out_documents(spark):
     assert share.get((0, True), 0) < 0.02 * share[0, False]
 
 
+def test_words_and_dense_columns_are_fitted_alike():
+    rng = np.random.default_rng(5)
+    x, more = (rng.random((300, 40)) < 0.1).astype(float), rng.random((300, 2))
+    y = (x[:, 0] + more[:, 1] + rng.normal(size=300) > 0.8).astype(float)
+    for columns in (40, 0):
+        row, column = np.nonzero(x[:, :columns])
+        assert np.allclose(logistic.fit_words(row, column, columns, more, y), logistic.fit(np.concatenate((x[:, :columns], more), axis=1), y), atol=1e-5)
+
+
 def test_later_categories_use_earlier_ones():
     """Made-up words: the second category holds where the first does."""
     rng = random.Random(1)
@@ -123,7 +160,7 @@ def test_later_categories_use_earlier_ones():
     text = np.repeat(np.arange(len(rows)), [len(set(w)) for _, w in rows])
     words = np.concatenate([np.array(sorted(set(w)), np.uint64) for _, w in rows])
     label = np.array([[y, y] for y, _ in rows], float)
-    chain = toxicity.fit_chain(text, words, label, most_words=60)
+    chain = toxicity.fit_chain(text, words, label)
     assert chain[1].weights[-2] > 1
     chances = toxicity.predict_chain(chain, text, words, len(rows))
     assert ((chances > 0.5) == label).mean() > 0.95
