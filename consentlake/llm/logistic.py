@@ -31,7 +31,7 @@ def fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 12) ->
 def fit_words(row: np.ndarray, column: np.ndarray, columns: int, more: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 12) -> np.ndarray:
     """`fit` for many columns that are mostly 0: they hold 1 at each (row, column), and the columns of `more` follow.
 
-    Newton's steps are solved by conjugate gradients, so no matrix of columns by columns is made.
+    Newton's steps are solved by conjugate gradients, to a hundredth, so no matrix of columns by columns is made; the next step mends the rest.
     """
     more = np.concatenate((more, np.ones((len(y), 1))), axis=1)
     ridge = np.full(columns + more.shape[1], penalty)
@@ -44,7 +44,7 @@ def fit_words(row: np.ndarray, column: np.ndarray, columns: int, more: np.ndarra
         spread = p * (1 - p)
         rest = by_column(y - p, more) - ridge * w
         scale = by_column(spread, more**2) + ridge
-        step, way, size, least = np.zeros_like(w), rest / scale, rest @ (rest / scale), 1e-12 * (rest @ (rest / scale))
+        step, way, size, least = np.zeros_like(w), rest / scale, rest @ (rest / scale), 1e-4 * (rest @ (rest / scale))
         for _ in range(len(w)):
             if size <= least:
                 break
