@@ -70,14 +70,16 @@ def meet(asked: DataFrame, given: DataFrame, keys: list[str], ratio: float, cell
 
     Rows are blocks of vectors with `ids`.  A block goes to the cells of one row or
     one column of the grid, not to every task; `ratio`, the size of `asked` to that
-    of `given`, shapes the grid so that the least data moves.
+    of `given`, shapes the grid so that the least data moves.  Neither side is ever
+    broadcast, however small its files are: unpacked and repeated, it may not fit.
     """
     rows = min(max(round(math.sqrt(cells * ratio)), 1), cells)
     columns = math.ceil(cells / rows)
     place, every = lambda n, ids: F.pmod(F.xxhash64(ids), F.lit(n)).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = asked.withColumn("row", place(rows, "ids")).withColumn("column", every(columns))
     given = given.withColumn("column", place(columns, "other_ids")).withColumn("row", every(rows))
-    return asked.join(given, ["row", "column", *keys])
+    keys = ["row", "column", *keys]
+    return asked.repartition(cells, *keys).join(given.repartition(cells, *keys).hint("merge"), keys)
 
 
 MIX = np.uint64(0xD6E8FEB86659FD93)

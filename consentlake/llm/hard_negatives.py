@@ -2,7 +2,8 @@
 
 Each row stores its norm and its angles to a few reference directions.  Two rows'
 angles to one direction leave an interval for the angle between them; its cosines,
-multiplied by the norms, bound their score.  Scores are computed only where these
+multiplied by the norms, bound their score.  A row is held against a whole block of
+anchors, by the range of their angles and norms.  Scores are computed only where these
 bounds reach into a window that is still wanted: above an anchor's weakest positive
 so far, or between the limits that a positive sets for its negatives.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from consentlake.llm.common import meet, stage, whole_products
 
-_QUERIES, _BYTES, _STANDING = 256, 1 << 21, 64
+_QUERIES, _BYTES, _STANDING = 512, 1 << 21, 64
 _NONE = -(2**63) + 1
 _SLACK = 1e-6
 _BLOCK = "dim int, low int, high int, ids binary, labels binary, vectors binary, norms binary, angles binary, wanted binary"
@@ -74,6 +75,29 @@ def _limits(scores: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.nda
     return low * whole + -(-low * rest // 100), high * whole + high * rest // 100
 
 
+def _foremost(anchor: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """Marks scores that may be among their anchor's best k; anchors ascend, and each one's ids do.
+
+    An anchor's scores are cut into k runs.  The least of the runs' highest scores
+    is reached by k scores at least, so all below it can go, and all but the first k equal to it.
+    """
+    counts = np.bincount(anchor)
+    many = counts >= k
+    inside = many[anchor]
+    counts = counts[many]
+    if not len(counts):
+        return np.ones(len(anchor), bool)
+    begins = np.cumsum(counts) - counts
+    runs = begins[:, None] + counts[:, None] * np.arange(k) // k
+    reached = np.repeat(np.maximum.reduceat(score[inside], runs.ravel()).reshape(-1, k).min(axis=1), counts)
+    level = score[inside] == reached
+    seen = np.cumsum(level)
+    before = np.repeat(seen[begins] - level[begins], counts)
+    kept = ~inside
+    kept[inside] = (score[inside] > reached) | (level & (seen - before <= k))
+    return kept
+
+
 class _Anchors:
     """A block of anchors and the best rows found so far, `k` for each of an anchor's windows."""
 
@@ -91,55 +115,59 @@ class _Anchors:
         self.same = limits is None
         self.scores, self.found = np.full((*self.low.shape, k), _NONE), np.zeros((*self.low.shape, k), np.int64)
 
-    def _within_reach(self, norms: np.ndarray, angles: np.ndarray) -> np.ndarray:
-        """The rows whose score bounds reach into a wanted window of any anchor."""
-        least = np.maximum(self.low, self.scores[:, :, -1])
-        least, most = np.where(self.high >= least, least, 2**63 - 1).min(axis=1), self.high.max(axis=1)
-        at = np.arange(len(norms))
+    def _within_reach(self, norms: np.ndarray, angles: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """The rows whose score bounds, over all angles and norms of the block's anchors, reach into a wanted window."""
+        fits = np.ones(len(norms), bool)
         for mine, other in zip(self.angles.T, angles.T, strict=True):
-            if not len(at):
-                break
-            # |a||b| cos(x - y) and |a||b| cos(x + y), with room for rounding
-            along = np.outer(self.norms * np.cos(mine), norms[at] * np.cos(other[at]))
-            across = np.outer(self.norms * np.sin(mine), norms[at] * np.sin(other[at]))
-            slack = np.outer(self.norms, norms[at]) * _SLACK + 1
-            reach = (along + across + slack >= least[:, None]) & (along - across - slack <= most[:, None])
-            at = at[reach.any(axis=0)]
-        return at
+            low, high = mine.min(), mine.max()
+            nearest = np.cos(np.maximum(0, np.maximum(low - other, other - high)))
+            farthest = np.where((low + other <= np.pi) & (high + other >= np.pi), -1, np.minimum(np.cos(low + other), np.cos(high + other)))
+            above = norms * np.maximum(nearest * self.norms.min(), nearest * self.norms.max())
+            below = norms * np.minimum(farthest * self.norms.min(), farthest * self.norms.max())
+            slack = norms * self.norms.max() * _SLACK + 1
+            fits &= (above + slack >= least.min()) & (below - slack <= most.max())
+        return np.flatnonzero(fits)
 
     def meet(self, row: dict) -> None:
+        # What a score must reach to enter any of an anchor's windows, and what it must not exceed.
+        least = np.maximum(self.low, self.scores[:, :, -1])
+        least, most = np.where(self.high >= least, least, 2**63 - 1).min(axis=1), self.high.max(axis=1)
         ids, labels = np.frombuffer(row["other_ids"], np.int64), np.frombuffer(row["other_labels"], np.int32)
         n = len(ids)
-        at = self._within_reach(np.frombuffer(row["other_norms"]), np.frombuffer(row["other_angles"]).reshape(n, -1))
+        at = self._within_reach(np.frombuffer(row["other_norms"]), np.frombuffer(row["other_angles"]).reshape(n, -1), least, most)
         if not len(at):
             return
-        ids, labels = ids[at], labels[at]
         score = whole_products(self.vectors, np.frombuffer(row["other_vectors"]).reshape(n, row["dim"])[at])
-        fits = ((self.labels[:, None] == labels) == self.same) & (self.ids[:, None] != ids)
+        k = self.scores.shape[2]
+        if self.same and len(at) >= k:
+            # Each of k runs of rows has a score that reaches this, so lower ones can't be among the best k.
+            own = np.where((self.labels[:, None] == labels[at]) & (self.ids[:, None] != ids[at]), score, _NONE)
+            least = np.maximum(least, np.maximum.reduceat(own, np.arange(k) * len(at) // k, axis=1).min(axis=1))
+        anchor, other = np.nonzero((score >= least[:, None]) & (score <= most[:, None]))
+        score, ids, labels = score[anchor, other], ids[at[other]], labels[at[other]]
+        fits = ((self.labels[anchor] == labels) == self.same) & (self.ids[anchor] != ids) & (score > _NONE)
+        anchor, score, ids = anchor[fits], score[fits], ids[fits]
         for window in range(self.low.shape[1]):
-            low, high = self.low[:, window, None], self.high[:, window, None]
-            self._keep(window, np.where(fits & (score >= low) & (score <= high), score, _NONE), ids)
-
-    def _keep(self, window: int, score: np.ndarray, ids: np.ndarray) -> None:
-        """Merge the best of new scores, whose ids ascend, into the best so far; of equal scores, the smaller ids."""
+            last, last_id = self.scores[anchor, window, -1], self.found[anchor, window, -1]
+            better = (score > last) | ((score == last) & (ids < last_id))
+            better &= (score >= self.low[anchor, window]) & (score <= self.high[anchor, window])
+            if better.any():
+                new = anchor[better], score[better], ids[better]
+                kept = _foremost(*new[:2], k)
+                self._keep(window, *(part[kept] for part in new))
+
+    def _keep(self, window: int, anchor: np.ndarray, score: np.ndarray, ids: np.ndarray) -> None:
+        """Merge new scores into the best so far; of equal scores, the smaller ids."""
         best, found = self.scores[:, window], self.found[:, window]
         k = best.shape[1]
-        anchors = np.flatnonzero(((score >= best[:, -1:]) & (score > _NONE)).any(axis=1))
-        if not len(anchors):
-            return
-        score = score[anchors]
-        n = min(k, score.shape[1])
-        least = np.partition(score, -n, axis=1)[:, -n, None]
-        above, level = score > least, (score == least) & (score > _NONE)
-        level &= np.cumsum(level, axis=1) <= n - above.sum(axis=1, keepdims=True)
-        anchor, other = np.nonzero(above | level)
-        anchor = np.concatenate((anchor, np.repeat(np.arange(len(anchors)), k)))
-        merged = np.concatenate((score[above | level], best[anchors].ravel()))
-        ids = np.concatenate((ids[other], found[anchors].ravel()))
-        order = np.lexsort((ids, -merged, anchor))
-        first = np.searchsorted(anchor[order], np.arange(len(anchors)))
+        anchors = np.unique(anchor)
+        anchor = np.concatenate((anchor, np.repeat(anchors, k)))
+        score = np.concatenate((score, best[anchors].ravel()))
+        ids = np.concatenate((ids, found[anchors].ravel()))
+        order = np.lexsort((ids, -score, anchor))
+        first = np.searchsorted(anchor[order], anchors)
         top = order[first[:, None] + np.arange(k)]
-        best[anchors], found[anchors] = merged[top], ids[top]
+        best[anchors], found[anchors] = score[top], ids[top]
 
     def results(self) -> pa.RecordBatch:
         anchor, window, place = np.nonzero(self.scores > _NONE)

@@ -6,8 +6,10 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from consentlake.llm import hard_negatives
+from consentlake.llm.common import meet
 
 
 def plain_mining(anchors, rows, positives=5, negatives=3, low=50, high=95):
@@ -49,3 +51,24 @@ def test_few_rows(spark):
     assert compare(spark, [(0, 1, [1.0, 0.0]), (1, 1, [1.0, 0.5]), (2, 2, [0.75, 0.0])]) == 1
     assert compare(spark, [(0, 1, [1.0]), (1, 2, [1.0])]) == 0
     assert compare(spark, []) == 0
+
+
+def test_blocks_are_not_broadcast(spark):
+    """Repeated for every part of the grid, blocks outgrow what their files' size promises."""
+    rng = np.random.default_rng(4)
+    frame = spark.createDataFrame([(i, i % 3, rng.normal(size=4).tolist()) for i in range(300)], "vec_id long, label int, embedding array<double>")
+    blocks = lambda rows, name: rows.select(F.size("embedding").alias("dim"), F.col("vec_id").cast("string").cast("binary").alias(name))
+    met = meet(blocks(frame.filter("vec_id % 50 = 0"), "ids"), blocks(frame, "other_ids"), ["dim"], 0.02, 16)
+    assert met.count() == 6 * 300
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+
+
+def test_foremost_scores_keep_the_best():
+    rng = np.random.default_rng(6)
+    for k in (1, 3, 5):
+        anchor = np.sort(rng.choice([0, 2, 3, 7], 200, p=[0.5, 0.3, 0.19, 0.01]))
+        score = rng.integers(-4, 5, 200)
+        kept = hard_negatives._foremost(anchor, score, k)
+        for a in set(anchor):
+            at = np.flatnonzero(anchor == a)
+            assert kept[at[np.argsort(-score[at], kind="stable")[:k]]].all()
