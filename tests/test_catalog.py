@@ -132,3 +132,14 @@ def test_views_hide_runs_that_never_committed(spark, workdir):
     ingest.register_ingested(spark, workdir, "stray_test")
     assert spark.table("stray_test.accelerometer_landing").count() == before
     assert ingest.read_landed(spark, workdir, "accelerometer").count() == before
+
+
+def test_json_zone_folders_are_compressed(spark, workdir):
+    catalog.ensure_database(spark, "packed_test", os.path.join(workdir, "db"))
+    rows = spark.range(20_000).selectExpr("id", "'the same customer in every row' AS name", "CAST(NULL AS INT) AS none")
+    w = catalog.write_table(spark, rows, "packed_test", "t", os.path.join(workdir, "t"))
+    files = [os.path.join(workdir, "t", f) for f in os.listdir(os.path.join(workdir, "t")) if f.startswith("part-")]
+    assert sum(map(os.path.getsize, files)) < 20_000 * 20
+    assert w.rows == 20_000 and w.frame.exceptAll(rows).isEmpty()
+    folder = spark.read.json(w.path)
+    assert folder.count() == 20_000 and set(folder.columns) == {"id", "name", "none"}
