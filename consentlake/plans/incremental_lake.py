@@ -53,7 +53,7 @@ _LOG_SCHEMA = StructType(
 _TIMES = {"accelerometer_trusted": "timestamp", "step_trainer_trusted": "sensorReadingTime"}
 _WEEK_MS, _LAST_WEEK = 7 * 86_400_000, 6_783
 _KEYS = {"accelerometer_landing": "user", "step_trainer_landing": "serialNumber"}
-_BUCKETS, _RANGES = 1 << 16, 200
+_BUCKETS, _RANGES = 1 << 16, 16
 _CUSTOMER_BYTES = 300
 
 
@@ -102,7 +102,9 @@ def _land(rows: DataFrame, root: str, feed: str, batch: int) -> None:
 def _within(buckets: list[int]) -> Column:
     """Holds for all given buckets, as a few ranges that a scan can test against a page's statistics.
 
-    Beyond that number, the ranges with the smallest gaps between them are joined.
+    Beyond that number, the ranges with the smallest gaps between them are joined.  The
+    JVM doesn't compile methods as long as hundreds of ranges make them, and interprets
+    them for every row instead.
     """
     ordered = sorted(buckets)
     gaps = sorted(range(1, len(ordered)), key=lambda i: ordered[i - 1] - ordered[i])[: _RANGES - 1]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import datetime
 
 import pytest
@@ -296,3 +297,12 @@ def test_salted_streams_equal_batch(spark, workdir):
         rows_of(inc.read_folder(spark, f"{workdir}/st", STEP_TRAINER_LANDING)),
         rows_of(built["step_trainer_trusted"]),
     )
+
+
+def test_buckets_of_many_customers_are_filtered_by_compiled_code(spark, capsys):
+    buckets = list(range(0, 60_000, 7))
+    found = spark.range(1 << 16).select(F.col("id").cast("int").alias("bucket")).where(lake_runs._within(buckets))
+    assert set(buckets) <= {r.bucket for r in found.collect()}
+    found.explain("codegen")
+    # the JVM interprets methods of 8000 bytes and more
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
