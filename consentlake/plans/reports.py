@@ -230,9 +230,9 @@ def unpaired_step_trainer_readings(
 ) -> DataFrame:
     """Trusted device readings with no accelerometer partner at the same instant.
 
-    The partner keys are the distinct (owner serial, reading time) pairs of
-    the owners' readings; the trusted device readings are anti-joined to
-    them, so no training rows are materialised.
+    The partner keys are the (owner serial, reading time) pairs of the owners'
+    readings; the trusted device readings are anti-joined to them, so no training
+    rows are materialised.  Hardly any pair repeats, so they are not made distinct first.
     """
     trusted = zones.customer_trusted(customers)
     step_t = zones.step_trainer_trusted(steps, trusted, hot_serials)
@@ -242,7 +242,8 @@ def unpaired_step_trainer_readings(
     partner = salted_join(
         accel.select("user", "timestamp"), owners.distinct(), "user", "_email", "inner", hot_users
     ).select("_serial", F.col("timestamp").alias("_time"))
-    return anti_join(step_t, partner, ["serialNumber", "sensorReadingTime"], ["_serial", "_time"])
+    same_instant = (step_t["serialNumber"] == partner["_serial"]) & (step_t["sensorReadingTime"] == partner["_time"])
+    return step_t.join(partner, same_instant, "left_anti")
 
 
 UNPAIRED_STEP_TRAINER_READINGS_SQL = """

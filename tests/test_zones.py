@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
-from consentlake.plans import lake, zones
+from consentlake.plans import lake, reports, zones
 from consentlake.schemas import (
     ACCELEROMETER_LANDING,
     CUSTOMER_LANDING,
@@ -138,3 +139,22 @@ def test_builds_report_rows_read_and_written(spark, workdir):
     assert written["step_trainer_trusted"].rows_read == steps.count()
     empty = lake.write_zones(spark, customers.limit(0), accel.limit(0), steps, f"{workdir}/none", "rows_read_none")
     assert empty["accelerometer_trusted"].rows_read == 0 and empty["accelerometer_trusted"].rows == 0
+
+
+def _shuffled_plan(spark, capsys, make) -> str:
+    """The plan over empty landing tables, with every join shuffled."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        landing = [spark.createDataFrame([], schema) for schema in (CUSTOMER_LANDING, ACCELEROMETER_LANDING, STEP_TRAINER_LANDING)]
+        spark.conf.set("spark.sql.optimizer.excludedRules", "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation,org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation")
+        make(*landing).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.optimizer.excludedRules")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    return capsys.readouterr().out
+
+
+def test_partner_times_are_not_made_distinct(spark, capsys):
+    plan = _shuffled_plan(spark, capsys, reports.unpaired_step_trainer_readings)
+    assert "_time#" in plan and not re.search(r"Keys \[\d+\]: .*_time#", plan)
