@@ -73,9 +73,9 @@ def find_hot_keys(df: DataFrame, key: str, min_rows: int | None = None, tasks: i
     return HotKeys(tuple(r["k"] for r in counts), tuple(math.ceil(r["n"] / share) for r in counts))
 
 
-def _salt_large(df: DataFrame, key: Column, hot: HotKeys) -> Column:
-    """A row's salt from its place in the files, so that equal rows spread too; in a stream, from its values."""
-    place = F.xxhash64(*[df[c] for c in df.columns]) if df.isStreaming else F.xxhash64(F.monotonically_increasing_id())
+def _salt_large(df: DataFrame, key: Column, hot: HotKeys, by_value: bool = False) -> Column:
+    """A row's salt from its place in the files, so that equal rows spread too; in a stream or ``by_value``, from its values."""
+    place = F.xxhash64(*[df[c] for c in df.columns]) if by_value or df.isStreaming else F.xxhash64(F.monotonically_increasing_id())
     return F.coalesce(F.pmod(place, hot.salts_of(key)), F.lit(0)).cast("int")
 
 
@@ -112,11 +112,13 @@ def salted_join(
     small_keys: str | Sequence[str],
     how: str,
     hot: HotKeys,
+    by_value: bool = False,
 ) -> DataFrame:
     """Join ``large`` to ``small`` with the first key pair's hot values spread over salts.
 
     ``how`` is ``inner`` or ``left_semi``; the result has the columns the
-    plain join would have.
+    plain join would have.  A ``large`` side that comes from a shuffle needs
+    ``by_value``, as its rows have no fixed place.
     """
     large_keys = [large_keys] if isinstance(large_keys, str) else list(large_keys)
     small_keys = [small_keys] if isinstance(small_keys, str) else list(small_keys)
@@ -128,7 +130,7 @@ def salted_join(
             term = large[lk] == small[sk]
             cond = term if cond is None else cond & term
         return large.join(small, cond, how)
-    salted_large = large.withColumn("_salt", _salt_large(large, large[large_keys[0]], hot))
+    salted_large = large.withColumn("_salt", _salt_large(large, large[large_keys[0]], hot, by_value))
     salted_small = small.select("*", _salt_small(small[small_keys[0]], hot).alias("_salt_s"))
     cond = salted_large["_salt"] == salted_small["_salt_s"]
     for lk, sk in zip(large_keys, small_keys):

@@ -102,7 +102,7 @@ def machine_learning_curated(
 ) -> DataFrame:
     """Each trusted device reading paired with its owner's reading at the same instant.
 
-    Readings join the curated customers on ``user = email`` (which brings the
+    Readings match the curated customers on ``user = email`` (which brings the
     owner's serial), then the device readings on ``(serialNumber, instant)``,
     with no time tolerance.  m device readings and n accelerometer rows on
     one key give m x n rows, times the matching customer rows.  The result
@@ -111,16 +111,27 @@ def machine_learning_curated(
     customers = rename_field(
         drop_fields(curated_customers, ["user"]), "serialNumber", "customer_serialNumber"
     )
-    with_owner = salted_join(
-        accel_trusted.select(*ACCELEROMETER_COLUMNS), customers, "user", "email", "inner", hot_users
-    )
-    paired = composite_join(
-        step_trusted.select(*STEP_TRAINER_COLUMNS),
-        with_owner,
-        ["serialNumber", "sensorReadingTime"],
-        ["customer_serialNumber", "timestamp"],
-    )
-    return paired.select(*MACHINE_LEARNING_CURATED_COLUMNS)
+    return _pair_readings(step_trusted, accel_trusted, curated_customers, customers, hot_users)
+
+
+def _pair_readings(
+    steps: DataFrame, readings: DataFrame, owners: DataFrame, owner_rows: DataFrame, hot_users: HotKeys
+) -> DataFrame:
+    """Device readings with their owners' readings at the same instant, times the matching ``owner_rows``.
+
+    The readings are moved with the owner's serial only, taken from ``owners``; the
+    wide customer columns join the pairs found.
+    """
+    devices = owners.select(owners["email"].alias("_owner"), owners["serialNumber"].alias("_device")).distinct()
+    with_device = salted_join(
+        readings.select(*ACCELEROMETER_COLUMNS), devices, "user", "_owner", "inner", hot_users
+    ).drop("_owner")
+    pairs = composite_join(
+        steps.select(*STEP_TRAINER_COLUMNS), with_device, ["serialNumber", "sensorReadingTime"], ["_device", "timestamp"]
+    ).drop("_device")
+    keys = ["user", "serialNumber"], ["email", "customer_serialNumber"]
+    joined = salted_join(pairs, owner_rows, *keys, "inner", hot_users, by_value=True)
+    return joined.select(*MACHINE_LEARNING_CURATED_COLUMNS)
 
 
 def machine_learning_curated_from_landing(
@@ -130,28 +141,18 @@ def machine_learning_curated_from_landing(
     curated: DataFrame,
     hot_users: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
-    """The training table straight from landing readings, with one join on the hot key.
+    """The training table straight from landing readings, without the trusted readings' copies.
 
     Equal to :func:`machine_learning_curated` over the trusted readings:
     each reading meets its user's trusted rows (the trusted join's copies)
     times the curated rows.  Both customer sides are paired first, among
-    customer rows only, so the readings are shuffled once by user and once
-    by (serial, instant) instead of passing through two joins on ``user``.
+    customer rows only, so the readings don't pass through two joins on ``user``.
     Users in ``hot_users`` are spread over salted tasks.
     """
     copies = trusted.select(trusted["email"].alias("_trusted_email"))
     owners = rename_field(drop_fields(curated, ["user"]), "serialNumber", "customer_serialNumber")
     owner_rows = equi_join(copies, owners, "_trusted_email", "email").drop("_trusted_email")
-    with_owner = salted_join(
-        readings.select(*ACCELEROMETER_COLUMNS), owner_rows, "user", "email", "inner", hot_users
-    )
-    paired = composite_join(
-        step_trusted.select(*STEP_TRAINER_COLUMNS),
-        with_owner,
-        ["serialNumber", "sensorReadingTime"],
-        ["customer_serialNumber", "timestamp"],
-    )
-    return paired.select(*MACHINE_LEARNING_CURATED_COLUMNS)
+    return _pair_readings(step_trusted, readings, trusted, owner_rows, hot_users)
 
 
 def landing_hot_keys(accel: DataFrame, steps: DataFrame, min_rows: int | None = None):

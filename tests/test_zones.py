@@ -155,6 +155,13 @@ def _shuffled_plan(spark, capsys, make) -> str:
     return capsys.readouterr().out
 
 
+def test_readings_are_shuffled_without_customer_columns(spark, capsys):
+    plan = _shuffled_plan(spark, capsys, lambda *landing: zones.all_zones(*landing)["machine_learning_curated"])
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert any("timestamp#" in columns for columns in moved)
+    assert not any("timestamp#" in columns and "customerName#" in columns for columns in moved)
+
+
 def test_partner_times_are_not_made_distinct(spark, capsys):
     plan = _shuffled_plan(spark, capsys, reports.unpaired_step_trainer_readings)
     assert "_time#" in plan and not re.search(r"Keys \[\d+\]: .*_time#", plan)
