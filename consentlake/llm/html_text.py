@@ -1,14 +1,14 @@
 """Main text of web pages by template deduction over all pages of a host.
 
-Pages of one host are made from a template.  A page is read as tokens: its
-containers, each with its place in the nesting, and its text blocks.  A token's
-occurrence vector says how often it stands on each page of the host; tokens with
-equal vectors form a class.  A class is valid if it has containers, is on three
-different pages or more, and its texts lie inside its containers; those texts belong
+Pages of one host are made from a template.  A whole page is read as tokens: its
+containers and its single words, each told apart by its place in the nesting.  A
+token's occurrence vector says how often it stands on each page of the host; tokens
+with equal vectors form a class.  A class is valid if it has containers, is on three
+different pages or more, and its words lie inside its containers; those words belong
 to the template, as they come with the container wherever it stands.  Classes nest
 as their containers do.  What the template leaves open are its slots: a page's main
-text is its own article or main element and the text in the slots, without the
-parts for menus, notices and the like.
+text is its own article or main element and the blocks in the slots that don't
+consist of the template's words, without the parts for menus, notices and the like.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from consentlake.llm.common import read_table, stage, text_slices
+from consentlake.llm.common import pair_hash, read_table, stage, text_bytes, text_slices, word_hashes
 from consentlake.operators.skew import find_hot_keys, salted_join
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
@@ -48,6 +48,7 @@ _BESIDE = frozenset(
 _TOPICS = frozenset("form header menu search".split())
 # The least pages of a class: two pages may share a passage by chance.
 _SUPPORT = 3
+_TOKENS = pa.schema([("host", pa.string()), ("token", pa.int64()), ("vector", pa.int64()), ("pages", pa.list_(pa.int64())), ("around", pa.list_(pa.int64())), ("direct", pa.bool_())])
 
 
 class Block(NamedTuple):
@@ -204,52 +205,91 @@ def _containers(place: str) -> tuple[int, ...]:
     return tuple(_token("/".join(parts[: i + 1])) for i in range(len(parts)))
 
 
-def tokens(page: str) -> list[tuple[int, int, list[int] | None, bool]]:
-    """A page's tokens outside its article and main elements, each once: token, how often, the containers around it (for texts) and whether text stands right in it (for containers)."""
-    found, opened = read_page(page)
-    texts, around, direct, frames = Counter(), {}, set(), set()
-    for block in usable_blocks(found):
-        if not _articles(block.frame):
-            place = _place(block.frame)
-            token = _token(place, "", block.text)
-            texts[token] += 1
-            around[token] = _containers(place)
-            direct.add(around[token][-1])
-            parts = block.frame.split("/")
-            frames.update("/".join(parts[: i + 1]) for i in range(len(parts)))
-    containers = Counter()
-    for frame in frames:
-        containers[_containers(_place(frame))[-1]] += opened[frame]
-    return [(t, n, list(around[t]), False) for t, n in texts.items()] + [(t, n, None, t in direct) for t, n in containers.items()]
+def _words(places: list[str], texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all words of some texts, each with its text's place, and each text's number of words."""
+    words, sizes = word_hashes(*text_bytes(pa.array(texts, pa.string())))
+    place = np.array([_containers(place)[-1] for place in places], np.int64).view(np.uint64)
+    return pair_hash(np.repeat(place, sizes), words).view(np.int64), sizes
+
+
+def tokens(hosts: list[str], pages: list[int], texts: list[str | None]) -> pa.RecordBatch:
+    """The tokens of some pages, each once for a host: containers, and the words that may belong with one.
+
+    `vector` sums up how often the token stands on each page, `pages` holds up to
+    three different ones.  `around` are the containers that a word lies in; `direct`
+    says whether text of a slot may stand right in a container.  A word whose vector
+    differs from those of all containers around it is in no valid class, whatever
+    other pages hold, and is left out.
+    """
+    blocks, opened, direct, read = [], [], set(), set()
+    for host, page, text in zip(hosts, pages, texts, strict=True):
+        if (host, page) in read:
+            continue
+        read.add((host, page))
+        found, containers = read_page(text or "")
+        blocks += [(host, page, _place(block.frame), block.text) for block in found]
+        opened += [(host, page, _containers(_place(frame))[-1], n) for frame, n in containers.items()]
+        direct.update((host, _containers(_place(block.frame))[-1]) for block in usable_blocks(found) if not _articles(block.frame))
+    number = {host: i for i, host in enumerate(dict.fromkeys(hosts))}
+    names = list(number)
+
+    def vectors(host, page, token, times):
+        """For each host's token: host, token, vector, its first row, and its pages' bounds in the column of pages."""
+        order = np.lexsort((page, token, host))
+        host, page, token, times = host[order], page[order], token[order], times[order]
+        new = np.ones(len(host), bool)
+        new[1:] = (host[1:] != host[:-1]) | (token[1:] != token[:-1])
+        start = np.flatnonzero(new | np.concatenate(([True], page[1:] != page[:-1]))[: len(new)])
+        count = np.add.reduceat(times, start) if len(start) else times
+        entry = pair_hash(page[start].view(np.uint64), count.astype(np.uint64))
+        first = np.flatnonzero(new[start])
+        vector = np.add.reduceat(entry, first) if len(first) else entry
+        return host[start[first]], token[start[first]], vector.view(np.int64), order[start[first]], first, page[start]
+
+    word, sizes = _words([place for _, _, place, _ in blocks], [text for *_, text in blocks])
+    block = np.repeat(np.arange(len(blocks)), sizes)
+    column = lambda rows, i: np.array([row[i] for row in rows], np.int64)
+    place_host, place_page = np.array([number[row[0]] for row in blocks], np.int64), column(blocks, 1)
+    of_words = vectors(place_host[block], place_page[block], word, np.ones(len(word), np.int64))
+    of_containers = vectors(np.array([number[row[0]] for row in opened], np.int64), *(column(opened, i) for i in (1, 2, 3)))
+    known = {(h, t): v for h, t, v in zip(*(x.tolist() for x in of_containers[:3]), strict=True)}
+    rows = []
+    for (host, token, vector, row, first, page), is_word in ((of_words, True), (of_containers, False)):
+        last, likely = np.append(first, len(page))[1:], np.isin(vector, of_containers[2])
+        for h, t, v, r, i, j in zip(*(x[likely].tolist() for x in (host, token, vector, row, first, last)), strict=True):
+            around = _containers(blocks[block[r]][2]) if is_word else None
+            if not is_word or any(known.get((h, c)) == v for c in around):
+                rows.append((names[h], t, v, page[i : min(j, i + _SUPPORT)], around, not is_word and (names[h], t) in direct))
+    columns = list(zip(*rows, strict=True)) or [[]] * len(_TOKENS)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TOKENS.types, strict=True)], schema=_TOKENS)
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """Each host's template, one row for every host: `fixed`, its text tokens, and `slots`, the containers in which text stands.
+    """Each host's template, one row for every host: `fixed`, its words, and `slots`, the containers in which text stands.
 
     Copies of a page count once, as their equal texts say nothing about the template.
     """
 
     def run(batches):
         for batch in batches:
-            for part in text_slices(batch, "html", 1 << 22):
-                rows = [(host, page, *token) for host, page, text in zip(*(part.column(c).to_pylist() for c in ("host", "page", "html")), strict=True) for token in tokens(text or "")]
-                columns = list(zip(*rows, strict=True)) or [[]] * 6
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
+            for part in text_slices(batch, "html", 1 << 24):
+                yield tokens(*(part.column(c).to_pylist() for c in ("host", "page", "html")))
 
-    schema = pa.schema([("host", pa.string()), ("page", pa.int64()), ("token", pa.int64()), ("times", pa.int64()), ("around", pa.list_(pa.int64())), ("direct", pa.bool_())])
     read = pages.select(host().alias("host"), "html", F.xxhash64("html").alias("page"))
-    found = read.mapInArrow(run, "host string, page bigint, token bigint, times bigint, around array<bigint>, direct boolean")
-    once = found.groupBy("host", "token", "page").agg(F.first("times").alias("times"), F.first("around").alias("around"), F.first("direct").alias("direct"))
-    # Equal vectors have equal sums of their entries' hashes, here without carry.
-    vector = [F.expr("bit_xor(xxhash64(page, times))").alias("vector"), F.count("*").alias("pages")]
-    known = once.groupBy("host", "token").agg(*vector, F.first("around").alias("around"), F.max("direct").alias("direct")).filter(F.col("pages") >= _SUPPORT)
+    found = read.mapInArrow(run, "host string, token bigint, vector bigint, pages array<bigint>, around array<bigint>, direct boolean")
+    # A page that is repeated counts as often in the vectors of all its tokens, so equal ones stay equal.
+    different = F.size(F.array_distinct(F.flatten(F.collect_list("pages"))))
+    known = found.groupBy("host", "token").agg(
+        F.sum(F.col("vector").cast("decimal(20,0)")).alias("vector"), different.alias("pages"), F.first("around").alias("around"), F.max("direct").alias("direct")
+    ).filter(F.col("pages") >= _SUPPORT)
     known = stage(known, "templates")  # small, and read three times below
     texts, containers = known.filter("around is not null").alias("t"), known.filter("around is null")
-    same_class = F.expr("t.host = c.host and t.vector = c.vector and t.pages = c.pages and array_contains(t.around, c.token)")
+    same_class = F.expr("t.host = c.host and t.vector = c.vector and array_contains(t.around, c.token)")
     fixed = texts.join(containers.alias("c"), same_class, "left_semi").select("host", F.col("token").alias("fixed"), F.lit(None).cast("long").alias("slot"))
     slots = containers.filter("direct").select("host", F.lit(None).cast("long").alias("fixed"), F.col("token").alias("slot"))
     hosts = pages.select(host().alias("host")).distinct().select("host", F.lit(None).cast("long").alias("fixed"), F.lit(None).cast("long").alias("slot"))
-    return fixed.union(slots).union(hosts).groupBy("host").agg(F.collect_list("fixed").alias("fixed"), F.collect_list("slot").alias("slots"))
+    found = fixed.union(slots).union(hosts).groupBy("host").agg(F.collect_list("fixed").alias("fixed"), F.collect_list("slot").alias("slots"))
+    return stage(found, "templates")  # its size is then known: where it is small, the pages need not be shuffled to it
 
 
 def main_text(page: str | None, slots: list[int] | None = None, fixed: list[int] | None = None) -> str:
@@ -272,7 +312,7 @@ def main_text(page: str | None, slots: list[int] | None = None, fixed: list[int]
         if _articles(block.frame):
             return True
         place = _place(block.frame)
-        if 2 * linked[block.frame] > size[block.frame] or _token(place, "", block.text) in fixed:
+        if 2 * linked[block.frame] > size[block.frame] or fixed and fixed.issuperset(_words([place], [block.text])[0].tolist()):
             return False
         return not own or not slots.isdisjoint(_containers(place))
 

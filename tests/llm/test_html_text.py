@@ -107,16 +107,30 @@ def test_classes_of_equal_occurrence_vectors(spark):
         vectors, inside = defaultdict(dict), {}
         different = {str(m): m for m in made}
         for page, parts in different.items():
-            count = Counter(key for box, texts in parts for key in [("box", box), *((box, t) for t in texts)]) + Counter({("box", ""): 1})
+            count = Counter(key for box, texts in parts for key in [("box", box), *((box, word) for t in texts for word in t.split())]) + Counter({("box", ""): 1})
             for key, n in count.items():
                 vectors[key][page] = n
                 inside[key] = [("box", key[0]), ("box", "")]
         for parts in made:
             number = len(rows)
             rows.append((number, f"http://s{site}.test/{number}", "<body>" + "".join(f"<div class='{box}'>" + "".join(f"<p>{t}</p>" for t in texts) + "</div>" for box, texts in parts) + "</body>"))
-            fixed = lambda box, t: len(vectors[box, t]) >= 3 and any(vectors[box, t] == vectors[c] for c in inside[box, t])
+            fixed = lambda box, t: all(len(vectors[box, word]) >= 3 and any(vectors[box, word] == vectors[c] for c in inside[box, word]) for word in t.split())
             every = [(box, t) for box, texts in parts for t in texts]
             want[number] = "\n\n".join([t for box, t in every if not fixed(box, t)] or [t for _, t in every])
     found = texts(spark, rows)
     assert found == want
     assert sum("Top" not in t for t in want.values()) > 20
+
+
+def test_words_are_tokens(spark):
+    """The words of a label belong to the template, even where it stands in blocks that differ; a block with a word of its own is kept."""
+    label = ["<p>Printed in</p><p>London</p>", "<p>Printed</p><p>in London</p>", "<p>Printed in London</p>"]
+    body = lambda i: f"<div class='imprint'>{label[i % 3]}</div><div class='story'><p>Story number {i}</p></div>"
+    assert texts(spark, [(i, f"http://d.test/{i}", page(body(i))) for i in range(6)]) == {i: f"Story number {i}" for i in range(6)}
+
+
+def test_tokens_are_taken_from_the_whole_page():
+    read = html_text.tokens(["h"] * 3, [1, 2, 3], [page(f"<article><p>By word{i}</p></article>") for i in range(3)]).to_pylist()
+    inside = html_text._containers("html/body/article")
+    assert [len(row["pages"]) for row in read if row["around"] == list(inside)] == [3]
+    assert inside[-1] in [row["token"] for row in read if row["around"] is None]
