@@ -173,16 +173,23 @@ GROUP BY g.stage, g.outcome
 """
 
 
+def _unregistered(readings: DataFrame, key: str, registered: DataFrame, registered_key: str) -> DataFrame:
+    """The keys of readings that no registered row has, with their number of readings.
+
+    The planner moves an anti join on the key alone below the count, and all readings of
+    a key into one task.  The second pair of keys, always 1, comes from the count itself.
+    """
+    counts = readings.where(readings[key].isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("readings"), F.min(F.lit(1)).alias("_counted")
+    )
+    known = registered.select(registered[registered_key].alias("_known"), F.lit(1).alias("_one"))
+    return anti_join(counts, known.where("_known is not null"), [key, "_counted"], ["_known", "_one"]).drop("_counted")
+
+
 def orphan_accelerometer_users(accel: DataFrame, customers: DataFrame) -> DataFrame:
     """Users matching no customer email exactly, flagged if a trimmed, lower-cased match exists."""
-    per_user = accel.where(accel["user"].isNotNull()).groupBy("user").agg(
-        F.count(F.lit(1)).alias("readings")
-    )
-    emails = customers.where(customers["email"].isNotNull()).select(
-        customers["email"].alias("_email")
-    )
-    orphans = anti_join(per_user, emails, "user", "_email")
-    near = emails.select(trim_lower("_email").alias("_near")).distinct()
+    orphans = _unregistered(accel, "user", customers, "email")
+    near = customers.where("email is not null").select(trim_lower("email").alias("_near")).distinct()
     flagged = orphans.join(near, trim_lower(orphans["user"]) == near["_near"], "left")
     return flagged.select(
         "user", "readings", F.col("_near").isNotNull().alias("near_match")
@@ -205,11 +212,7 @@ FROM o
 
 def orphan_step_trainer_serials(steps: DataFrame, customers: DataFrame) -> DataFrame:
     """Serials in the device feed registered to no customer, with their reading counts."""
-    per_serial = steps.where(steps["serialNumber"].isNotNull()).groupBy("serialNumber").agg(
-        F.count(F.lit(1)).alias("readings")
-    )
-    serials = customers.select(customers["serialNumber"].alias("_serial"))
-    return anti_join(per_serial, serials, "serialNumber", "_serial")
+    return _unregistered(steps, "serialNumber", customers, "serialNumber")
 
 
 ORPHAN_STEP_TRAINER_SERIALS_SQL = """

@@ -67,3 +67,9 @@ def test_latest_record_is_idempotent_and_ignores_older_rows(spark):
     older = c.withColumn("lastUpdateDate", c["lastUpdateDate"] - 1)
     merged = customers.merge_latest(once, older)
     assert_same_multiset(rows_of(merged), rows_of(once))
+
+
+@pytest.mark.parametrize("name", ["orphan_accelerometer_users", "orphan_step_trainer_serials"])
+def test_orphans_are_counted_before_any_join(spark, name):
+    plan = getattr(jobs, name)(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.split("Join LeftAnti")[1].splitlines()[1]
