@@ -10,19 +10,27 @@ from pyspark.sql import functions as F
 from ..sources.catalog import Written
 
 
+def _hashed(rows: DataFrame, in_table: bool) -> DataFrame:
+    """Two hashes of each row; where its nulls stand counts too, as a hash passes over them."""
+    columns = [rows[f"`{c}`"] for c in rows.columns]
+    values = [*columns, *[c.isNull() for c in columns]]
+    first, second = F.xxhash64(F.lit(1), *values), F.xxhash64(F.lit(2), *reversed(values))
+    return rows.select(first.alias("_first"), second.alias("_second"), F.lit(in_table).alias("_in_table"))
+
+
 def compare_folder(name: str, table: DataFrame, folder: DataFrame) -> DataFrame:
     """One row: rows on each side, rows that one side has beyond the other, and columns only the folder has.
 
     The folder's columns are brought to the table's types; a column that it lacks,
-    and a value that doesn't fit its type, is null.  Rows compare as multisets.  Both
-    sides are counted in one aggregation, combined before the shuffle.
+    and a value that doesn't fit its type, is null.  Rows compare as multisets, by
+    two 64-bit hashes of all their values, so that whole rows are never shuffled.
     """
     columns = [
         (folder[f"`{f.name}`"] if f.name in folder.columns else F.lit(None)).try_cast(f.dataType).alias(f.name)
         for f in table.schema
     ]
-    sides = table.select("*", F.lit(True).alias("_in_table")).union(folder.select(*columns, F.lit(False)))
-    rows = sides.groupBy(*[f"`{c}`" for c in table.columns]).agg(
+    sides = _hashed(table, True).union(_hashed(folder.select(*columns), False))
+    rows = sides.groupBy("_first", "_second").agg(
         F.count_if("_in_table").alias("t"), F.count_if(~F.col("_in_table")).alias("f")
     )
     counts = {

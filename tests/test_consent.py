@@ -99,3 +99,12 @@ def test_folder_differences_are_counted(spark):
     folder = spark.createDataFrame([("1", 0), ("2", 0), ("x", 0)], "n string, more int")
     assert rows_of(compare_folder("t", table, folder)) == [("t", 4, 3, 3, 2, 1)]
     assert rows_of(compare_folder("t", table.limit(0), folder.limit(0))) == [("t", 0, 0, 0, 0, 1)]
+
+
+def test_folders_are_compared_without_shuffling_rows(spark):
+    table = spark.createDataFrame([("a", None), (None, "b"), (None, None)], "s string, t string")
+    folder = spark.createDataFrame([(None, "a"), ("b", None), (None, None)], "s string, t string")
+    compared = compare_folder("t", table, folder)
+    assert rows_of(compared) == [("t", 3, 3, 2, 2, 0)]
+    keys = [line for line in compared._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line][-1]
+    assert "Aggregate [_first" in keys and "s#" not in keys
