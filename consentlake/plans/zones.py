@@ -9,6 +9,7 @@ never multiplies.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..operators.relational import (
     composite_join,
@@ -119,16 +120,19 @@ def _pair_readings(
 ) -> DataFrame:
     """Device readings with their owners' readings at the same instant, times the matching ``owner_rows``.
 
-    The readings are moved with the owner's serial only, taken from ``owners``; the
-    wide customer columns join the pairs found.
+    The readings are moved with a hash of the owner's serial only, taken from
+    ``owners``; the wide customer columns join the pairs found, by the serial itself.
     """
-    devices = owners.select(owners["email"].alias("_owner"), owners["serialNumber"].alias("_device")).distinct()
+    owners = owners.where(owners["serialNumber"].isNotNull())
+    devices = owners.select(owners["email"].alias("_owner"), F.xxhash64(owners["serialNumber"]).alias("_device")).distinct()
     with_device = salted_join(
         readings.select(*ACCELEROMETER_COLUMNS), devices, "user", "_owner", "inner", hot_users
     ).drop("_owner")
+    steps = steps.where(steps["serialNumber"].isNotNull())
+    steps = steps.select(*STEP_TRAINER_COLUMNS, F.xxhash64(steps["serialNumber"]).alias("_serial"))
     pairs = composite_join(
-        steps.select(*STEP_TRAINER_COLUMNS), with_device, ["serialNumber", "sensorReadingTime"], ["_device", "timestamp"]
-    ).drop("_device")
+        steps, with_device, ["_serial", "sensorReadingTime"], ["_device", "timestamp"]
+    ).drop("_serial", "_device")
     keys = ["user", "serialNumber"], ["email", "customer_serialNumber"]
     joined = salted_join(pairs, owner_rows, *keys, "inner", hot_users, by_value=True)
     return joined.select(*MACHINE_LEARNING_CURATED_COLUMNS)

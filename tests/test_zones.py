@@ -165,3 +165,15 @@ def test_readings_are_shuffled_without_customer_columns(spark, capsys):
 def test_partner_times_are_not_made_distinct(spark, capsys):
     plan = _shuffled_plan(spark, capsys, reports.unpaired_step_trainer_readings)
     assert "_time#" in plan and not re.search(r"Keys \[\d+\]: .*_time#", plan)
+
+
+def test_readings_move_without_their_device_text(spark):
+    customer = dict.fromkeys([f.name for f in CUSTOMER_LANDING.fields]) | {"email": "a@x.test", "shareWithResearchAsOfDate": 1}
+    owners = [[{**customer, "serialNumber": s}[f.name] for f in CUSTOMER_LANDING.fields] for s in ("one", "two", None)]
+    c = spark.createDataFrame(owners, CUSTOMER_LANDING)
+    a = spark.createDataFrame([{"user": "a@x.test", "timestamp": 5, "x": 0.0, "y": 0.0, "z": 0.0}], ACCELEROMETER_LANDING)
+    s = spark.createDataFrame([{"sensorReadingTime": 5, "serialNumber": n, "distanceFromObject": 1} for n in ("one", "two", "three", None)], STEP_TRAINER_LANDING)
+    pairs = zones.machine_learning_curated(s, a, zones.customer_curated(c, a))
+    assert sorted((r.serialNumber, r.customer_serialNumber) for r in pairs.collect()) == [("one", "one"), ("two", "two")]
+    joins = [line for line in pairs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert any("_device#" in line and "_serial#" in line for line in joins)
