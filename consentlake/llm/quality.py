@@ -21,7 +21,7 @@ from consentlake.llm import logistic
 from consentlake.llm.common import mix, read_table, text_bytes, text_slices
 
 _PAIRS, _NAMES, _SIZES = 256, 32, 24
-_GROUPS = 256
+_GROUPS, _STRETCH = 256, 1 << 16
 # Letters of one case, and digits, count as one kind each, so that pairs show the make-up of a text, not its words.
 _KIND = np.arange(256, dtype=np.uint64)
 _KIND[97:123], _KIND[65:91], _KIND[48:58], _KIND[128:] = 97, 65, 48, 128
@@ -29,14 +29,18 @@ _PAIR = (mix(_KIND[:, None] * np.uint64(256) + _KIND) % np.uint64(_PAIRS)).astyp
 
 
 def text_view(texts: pa.Array) -> np.ndarray:
-    """The square roots of the shares of hashed byte pairs in each text."""
+    """The square roots of the shares of hashed byte pairs in each text.
+
+    Pairs are counted one stretch of a text at a time, as their numbers take many times the memory of the text.
+    """
     data, offsets = text_bytes(texts)
-    pair = _PAIR[data[:-1].astype(np.int64) * 256 + data[1:]]
     out = np.zeros((len(texts), _PAIRS))
-    for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
-        if b - a > 1:
-            out[i] = np.bincount(pair[a : b - 1], minlength=_PAIRS) / (b - a - 1)
-    return np.sqrt(out)
+    for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
+        for begin in range(a, b - 1, _STRETCH):
+            part = data[begin : min(begin + _STRETCH + 1, b)].astype(np.int64)
+            out[i] += np.bincount(_PAIR[part[:-1] * 256 + part[1:]], minlength=_PAIRS)
+        out[i] /= max(b - a - 1, 1)
+    return np.sqrt(out, out=out)
 
 
 def metadata_view(part: pa.RecordBatch) -> np.ndarray:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,6 +123,20 @@ def test_views_pass_on_the_surest_of_all_documents(spark):
     assert {(r.teacher, r.value, r.key) for r in got} == want and len(got) == len(want) > 50
 
 
+def test_byte_pairs_are_counted_in_little_memory():
+    long = "".join(random.Random(1).choices("aB3 é.", k=4_000_000))
+    texts = pa.array([long, "a", None, "", "ab", *[long[i : i + 2000] for i in range(0, 2_000_000, 2000)]])
+    tracemalloc.start()
+    view = quality.text_view(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20
+    for row in (0, 1, 2, 3, 4, 5, 1004):
+        data = np.frombuffer((texts[row].as_py() or "").encode(), np.uint8).astype(np.int64)
+        count = np.bincount(quality._PAIR[data[:-1] * 256 + data[1:]], minlength=quality._PAIRS)
+        assert np.array_equal(view[row], np.sqrt(count / max(len(data) - 1, 1)))
+
+
 def test_quality_of_odd_rows(spark):
     schema = "doc_id long, text string, source string, lang string, n_chars long, quality int"
     docs = spark.createDataFrame([(1, None, None, None, None, 1), (None, "", "a", "b", -5, 2), (3, "x" * 50000, "a", None, 9, 3)], schema)
